@@ -3,7 +3,8 @@
 A page can be fetched many times.  Its *latest* record is the one with the
 greatest ``fetched_at``; ties prefer a found record over a missing marker,
 then the greatest ``lastrevid``, the smallest ``title`` and the smallest
-``fullurl`` (nulls lowest).  The page table holds one row per page whose
+``fullurl`` (nulls lowest); rows still tied are ordered by their other
+fields so the choice is the same on every run.  The page table holds one row per page whose
 latest record is not a marker.  The rule is a total order, so merging
 records in any order or batches gives the same table.
 """
@@ -25,6 +26,12 @@ def latest_order() -> list[Column]:
         F.col("lastrevid").desc_nulls_last(),
         F.col("title").asc_nulls_first(),
         F.col("fullurl").asc_nulls_first(),
+        # beyond the rule, any remaining tie is broken the same way every run
+        F.col("length").asc_nulls_first(),
+        F.col("touched").asc_nulls_first(),
+        F.col("ns").asc_nulls_first(),
+        F.col("contentmodel").asc_nulls_first(),
+        F.col("pagelanguage").asc_nulls_first(),
     ]
 
 

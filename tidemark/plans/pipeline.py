@@ -129,8 +129,7 @@ def ingest_changes(feed_pages: DataFrame, root: str) -> ChangeIngest:
         .agg(F.sum("n").cast("long").alias("records")),
         f"{root}/range_counts",
     )
-    for row in skipped.limit(20).collect():
-        log.warning("skipped range %s %s after %d attempts", row.wiki, row.range_start, row.attempts)
+    log.info("skipped ranges written to %s/skipped_ranges", root)
     changes = write_replace(clean_changes(loaded_changes(staged, picks)), f"{root}/changes")
     return ChangeIngest(changes, skipped, quarantine, counts, staged, picks)
 
