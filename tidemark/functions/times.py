@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 # Text layout of change times, in Spark's datetime pattern syntax.
 ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-# The same layout as a regular expression; anything else is malformed.
-ISO_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,16 +23,16 @@ def _col(c: Column | str) -> Column:
 def parse_change_time(text: Column | str) -> Column:
     """ISO text to ``timestamp_ntz``; null stays null, malformed text raises.
 
-    Empty text, fractional seconds, unpadded fields or impossible dates are
-    errors whatever the session's ANSI setting, never silent nulls.
+    Spark's strict datetime parser rejects empty text, fractional seconds,
+    unpadded fields, trailing text and impossible dates: with ANSI mode on
+    it raises itself; with it off the null it returns is turned into an
+    error, so malformed text is never silently null.  One parse per row,
+    no regular expression.
     """
     t = _col(text)
     parsed = F.to_timestamp_ntz(t, F.lit(ISO_PATTERN))
-    return (
-        F.when(t.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(t.rlike(ISO_REGEX) & parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit("malformed change time: '"), t, F.lit("'"))).cast("timestamp_ntz"))
-    )
+    failure = F.raise_error(F.concat(F.lit("malformed change time: '"), t, F.lit("'"))).cast("timestamp_ntz")
+    return F.when(t.isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(F.coalesce(parsed, failure))
 
 
 def format_change_time(ts: Column | str) -> Column:

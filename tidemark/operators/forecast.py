@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import calendar_day, plus_minutes
 from tidemark.plans.models import change_slot_counts
+from tidemark.session import ensure_checkpoint_dir
 
 SLOTS_PER_DAY = 96
 
@@ -41,8 +42,11 @@ def daily_slot_grid(counts: DataFrame) -> DataFrame:
 
 def forecast_from_counts(counts: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Next-day forecast per slot from slot counts (``time_slot_start, num_changes``)."""
+    ensure_checkpoint_dir(counts.sparkSession)
+    # the slot counts are small (96 rows a day) and read three times below
+    counts = counts.checkpoint()
     grid = daily_slot_grid(counts)
-    last = grid.agg(F.max("day").alias("last")).scalar()
+    last = counts.agg(F.max(calendar_day("time_slot_start"))).scalar()
     age = F.datediff(last, F.col("day")).cast("double")
     weight = F.pow(F.lit(0.5), age / F.lit(half_life_days))
     per_slot = grid.groupBy("slot").agg(

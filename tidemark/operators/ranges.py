@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import epoch_seconds, from_epoch_seconds, plus_minutes
+from tidemark.session import ensure_checkpoint_dir
 
 
 def split_spans(spans: DataFrame, lo: str = "lo", hi: str = "hi", step_minutes: int = 60) -> DataFrame:
@@ -34,9 +35,9 @@ def split_spans(spans: DataFrame, lo: str = "lo", hi: str = "hi", step_minutes:
 
 
 def _bisect_path(t: Column, lo: Column, hi: Column, levels: int) -> Column:
-    """Array of ``(lo, hi)`` epoch-second pairs, the nodes containing ``t``.
+    """Array of ``(lo, hi)`` pairs, the bisection-tree nodes containing ``t``.
 
-    Element 0 is the root range; each next element is the half of the
+    Element 0 is ``[lo, hi)``; each next element is the half of the
     previous one that holds ``t``, split at ``lo + floor((hi - lo) / 2)``.
     """
     root = F.array(F.struct(lo.alias("lo"), hi.alias("hi")))
@@ -52,6 +53,26 @@ def _bisect_path(t: Column, lo: Column, hi: Column, levels: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(levels)), root, step)
 
 
+def bisection_tree(spark, lengths: list[int]) -> DataFrame:
+    """Every node of the bisection tree of ``[0, length)``, per offset.
+
+    One row per (length, offset, node containing the offset): at most
+    ``length * (log2(length) + 1)`` rows per length, fixed by the range
+    length and independent of the data, so it is safe to broadcast.
+    """
+    out = None
+    for length in lengths:
+        levels = max(1, (length - 1).bit_length())
+        offsets = spark.range(length).select(F.col("id").alias("off"))
+        nodes = offsets.select(
+            F.lit(length).cast("long").alias("len"),
+            "off",
+            F.explode(_bisect_path(F.col("off"), F.lit(0).cast("long"), F.lit(length).cast("long"), levels)).alias("n"),
+        ).select("len", "off", F.col("n.lo").alias("node_lo"), F.col("n.hi").alias("node_hi"))
+        out = nodes if out is None else out.unionByName(nodes)
+    return out
+
+
 def resplit_ranges(
     events: DataFrame,
     span_start: str,
@@ -68,38 +89,80 @@ def resplit_ranges(
     than a second becomes ``[lo, mid)`` and ``[mid, hi)``.  Returns the final
     ranges with their distinct-key counts, empty ones included.
 
-    One pass: each distinct (key, second) pair is placed in every node of the
-    bisection tree that contains it, and distinct keys are counted per node;
-    the split decisions are then taken on that small node table.  Counts
-    only shrink down the tree, so a node over the limit always has split
-    ancestors.
+    One shuffle of the data: each key is grouped with its distinct seconds.
+    The bisection tree depends only on a range's length, so it is built
+    once per length over the range's second offsets (a small table, sized
+    by the range length, broadcast).  Keys seen at a single second are
+    additive and are counted per second first, so the tree fan-out runs on
+    a table bounded by the span's seconds, not by the data; the rare keys
+    seen at several seconds are placed in the tree one by one and counted
+    once per node.  The split decisions are then taken on the small node
+    table.  Counts only shrink down the tree, so a node over the limit
+    always has split ancestors.
     """
+    spark = events.sparkSession
     span_lo = F.lit(span_start).cast("timestamp_ntz")
     span_hi = F.lit(span_end).cast("timestamp_ntz")
     step_s = step_minutes * 60
-    levels = max(1, (step_s - 1).bit_length())
+    lo_s = _epoch(span_start)
+    hi_s = _epoch(span_end)
+    if hi_s <= lo_s:
+        return spark.createDataFrame([], "range_start timestamp_ntz, range_end timestamp_ntz, num_changes bigint")
+    last_len = (hi_s - lo_s) % step_s or step_s
+    lengths = sorted({step_s, last_len})
+    tree = bisection_tree(spark, lengths)
+
+    in_span = events.where(
+        F.col(time_col).isNotNull() & (F.col(time_col) >= span_lo) & (F.col(time_col) < span_hi)
+    ).select(F.col(key_col).alias("k"), epoch_seconds(time_col).alias("t"))
+    # one shuffle by key: each key with its distinct seconds (a key has few versions)
+    per_key = in_span.groupBy("k").agg(F.collect_set("t").alias("ts"))
+
+    def locate(df: DataFrame) -> DataFrame:
+        off = (F.col("t") - F.lit(lo_s)) % F.lit(step_s)
+        root = F.col("t") - off
+        last_root = lo_s + ((hi_s - lo_s - 1) // step_s) * step_s
+        return df.withColumn("root", root).withColumn(
+            "len", F.when(F.col("root") == F.lit(last_root), F.lit(last_len)).otherwise(F.lit(step_s)).cast("long")
+        ).withColumn("off", off)
+
+    def to_nodes(df: DataFrame, *keep: str) -> DataFrame:
+        return locate(df).join(F.broadcast(tree), ["len", "off"]).select(
+            *keep, (F.col("root") + F.col("node_lo")).alias("lo"), (F.col("root") + F.col("node_hi")).alias("hi")
+        )
 
-    secs = epoch_seconds(time_col)
-    points = (
-        events.where(F.col(time_col).isNotNull() & (F.col(time_col) >= span_lo) & (F.col(time_col) < span_hi))
-        .select(F.col(key_col).alias("k"), secs.alias("t"))
+    # keys seen at one second add up per second: count them per second, then per node
+    per_second = (
+        per_key.where(F.size("ts") == 1)
+        .select(F.col("ts")[0].alias("t"))
+        .groupBy("t")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    single = to_nodes(per_second, "n").groupBy("lo", "hi").agg(F.sum("n").alias("n"))
+    # keys seen at several seconds must count once per node: place each exactly
+    multi = (
+        to_nodes(per_key.where(F.size("ts") > 1).select("k", F.explode("ts").alias("t")), "k")
         .distinct()
+        .groupBy("lo", "hi")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    base = epoch_seconds(span_lo)
-    root_lo = base + F.floor((F.col("t") - base) / step_s) * step_s
-    root_hi = F.least(root_lo + step_s, epoch_seconds(span_hi))
-    nodes = points.select(
-        "k", F.explode(_bisect_path(F.col("t"), root_lo, root_hi, levels)).alias("n")
-    ).select("k", F.col("n.lo").alias("lo"), F.col("n.hi").alias("hi"))
-    counts = nodes.groupBy("lo", "hi").agg(F.countDistinct("k").alias("num_changes"))
-
-    roots = split_spans(
-        events.sparkSession.range(1).select(span_lo.alias("lo"), span_hi.alias("hi")),
-        step_minutes=step_minutes,
-    ).select(epoch_seconds("range_start").alias("lo"), epoch_seconds("range_end").alias("hi"))
-    splits = counts.where((F.col("num_changes") > max_per_range) & (F.col("hi") - F.col("lo") > 1))
-    mid = F.col("lo") + F.floor((F.col("hi") - F.col("lo")) / 2)
-    children = splits.select(
+    # the node table is small and read twice below: compute it once
+    ensure_checkpoint_dir(spark)
+    counts = (
+        single.unionByName(multi)
+        .groupBy("lo", "hi")
+        .agg(F.sum("n").cast("long").alias("num_changes"))
+        .checkpoint()
+    )
+
+    n_roots = (hi_s - lo_s + step_s - 1) // step_s
+    roots = spark.range(n_roots).select(
+        (F.lit(lo_s) + F.col("id") * step_s).alias("lo"),
+        F.least(F.lit(lo_s) + (F.col("id") + 1) * step_s, F.lit(hi_s)).alias("hi"),
+    )
+    over = (F.col("num_changes") > max_per_range) & (F.col("hi") - F.col("lo") > 1)
+    mid = F.col("lo") + F.floor((F.col("hi") - F.col("lo")) / 2).cast("long")
+    children = counts.where(over).select(
         F.explode(
             F.array(
                 F.struct(F.col("lo").alias("lo"), mid.alias("hi")),
@@ -107,14 +170,21 @@ def resplit_ranges(
             )
         ).alias("c")
     ).select("c.lo", "c.hi")
-    candidates = roots.unionByName(children)
     final = (
-        candidates.join(counts, ["lo", "hi"], "left")
+        roots.unionByName(children)
+        .join(counts, ["lo", "hi"], "left")
         .withColumn("num_changes", F.coalesce("num_changes", F.lit(0)).cast("long"))
-        .where(~((F.col("num_changes") > max_per_range) & (F.col("hi") - F.col("lo") > 1)))
+        .where(~over)
     )
     return final.select(
         from_epoch_seconds("lo").alias("range_start"),
         from_epoch_seconds("hi").alias("range_end"),
         "num_changes",
     )
+
+
+def _epoch(text: str) -> int:
+    import datetime
+
+    moment = datetime.datetime.fromisoformat(text)
+    return int((moment - datetime.datetime(1970, 1, 1)).total_seconds())
