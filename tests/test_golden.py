@@ -170,12 +170,10 @@ def test_dedup_is_idempotent(dirty):
 
 def test_key_batches(spark):
     ids = spark.range(1, 121).select(F.col("id").alias("pageid"))
-    one = keys.key_batches(ids, buckets=1).collect()
-    assert sorted(len(r.ids) for r in one) == [20, 50, 50]
-    many = keys.key_batches(ids, buckets=2).collect()
-    assert sorted(x for r in many for x in r.ids) == list(range(1, 121))
-    assert len(many) <= 3 + 2
-    for r in many:
+    batches = keys.key_batches(ids.repartition(7)).collect()
+    assert sorted(len(r.ids) for r in batches) == [20, 50, 50]
+    assert sorted(x for r in batches for x in r.ids) == list(range(1, 121))
+    for r in batches:
         assert r.request == "|".join(str(i) for i in r.ids)
 
 
@@ -196,3 +194,16 @@ def test_starter_model_checks(spark):
     more = spark.sql("SELECT * FROM VALUES (1), (1), (NULL), (NULL) AS t(id)")
     assert [tuple(r) for r in quality.check_unique(more, "id").collect()] == [(1, 2)]
     assert quality.check_not_null(more, "id").count() == 2
+
+
+def test_number_rows_splits_a_hot_group(spark):
+    from tidemark.operators.ordering import number_rows
+
+    # made-up rows: group 1 holds 90% of them
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") % 10 == 0, F.lit(2)).otherwise(F.lit(1)).alias("g"), (F.col("id") * 7 % 5000).alias("v")
+    )
+    got = number_rows(df, ["v"], group_by=["g"], partitions=9).collect()
+    for g in (1, 2):
+        rows = sorted((r.v, r.seq) for r in got if r.g == g)
+        assert [s for _, s in rows] == list(range(1, len(rows) + 1))

@@ -9,7 +9,7 @@ first shuffle and reaches the second one as one partial count per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import (
@@ -21,6 +21,7 @@ from tidemark.functions.times import (
     plus_minutes,
 )
 from tidemark.operators.cleaning import ARRIVAL_ORDER, dedup_keep_first
+from tidemark.operators.ordering import number_rows
 from tidemark.operators.ranking import top_k_with_ties
 
 RECORD_COLUMNS = [
@@ -54,14 +55,15 @@ def changes_in_window(changes: DataFrame, lo: str, hi: str) -> DataFrame:
 
 
 def range_order(changes: DataFrame) -> DataFrame:
-    """Number rows within each scan range oldest first (time, rcid, page, pos)."""
+    """Number rows within each scan range oldest first (time, rcid, page, pos).
+
+    A busy range is numbered by many tasks (see :func:`number_rows`), not
+    by one task holding the whole range.
+    """
     t = parse_change_time("timestamp")
-    w = Window.partitionBy("range_start").orderBy("_t", "rcid", "page_no", "pos")
-    return (
-        changes.select("range_start", "rcid", "timestamp", "page_no", "pos", t.alias("_t"))
-        .withColumn("seq", F.row_number().over(w))
-        .select("range_start", "seq", "rcid", "timestamp")
-    )
+    rows = changes.select("range_start", "rcid", "timestamp", "page_no", "pos", t.alias("_t"))
+    numbered = number_rows(rows, ["_t", "rcid", "page_no", "pos"], group_by=["range_start"])
+    return numbered.select("range_start", F.col("seq").cast("int").alias("seq"), "rcid", "timestamp")
 
 
 def late_changes(changes: DataFrame) -> DataFrame:

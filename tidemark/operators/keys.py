@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import join_ids
+from tidemark.operators.ordering import number_rows
 
 
-def key_batches(keys: DataFrame, key: str = "pageid", batch_size: int = 50, buckets: int = 64) -> DataFrame:
+def key_batches(keys: DataFrame, key: str = "pageid", batch_size: int = 50) -> DataFrame:
     """Group distinct keys into batches of at most ``batch_size``.
 
-    Keys are hashed into ``buckets`` buckets and numbered within their
-    bucket, so each key lands in exactly one batch and each bucket has at
-    most one short batch: at most ``ceil(n / batch_size) + buckets`` batches.
-    No global window or collect is needed; ``buckets`` sets the parallelism.
-    ``batch_id`` is ``bucket * 2^32 + batch number``.
+    Keys are numbered in key order in parallel (:func:`number_rows`), and
+    key number ``i`` goes to batch ``(i - 1) // batch_size``: every key lands
+    in exactly one batch, all batches are full but the last, so there are
+    exactly ``ceil(n / batch_size)`` requests.  No task holds more than one
+    range partition of keys and no group more than ``batch_size`` ids.
     """
     distinct = keys.where(F.col(key).isNotNull()).select(key).distinct()
-    bucketed = distinct.withColumn("_b", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    w = Window.partitionBy("_b").orderBy(key)
-    numbered = bucketed.withColumn("_n", F.floor((F.row_number().over(w) - 1) / batch_size))
-    batches = numbered.groupBy("_b", "_n").agg(F.collect_list(key).alias("ids"))
-    return batches.select(
-        (F.col("_b") * F.lit(1 << 32) + F.col("_n")).cast("long").alias("batch_id"),
-        "ids",
-        join_ids("ids").alias("request"),
+    numbered = number_rows(distinct, [key])
+    batches = numbered.groupBy(F.floor((F.col("seq") - 1) / batch_size).alias("batch_id")).agg(
+        F.array_sort(F.collect_list(key)).alias("ids")
     )
+    return batches.select(F.col("batch_id").cast("long").alias("batch_id"), "ids", join_ids("ids").alias("request"))

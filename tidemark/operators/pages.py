@@ -86,7 +86,7 @@ def changes_enriched(changes: DataFrame, page_records: DataFrame) -> DataFrame:
         F.col("length").alias("page_length"),
         F.col("lastrevid").alias("page_lastrevid"),
     )
-    return firsts.join(pages, "pageid", "left").select(
+    return left_join_keyed(firsts, pages, "pageid").select(
         "rcid",
         "pageid",
         parse_change_time("timestamp").alias("change_time"),
@@ -97,6 +97,19 @@ def changes_enriched(changes: DataFrame, page_records: DataFrame) -> DataFrame:
     )
 
 
+def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` where left rows with a null key skip the join.
+
+    A null key can match nothing, but a shuffle would still send every such
+    row to one task; here they bypass the exchange and get null right-side
+    columns directly.
+    """
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    keyed = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    unkeyed = left.where(F.col(key).isNull()).select(*left.columns, *extra)
+    return keyed.unionByName(unkeyed)
+
+
 def page_revision_history(page_records: DataFrame) -> DataFrame:
     """One row per revision element of every page record, with typed times."""
     rev = F.col("_rev")
