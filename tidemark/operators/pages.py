@@ -97,17 +97,19 @@ def changes_enriched(changes: DataFrame, page_records: DataFrame) -> DataFrame:
     )
 
 
-def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join on ``key`` where left rows with a null key skip the join.
-
-    A null key can match nothing, but a shuffle would still send every such
-    row to one task; here they bypass the exchange and get null right-side
-    columns directly.
+def left_join_keyed(left: DataFrame, right: DataFrame, key: str, spread: int = 64) -> DataFrame:
+    """Left join on ``key`` that keeps null-keyed left rows from piling up in one task.
+
+    A null key matches nothing, but hash partitioning would send every such
+    row to the same task.  A second join key, zero on the right and on keyed
+    left rows, takes a hash-derived value in ``[0, spread)`` on null-keyed
+    left rows, so they spread over ``spread`` tasks; the result is the plain
+    left join.
     """
-    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
-    keyed = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    unkeyed = left.where(F.col(key).isNull()).select(*left.columns, *extra)
-    return keyed.unionByName(unkeyed)
+    salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*left.columns), F.lit(spread))).otherwise(F.lit(0))
+    salted_left = left.withColumn("_salt", salt.cast("int"))
+    salted_right = right.withColumn("_salt", F.lit(0))
+    return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
 
 
 def page_revision_history(page_records: DataFrame) -> DataFrame:

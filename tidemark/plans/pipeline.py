@@ -30,13 +30,12 @@ from tidemark.functions.json import has_key
 from tidemark.operators.cleaning import ARRIVAL_ORDER, duplicate_count, fill_nulls, stringify_arrays
 from tidemark.operators.pages import latest_records
 from tidemark.sinks.tables import VersionedTable, write_append, write_replace
-from tidemark.sources.feed import RANGE_KEY, loaded_changes, pick_attempts, picked_responses
+from tidemark.sources.feed import RANGE_KEY, loaded_changes, pick_attempts
 from tidemark.sources.responses import (
     PAGE_FIELDS,
     page_record_columns,
     parse_feed_responses,
     parse_lookup_responses,
-    quarantine_rows,
 )
 
 log = logging.getLogger(__name__)
@@ -123,10 +122,7 @@ def ingest_changes(feed_pages: DataFrame, root: str) -> ChangeIngest:
         picks.where(F.col("picked").isNull()).select(*RANGE_KEY, "attempts"), f"{root}/skipped_ranges"
     )
     counts = write_replace(
-        picked_responses(staged, picks)
-        .select(*RANGE_KEY, F.size("records").alias("n"))
-        .groupBy(*RANGE_KEY)
-        .agg(F.sum("n").cast("long").alias("records")),
+        picks.where(F.col("picked").isNotNull()).select(*RANGE_KEY, F.col("picked_records").alias("records")),
         f"{root}/range_counts",
     )
     log.info("skipped ranges written to %s/skipped_ranges", root)
@@ -199,19 +195,13 @@ def resume_plan(staged: DataFrame, span_start: str, span_end: str, step_minutes:
     from tidemark.operators.ranges import split_spans
 
     picks = pick_attempts(staged)
-    last = staged.groupBy(*RANGE_KEY).agg(
-        F.max_by(
-            F.struct(F.col("reason").isNull().alias("good"), "has_continue", "rccontinue"),
-            F.struct("attempt", "page_no"),
-        ).alias("last")
-    )
     wikis = staged.select("wiki").distinct().select(
         "wiki",
         F.lit(span_start).cast("timestamp_ntz").alias("lo"),
         F.lit(span_end).cast("timestamp_ntz").alias("hi"),
     )
     ranges = split_spans(wikis, step_minutes=step_minutes)
-    joined = ranges.join(picks, RANGE_KEY, "left").join(last, RANGE_KEY, "left")
+    joined = ranges.join(picks, RANGE_KEY, "left")
     stopped = F.col("last.good") & F.col("last.has_continue")
     state = (
         F.when(F.col("attempts").isNull(), F.lit("unscanned"))

@@ -27,8 +27,16 @@ ATTEMPT_KEY = ["wiki", "range_start", "attempt"]
 
 
 def attempt_verdicts(responses: DataFrame) -> DataFrame:
-    """One row per range attempt: pages landed and whether the chain is complete."""
+    """One row per range attempt: whether its chain is complete, and more.
+
+    Also carries ``records`` (records in the attempt's good pages) and
+    ``last`` (the attempt's highest landed page: good, cursor present, cursor
+    text), so counting and resume planning need no second pass over the
+    responses.
+    """
     good = F.col("reason").isNull()
+    # parsed responses carry the record array; stored metadata only its size
+    n_records = F.size("records") if "records" in responses.columns else F.col("n_records")
     return (
         responses.groupBy(*ATTEMPT_KEY)
         .agg(
@@ -39,6 +47,10 @@ def attempt_verdicts(responses: DataFrame) -> DataFrame:
             F.sum(F.when(good, 0).otherwise(1)).alias("bad_pages"),
             F.count(F.when(F.col("has_continue"), 1)).alias("cursor_pages"),
             F.min(F.when(~F.col("has_continue"), F.col("page_no"))).alias("first_without_cursor"),
+            F.sum(F.when(good, n_records).otherwise(0)).cast("long").alias("records"),
+            F.max_by(
+                F.struct(good.alias("good"), F.col("has_continue"), F.col("rccontinue")), F.col("page_no")
+            ).alias("last"),
         )
         .withColumn(
             "complete",
@@ -53,11 +65,24 @@ def attempt_verdicts(responses: DataFrame) -> DataFrame:
 
 
 def pick_attempts(responses: DataFrame) -> DataFrame:
-    """One row per landed range: ``attempts`` landed and the ``picked`` attempt (or null)."""
+    """One row per landed range.
+
+    ``attempts`` landed, the ``picked`` attempt (highest complete one, or
+    null), ``picked_records`` (its record count) and ``last`` (the highest
+    attempt's highest landed page, for resuming).
+    """
     verdicts = attempt_verdicts(responses)
+    chosen = F.max(F.when(F.col("complete"), F.struct(F.col("attempt").alias("a"), F.col("records").alias("r"))))
     return verdicts.groupBy(*RANGE_KEY).agg(
         F.countDistinct("attempt").cast("int").alias("attempts"),
-        F.max(F.when(F.col("complete"), F.col("attempt"))).alias("picked"),
+        chosen.alias("_chosen"),
+        F.max_by("last", "attempt").alias("last"),
+    ).select(
+        *RANGE_KEY,
+        "attempts",
+        F.col("_chosen.a").alias("picked"),
+        F.col("_chosen.r").alias("picked_records"),
+        "last",
     )
 
 
@@ -95,20 +120,18 @@ def feed_scan(feed_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def range_counts(feed_pages: DataFrame) -> DataFrame:
-    """Per landed range: attempts, loaded or skipped, and records returned."""
-    responses = parse_feed_responses(feed_pages)
-    picks = pick_attempts(responses)
-    per_attempt = (
-        picked_responses(responses, picks)
-        .select(*RANGE_KEY, F.coalesce(F.size("records"), F.lit(0)).alias("n"))
-        .groupBy(*RANGE_KEY)
-        .agg(F.sum("n").cast("long").alias("records"))
-    )
-    return picks.join(per_attempt, on=RANGE_KEY, how="left").select(
+    """Per landed range: attempts, loaded or skipped, and records returned.
+
+    One pass over the responses: the record count of the picked attempt
+    comes out of the same aggregation that picks it.
+    """
+    picks = pick_attempts(parse_feed_responses(feed_pages))
+    loaded = F.col("picked").isNotNull()
+    return picks.select(
         *RANGE_KEY,
         "attempts",
-        F.when(F.col("picked").isNotNull(), F.lit("loaded")).otherwise(F.lit("skipped")).alias("status"),
-        F.when(F.col("picked").isNotNull(), F.coalesce(F.col("records"), F.lit(0))).cast("long").alias("records"),
+        F.when(loaded, F.lit("loaded")).otherwise(F.lit("skipped")).alias("status"),
+        F.when(loaded, F.coalesce(F.col("picked_records"), F.lit(0))).cast("long").alias("records"),
     )
 
 

@@ -40,7 +40,9 @@ def stream_ingest_changes(spark: SparkSession, stream: DataFrame, root: str, che
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed_responses(batch.withColumn("_raw", F.col("body"))).persist()
         try:
-            parsed.select(*META_COLUMNS).write.mode("overwrite").parquet(f"{root}/meta/batch={batch_id}")
+            parsed.select(*META_COLUMNS, F.size("records").alias("n_records")).write.mode("overwrite").parquet(
+                f"{root}/meta/batch={batch_id}"
+            )
             good = parsed.where(F.col("reason").isNull())
             records = good.select(*ATTEMPT_KEY, "page_no", F.posexplode("records").alias("pos", "_r")).select(
                 *ATTEMPT_KEY, "page_no", "pos", *change_record_columns(F.col("_r"))
@@ -49,9 +51,9 @@ def stream_ingest_changes(spark: SparkSession, stream: DataFrame, root: str, che
             parsed.where(F.col("reason").isNotNull()).select(
                 "response_id", *ATTEMPT_KEY, "page_no", "http_status", "reason", F.col("_raw").alias("body")
             ).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-            touched = parsed.select(*RANGE_KEY).distinct()
         finally:
             parsed.unpersist()
+        touched = spark.read.parquet(f"{root}/meta/batch={batch_id}").select(*RANGE_KEY).distinct()
         meta = spark.read.parquet(f"{root}/meta").where(F.col("batch") <= batch_id)
         relevant = meta.join(touched, RANGE_KEY, "left_semi")
         complete = attempt_verdicts(relevant).where("complete").select(*ATTEMPT_KEY)
