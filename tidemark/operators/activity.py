@@ -9,7 +9,7 @@ first shuffle and reaches the second one as one partial count per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import (
@@ -170,3 +170,36 @@ def daily_change_summary(changes: DataFrame) -> DataFrame:
         F.countDistinct("user").alias("distinct_users"),
         (F.count(F.when(F.col("bot"), 1)) / F.count(F.lit(1))).cast("double").alias("bot_share"),
     )
+
+
+def page_size_changes(changes: DataFrame) -> DataFrame:
+    """Bytes added and removed per page, over the first-arrived version of each change.
+
+    Only changes that carry both sizes count (log rows carry none).
+    ``bytes_added`` sums positive size differences, ``bytes_removed`` the
+    magnitude of negative ones, ``net_bytes`` their difference.
+    """
+    firsts = dedup_keep_first(
+        changes.select("rcid", "pageid", "oldlen", "newlen", *ARRIVAL_ORDER), ["rcid"]
+    ).where(F.col("pageid").isNotNull() & F.col("oldlen").isNotNull() & F.col("newlen").isNotNull())
+    delta = F.col("newlen") - F.col("oldlen")
+    return firsts.groupBy("pageid").agg(
+        F.count(F.lit(1)).alias("num_changes"),
+        F.sum(F.greatest(delta, F.lit(0))).cast("long").alias("bytes_added"),
+        F.sum(F.greatest(-delta, F.lit(0))).cast("long").alias("bytes_removed"),
+        F.sum(delta).cast("long").alias("net_bytes"),
+    )
+
+
+def hourly_activity_profile(changes: DataFrame) -> DataFrame:
+    """Changes per hour of the day and change type, first-arrived versions only.
+
+    Shows the feed's daily cycle; ``share`` is the hour's part of that
+    type's changes.
+    """
+    firsts = dedup_keep_first(changes.select("rcid", "type", "timestamp", *ARRIVAL_ORDER), ["rcid"])
+    per_hour = firsts.groupBy(
+        F.hour(parse_change_time("timestamp")).alias("hour"), "type"
+    ).agg(F.count(F.lit(1)).alias("num_changes"))
+    total = Window.partitionBy("type")
+    return per_hour.withColumn("share", (F.col("num_changes") / F.sum("num_changes").over(total)).cast("double"))

@@ -217,6 +217,14 @@ def daily_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     return activity.daily_change_summary(_changes(spark, folder))
 
 
+def page_size_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.page_size_changes(_changes(spark, folder))
+
+
+def hourly_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.hourly_activity_profile(_changes(spark, folder))
+
+
 def approx_distinct_pages_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_distinct_pages_per_day(_changes(spark, folder))
 
@@ -240,13 +248,23 @@ def slot_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # -- landed responses ----------------------------------------------------------------
 
 def unnest_changes(spark: SparkSession, folder: str) -> DataFrame:
-    responses = parse_feed_responses(read_feed_pages(spark, folder))
-    rows = feed_scan.unnest_records(responses, keep=["response_id"])
+    """Records of every good feed response; bad responses are written to a report."""
+    root = fresh_dir(spark, "unnest")
+    staged = pipeline.stage_feed(read_feed_pages(spark, folder), f"{root}/staging_feed")
+    write_replace(pipeline.bad_feed_responses(staged), f"{root}/bad_responses")
+    rows = feed_scan.unnest_records(staged, keep=["response_id"])
     return rows.select("response_id", "pos", "rcid", "pageid", "type", "title", "timestamp", "bot")
 
 
 def feed_scan_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _skipped = feed_scan.feed_scan(read_feed_pages(spark, folder))
+    """Records of each range's picked attempt; skipped ranges are written to a report."""
+    root = fresh_dir(spark, "scan")
+    staged = pipeline.stage_feed(read_feed_pages(spark, folder), f"{root}/staging_feed")
+    picks = write_replace(feed_scan.pick_attempts(staged), f"{root}/range_picks")
+    write_replace(feed_scan.skipped_ranges(picks), f"{root}/skipped_ranges")
+    rows = feed_scan.unnest_records(
+        feed_scan.picked_responses(staged, picks), keep=["wiki", "range_start", "page_no"]
+    )
     return rows.select("wiki", "range_start", "page_no", "pos", "rcid", "pageid", "timestamp")
 
 

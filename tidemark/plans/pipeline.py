@@ -61,6 +61,21 @@ def stage_lookup(lookup_pages: DataFrame, path: str) -> DataFrame:
     return write_replace(staged, path)
 
 
+def bad_feed_responses(staged: DataFrame) -> DataFrame:
+    """Staged feed responses that are not good, with reason and body."""
+    return staged.where(F.col("reason").isNotNull()).select(
+        F.lit("feed").alias("source"),
+        F.col("response_id").alias("id"),
+        "wiki",
+        "range_start",
+        "attempt",
+        "page_no",
+        "http_status",
+        "reason",
+        F.col("bad_body").alias("body"),
+    )
+
+
 def clean_changes(rows: DataFrame) -> DataFrame:
     """Rows equal in every column kept once, then null text filled with ``""``."""
     return fill_nulls(stringify_arrays(rows).dropDuplicates())
@@ -104,20 +119,7 @@ def ingest_changes(feed_pages: DataFrame, root: str) -> ChangeIngest:
     """Landed feed responses to the cleaned change table (with ``wiki``)."""
     staged = stage_feed(feed_pages, f"{root}/staging_feed")
     picks = write_replace(pick_attempts(staged), f"{root}/range_picks")
-    quarantine = write_replace(
-        staged.where(F.col("reason").isNotNull()).select(
-            F.lit("feed").alias("source"),
-            F.col("response_id").alias("id"),
-            "wiki",
-            "range_start",
-            "attempt",
-            "page_no",
-            "http_status",
-            "reason",
-            F.col("bad_body").alias("body"),
-        ),
-        f"{root}/quarantine_feed",
-    )
+    quarantine = write_replace(bad_feed_responses(staged), f"{root}/quarantine_feed")
     skipped = write_replace(
         picks.where(F.col("picked").isNull()).select(*RANGE_KEY, "attempts"), f"{root}/skipped_ranges"
     )
