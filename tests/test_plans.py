@@ -70,3 +70,15 @@ def test_stored_table_is_registered(spark, data_root, tmp_path):
     df = spark.range(3)
     write_replace(df, str(tmp_path / "t"), name="numbers", schema="scratch")
     assert spark.table("scratch.numbers").count() == 3
+
+
+def test_page_upsert_any_order_or_batches(spark, data_root, tmp_path):
+    from tidemark.sources.landed import read_page_records
+
+    recs = read_page_records(spark, str(data_root / "odd"))
+    cut = F.lit(dt.datetime(2025, 3, 10)).cast("timestamp_ntz")
+    old, new = recs.where(F.col("fetched_at") < cut), recs.where(F.col("fetched_at") >= cut)
+    forward = pipeline.upsert_page_records(spark, [old, new], str(tmp_path / "a"))
+    backward = pipeline.upsert_page_records(spark, [new, old, new], str(tmp_path / "b"))
+    cols = ["pageid", "title", "lastrevid", "length", "fetched_at"]
+    assert sorted(map(tuple, forward.select(*cols).collect())) == sorted(map(tuple, backward.select(*cols).collect()))

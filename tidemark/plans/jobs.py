@@ -191,8 +191,7 @@ def upsert_pages(spark: SparkSession, folder: str) -> DataFrame:
     recs = read_page_records(spark, folder)
     cut = F.lit(BATCH_CUT).cast("timestamp_ntz")
     first, second = recs.where(F.col("fetched_at") < cut), recs.where(~(F.col("fetched_at") < cut))
-    # the second pass merges both batches again: a rerun must change nothing
-    return pipeline.upsert_page_records(spark, [first, second, second, first], fresh_dir(spark, "pages"))
+    return pipeline.upsert_page_records(spark, [first, second], fresh_dir(spark, "pages"))
 
 
 def edit_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,14 +352,13 @@ def merge_changes(spark: SparkSession, folder: str) -> DataFrame:
     cut = F.lit(BATCH_CUT).cast("timestamp_ntz")
     first = ch.where(F.col("range_start") < cut)
     second = ch.where(~(F.col("range_start") < cut) | F.col("range_start").isNull())
-    # merging batch two a second time checks that a rerun changes nothing
-    return pipeline.merge_by_key(spark, [first, second, second], fresh_dir(spark, "merged"))
+    return pipeline.merge_by_key(spark, [first, second], fresh_dir(spark, "merged"))
 
 
 def write_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "by_day")
-    loaded = pipeline.load_changes(_changes(spark, folder), f"{root}/changes", log_duplicates=False)
-    with_day = loaded.withColumn("day", calendar_day(parse_change_time("timestamp")))
+    cleaned = pipeline.cleaned_change_records(_changes(spark, folder))
+    with_day = cleaned.withColumn("day", calendar_day(parse_change_time("timestamp")))
     write_replace(with_day, f"{root}/changes_by_day", partition_by=["day"])
     return partition_counts(spark, f"{root}/changes_by_day", "day").select(
         F.col("day").cast("date").alias("day"), "rows"

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import has_key
-from tidemark.operators.cleaning import ARRIVAL_ORDER, duplicate_count, fill_nulls, stringify_arrays
+from tidemark.operators.cleaning import ARRIVAL_ORDER, fill_nulls, stringify_arrays
 from tidemark.operators.pages import latest_records
 from tidemark.sinks.tables import VersionedTable, write_append, write_replace
 from tidemark.sources.feed import RANGE_KEY, loaded_changes, pick_attempts
@@ -220,17 +220,28 @@ def resume_plan(staged: DataFrame, span_start: str, span_end: str, step_minutes:
     )
 
 
-def load_changes(changes: DataFrame, path: str, log_duplicates: bool = True) -> DataFrame:
-    """Clean landed change rows and fully replace the stored change table.
+def cleaned_change_records(changes: DataFrame) -> DataFrame:
+    """Landed change rows as the loader stores them.
 
     Arrival columns are dropped, ``tags`` becomes JSON text, rows equal in
     every remaining column are kept once, then null text is filled.
     """
     records = stringify_arrays(changes.select(*CHANGE_RECORD_COLUMNS))
+    return fill_nulls(records.dropDuplicates())
+
+
+def load_changes(changes: DataFrame, path: str, log_duplicates: bool = True) -> DataFrame:
+    """Clean landed change rows and fully replace the stored change table.
+
+    The duplicate count is logged after the write as input rows minus stored
+    rows (the fill runs after deduplication, so stored rows are the distinct
+    records); both counts come from Parquet metadata, not a second pass.
+    """
+    stored = write_replace(cleaned_change_records(changes), path)
     if log_duplicates:
-        n = duplicate_count(records).first()["duplicates"]
-        log.info("change table: %d duplicate rows", n)
-    return write_replace(fill_nulls(records.dropDuplicates()), path)
+        n = changes.count() - stored.count()
+        log.info("change table: %d duplicate rows removed", n)
+    return stored
 
 
 def append_in_batches(batch_one: DataFrame, batch_two: DataFrame, path: str) -> DataFrame:
