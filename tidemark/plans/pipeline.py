@@ -12,10 +12,10 @@ All outputs of a run live below one ``root`` folder::
     root/staging_lookup    parsed lookup responses
     root/changes           cleaned change table
     root/pages             cleaned page table
-    root/quarantine        bad responses, body included
-    root/skipped_ranges    ranges without a complete scan
+    root/quarantine_feed   bad feed responses, body included
+    root/quarantine_lookup bad lookup responses, body included
+    root/range_report      per range: attempts, picked attempt, records, last page
     root/missing_pages     pages a lookup marked missing
-    root/range_counts      records per picked range
 """
 
 from __future__ import annotations
@@ -118,16 +118,14 @@ class ChangeIngest:
 def ingest_changes(feed_pages: DataFrame, root: str) -> ChangeIngest:
     """Landed feed responses to the cleaned change table (with ``wiki``)."""
     staged = stage_feed(feed_pages, f"{root}/staging_feed")
-    picks = write_replace(pick_attempts(staged), f"{root}/range_picks")
+    # one report row per landed range: attempts, the picked attempt, its
+    # record count and the last landed page; skipped ranges and record
+    # counts are views of it
+    picks = write_replace(pick_attempts(staged), f"{root}/range_report")
     quarantine = write_replace(bad_feed_responses(staged), f"{root}/quarantine_feed")
-    skipped = write_replace(
-        picks.where(F.col("picked").isNull()).select(*RANGE_KEY, "attempts"), f"{root}/skipped_ranges"
-    )
-    counts = write_replace(
-        picks.where(F.col("picked").isNotNull()).select(*RANGE_KEY, F.col("picked_records").alias("records")),
-        f"{root}/range_counts",
-    )
-    log.info("skipped ranges written to %s/skipped_ranges", root)
+    skipped = picks.where(F.col("picked").isNull()).select(*RANGE_KEY, "attempts")
+    counts = picks.where(F.col("picked").isNotNull()).select(*RANGE_KEY, F.col("picked_records").alias("records"))
+    log.info("range report with skipped ranges written to %s/range_report", root)
     changes = write_replace(clean_changes(loaded_changes(staged, picks)), f"{root}/changes")
     return ChangeIngest(changes, skipped, quarantine, counts, staged, picks)
 
