@@ -207,3 +207,16 @@ def test_number_rows_splits_a_hot_group(spark):
     for g in (1, 2):
         rows = sorted((r.v, r.seq) for r in got if r.g == g)
         assert [s for _, s in rows] == list(range(1, len(rows) + 1))
+
+
+def test_records_and_batches(spark):
+    from tidemark.sources.records import concat_batches, records_to_table
+
+    # made-up records with ragged keys
+    raw = spark.createDataFrame([('{"pageid": 1, "url": "a"}',), ('{"pageid": 2}',)], "rec string")
+    table = records_to_table(raw, "rec", "pageid bigint, url string, revisions string")
+    assert sorted(map(tuple, table.collect())) == [(1, "a", None), (2, None, None)]
+    a = spark.createDataFrame([(1, "x")], "id bigint, t string")
+    b = spark.createDataFrame([(1, 5), (1, 5)], "id bigint, n bigint")
+    both = concat_batches([a, b])
+    assert both.count() == 3 and both.columns == ["id", "t", "n"]
