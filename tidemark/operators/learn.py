@@ -67,7 +67,7 @@ def bot_pipeline() -> Pipeline:
             StringIndexer(inputCol="f_type", outputCol="f_type_idx", handleInvalid="keep"),
             OneHotEncoder(inputCols=["f_type_idx"], outputCols=["f_type_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=["f_type_vec", *NUMERIC_FEATURES], outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.001, elasticNetParam=0.0),
+            LogisticRegression(maxIter=20, regParam=0.001, elasticNetParam=0.0),
         ]
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -34,22 +34,22 @@ def write_replace(
     name: str | None = None,
     schema: str | None = None,
     partition_by: Sequence[str] = (),
+    log_rows: bool = False,
 ) -> DataFrame:
     """Replace the table at ``path`` with ``df`` (full refresh) and read it back.
 
     Each row is written once.  The written schema is the frame's own, so
     an empty frame gives an empty table with every column.  A failed write
-    raises.  The number of rows written is counted during the write itself
-    (an observed metric) and logged.
+    raises.  With ``log_rows`` the stored row count is logged, read from the
+    Parquet footers rather than from another pass over the data.
     """
-    observation = Observation(f"write {path}")
-    watched = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    writer = watched.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    log.info("wrote %s rows to %s", observation.get.get("rows"), path)
     spark = df.sparkSession
+    if log_rows:
+        log.info("wrote %d rows to %s", spark.read.parquet(path).count(), path)
     _register(spark, name, path, schema)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
