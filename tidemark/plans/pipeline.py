@@ -48,9 +48,17 @@ PAGE_TABLE_COLUMNS = [name for name, _ in PAGE_FIELDS] + ["revisions"]
 
 
 def stage_feed(feed_pages: DataFrame, path: str) -> DataFrame:
-    """Parse feed responses once and land the result; bodies kept for bad ones only."""
+    """Parse feed responses once and land the result; bodies kept for bad ones only.
+
+    ``n_records`` is stored beside the record arrays, so judging attempts
+    reads a few small columns and never the records themselves.
+    """
     parsed = parse_feed_responses(feed_pages.withColumn("_raw", F.col("body")))
-    staged = parsed.withColumn("bad_body", F.when(F.col("reason").isNotNull(), F.col("_raw"))).drop("_raw")
+    staged = (
+        parsed.withColumn("bad_body", F.when(F.col("reason").isNotNull(), F.col("_raw")))
+        .withColumn("n_records", F.size("records"))
+        .drop("_raw")
+    )
     return write_replace(staged, path)
 
 

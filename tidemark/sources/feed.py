@@ -35,8 +35,8 @@ def attempt_verdicts(responses: DataFrame) -> DataFrame:
     responses.
     """
     good = F.col("reason").isNull()
-    # parsed responses carry the record array; stored metadata only its size
-    n_records = F.size("records") if "records" in responses.columns else F.col("n_records")
+    # staged responses store the array size; freshly parsed ones only the array
+    n_records = F.col("n_records") if "n_records" in responses.columns else F.size("records")
     return (
         responses.groupBy(*ATTEMPT_KEY)
         .agg(
