@@ -140,3 +140,15 @@ def test_forecast_needs_counts_only(spark):
 def test_estimates_reject_bad_threshold(spark):
     with pytest.raises(ValueError):
         estimates.heavy_pages(spark.range(1).select(F.col("id").alias("pageid")), 0.01, 0.02)
+
+
+def test_key_batches_cover_every_key_once(spark, folders):
+    folder = folders["odd"]
+    keys = {int(k) for k in pd.read_parquet(f"{folder}/changes.parquet")["pageid"].dropna()}
+    batches = jobs.key_batches(spark, folder).collect()
+    seen = [i for b in batches for i in b.ids]
+    assert sorted(seen) == sorted(keys)
+    assert all(1 <= len(b.ids) <= 50 and len(set(b.ids)) == len(b.ids) for b in batches)
+    assert len(batches) <= math.ceil(len(keys) / 50) + 64
+    assert len({b.batch_id for b in batches}) == len(batches)
+    assert all(b.request == "|".join(map(str, b.ids)) for b in batches)
