@@ -82,3 +82,12 @@ def test_page_upsert_any_order_or_batches(spark, data_root, tmp_path):
     backward = pipeline.upsert_page_records(spark, [new, old, new], str(tmp_path / "b"))
     cols = ["pageid", "title", "lastrevid", "length", "fetched_at"]
     assert sorted(map(tuple, forward.select(*cols).collect())) == sorted(map(tuple, backward.select(*cols).collect()))
+
+
+def test_load_table_generic(spark, tmp_path):
+    # made-up page rows with a repeated record
+    df = spark.createDataFrame(
+        [(1, "a", [1]), (1, "a", [1]), (2, None, None)], "pageid bigint, url string, revs array<bigint>"
+    )
+    stored = pipeline.load_table(df, str(tmp_path / "pages"), label="pages")
+    assert sorted(map(tuple, stored.collect())) == [(1, "a", "[1]"), (2, "", "")]

@@ -250,6 +250,26 @@ def load_changes(changes: DataFrame, path: str, log_duplicates: bool = True) ->
     return stored
 
 
+def load_table(
+    df: DataFrame,
+    path: str,
+    subset: list[str] | None = None,
+    order_by: list[str] | None = None,
+    log_duplicates: bool = True,
+    label: str = "table",
+) -> DataFrame:
+    """Clean any record frame and fully replace the stored table with it.
+
+    The loader's cleaning chain (lists to JSON text, repeated rows removed,
+    null text filled) followed by one replacing write; the frame's own
+    schema is the table's, so empty input gives an empty table.
+    """
+    from tidemark.operators.cleaning import clean_table
+
+    cleaned = clean_table(df, subset=subset, order_by=order_by, log_duplicates=log_duplicates, label=label)
+    return write_replace(cleaned, path)
+
+
 def append_in_batches(batch_one: DataFrame, batch_two: DataFrame, path: str) -> DataFrame:
     """Replace the table with batch one, then append batch two untouched."""
     write_replace(batch_one, path)
