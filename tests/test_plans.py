@@ -91,3 +91,16 @@ def test_load_table_generic(spark, tmp_path):
     )
     stored = pipeline.load_table(df, str(tmp_path / "pages"), label="pages")
     assert sorted(map(tuple, stored.collect())) == [(1, "a", "[1]"), (2, "", "")]
+
+
+def test_versioned_table_resumes_from_storage(spark, tmp_path):
+    from tidemark.sinks.tables import VersionedTable
+
+    root = str(tmp_path / "t")
+    first = VersionedTable(spark, root)
+    first.replace(spark.range(3))
+    first.merge(spark.range(2, 6), lambda df: df.distinct())
+    again = VersionedTable(spark, root)
+    assert sorted(r.id for r in again.current().collect()) == [0, 1, 2, 3, 4, 5]
+    again.merge(spark.range(6, 7), lambda df: df.distinct())
+    assert again.current().count() == 7

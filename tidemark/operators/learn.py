@@ -46,7 +46,7 @@ def change_features(changes: DataFrame) -> DataFrame:
         F.log1p(newlen).alias("f_log_newlen"),
         (F.signum(newlen - oldlen) * F.log1p(F.abs(newlen - oldlen))).alias("f_log_delta"),
         F.log1p(F.length(F.coalesce(F.col("comment"), F.lit(""))).cast("double")).alias("f_comment_len"),
-        F.coalesce(F.size("tags"), F.lit(0)).cast("double").alias("f_tag_count"),
+        F.coalesce(F.array_size("tags"), F.lit(0)).cast("double").alias("f_tag_count"),
         F.lower(user).rlike("bot").cast("double").alias("f_name_bot"),
         user.rlike("[0-9]").cast("double").alias("f_name_digits"),
         F.sin(hour * F.lit(3.141592653589793 / 12)).alias("f_hour_sin"),

@@ -83,14 +83,17 @@ class VersionedTable:
     A merge reads the current snapshot, combines it with new rows and writes
     the next snapshot; the current one is never overwritten while it is
     being read, so a failed merge leaves the table as it was, and a rerun
-    starts again from the last complete snapshot.
+    (even from a new driver) starts again from the last complete snapshot,
+    found by its ``_SUCCESS`` marker.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._version = -1
-        self._schema = None
+        # resume from the last complete snapshot already on storage, if any
+        existing = list_versions(spark, self.root)
+        self._version = existing[-1] if existing else -1
+        self._schema = spark.read.parquet(self._path(self._version)).schema if existing else None
 
     def _path(self, version: int) -> str:
         return f"{self.root}/v={version}"

@@ -27,12 +27,14 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import os
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -83,6 +85,9 @@ class ReplayTransport:
 
     def __init__(self, path: str):
         self.answers: dict[str, tuple[int, str]] = {}
+        if not os.path.exists(path):
+            # a file shipped to the executors with SparkContext.addFile
+            path = SparkFiles.get(os.path.basename(path))
         with open(path, encoding="utf-8") as fh:
             for line in fh:
                 if line.strip():
