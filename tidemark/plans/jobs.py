@@ -38,14 +38,17 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
 # -- cleaning -----------------------------------------------------------------
 
 def dedup_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed change rows with exact repeats removed (every column compared, nulls equal)."""
     return cleaning.dedup_rows(_changes(spark, folder))
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The first-arrived row of each change id, by range, page and position."""
     return cleaning.dedup_keep_first(_changes(spark, folder), ["rcid"], ARRIVAL_ORDER)
 
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus rows of the change table, comparing whole records and comparing change ids."""
     ch = _changes(spark, folder)
     record = [c for c in ch.columns if c not in ARRIVAL_ORDER]
     whole = cleaning.duplicate_count(ch, record).select(F.lit("record").alias("subset"), "duplicates")
@@ -54,11 +57,13 @@ def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stringify_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag lists as compact JSON text, so rows can be compared and stored as plain text."""
     ch = _changes(spark, folder).select("rcid", *ARRIVAL_ORDER, "tags")
     return cleaning.stringify_arrays(ch, ["tags"])
 
 
 def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Null text cells filled with empty strings; numeric nulls kept."""
     ch = _changes(spark, folder).select(
         "rcid", *ARRIVAL_ORDER, "user", "comment", "logtype", "logaction", "pageid", "userid"
     )
@@ -66,33 +71,40 @@ def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The loader's cleaning step on page records, logging the surplus-row count."""
     return cleaning.clean_table(read_page_records(spark, folder), log_duplicates=True, label="page_records")
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Change ids that occur in more than one row (a failed uniqueness check)."""
     return quality.check_unique(_changes(spark, folder), "rcid")
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose page id is null (a failed not-null check)."""
     return quality.check_not_null(_changes(spark, folder), "pageid", ["rcid", *ARRIVAL_ORDER])
 
 
 # -- times, ranges and order -----------------------------------------------------
 
 def changes_in_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes within the run's day, both ends inclusive, late arrivals included."""
     ch = _changes(spark, folder)
     return activity.changes_in_window(ch, *RUN_DAY).select("rcid", "timestamp", *ARRIVAL_ORDER)
 
 
 def range_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each scan range numbered oldest first, the order the feed is requested in."""
     return activity.range_order(_changes(spark, folder))
 
 
 def change_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Each change time parsed and formatted back, a zone-independent round trip."""
     return activity.change_times(_changes(spark, folder))
 
 
 def assign_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's 15-minute slot start and the model's 30-minute end label."""
     from tidemark.operators.slots import assign_slots as assign
 
     ch = _changes(spark, folder).select("rcid", *ARRIVAL_ORDER, parse_change_time("timestamp").alias("change_time"))
@@ -100,29 +112,35 @@ def assign_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_time_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly scan ranges per change type, anchored at the type's first change."""
     ch = _changes(spark, folder).select("type", parse_change_time("timestamp").alias("t"))
     spans = ch.groupBy("type").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     return ranges.split_spans(spans)
 
 
 def range_resplit(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly ranges halved until none holds more than one feed page of changes."""
     ch = _changes(spark, folder).select("rcid", parse_change_time("timestamp").alias("change_time"))
     return ranges.resplit_ranges(ch, *FEED_SPAN_HALF_OPEN, max_per_range=500)
 
 
 def late_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that arrived with a scan range starting after the change, and how late."""
     return activity.late_changes(_changes(spark, folder))
 
 
 def hourly_changes_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per scan range, split into late and early arrivals."""
     return activity.hourly_changes_by_range(_changes(spark, folder))
 
 
 def boundary_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes returned by more than one scan range, such as those on a shared endpoint."""
     return activity.boundary_duplicates(_changes(spark, folder))
 
 
 def rcid_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Change ids whose records disagree between fetches."""
     return activity.rcid_conflicts(_changes(spark, folder))
 
 
@@ -135,59 +153,72 @@ def busiest_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slot_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per non-empty 15-minute slot, stored as a table and exposed as a view."""
     counts = models.change_slot_counts(_changes(spark, folder))
     stored = write_replace(counts, fresh_dir(spark, "slot_counts"))
     return materialize_view(stored, "slot_counts")
 
 
 def rank_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-empty slot ranked by its number of changes, ties sharing a rank."""
     return models.ranked_slots(_changes(spark, folder))
 
 
 def busiest_slot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every slot tied for the largest number of changes."""
     return models.busiest_slot(_changes(spark, folder))
 
 
 def busiest_rolling_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest true 30-minute windows sliding by 15 minutes, ranks 1 to 3."""
     return models.busiest_rolling_windows(_changes(spark, folder))
 
 
 def busiest_slots_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest-slots answer per calendar day, with rank."""
     return models.busiest_slots_per_day(_changes(spark, folder))
 
 
 def slot_counts_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per 15-minute slot and change type."""
     return models.slot_counts_by_type(_changes(spark, folder))
 
 
 # -- pages and keys ------------------------------------------------------------------
 
 def distinct_pageids(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's distinct page ids, the key set for page lookups."""
     return pages.distinct_keys(_changes(spark, folder))
 
 
 def key_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's page ids in lookup batches of at most fifty, with request text."""
     return keys.key_batches(_changes(spark, folder).select("pageid"))
 
 
 def changed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Current metadata of every existing page that the feed touched."""
     found = pages.changed_pages(_changes(spark, folder), read_page_records(spark, folder))
     return found.select("pageid", "title", "lastrevid", "length", "fullurl", "fetched_at")
 
 
 def page_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct changes and rows per page, with the page's current title."""
     return pages.page_change_counts(_changes(spark, folder), read_page_records(spark, folder))
 
 
 def changes_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """First-arrived version of each change with its page's current metadata."""
     return pages.changes_enriched(_changes(spark, folder), read_page_records(spark, folder))
 
 
 def page_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per revision carried by page records, with typed times."""
     return pages.page_revision_history(read_page_records(spark, folder))
 
 
 def upsert_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Page records merged in two batches into a page table; latest fetch wins, markers delete."""
     recs = read_page_records(spark, folder)
     cut = F.lit(BATCH_CUT).cast("timestamp_ntz")
     first, second = recs.where(F.col("fetched_at") < cut), recs.where(~(F.col("fetched_at") < cut))
@@ -195,52 +226,64 @@ def upsert_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edit_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Root revision and depth of every revision, following parent links."""
     return revisions.edit_chain_roots(_changes(spark, folder))
 
 
 # -- activity ------------------------------------------------------------------------
 
 def top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of rank 1 to 10 by distinct changes."""
     return activity.top_pages(_changes(spark, folder))
 
 
 def editor_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per editor name: distinct changes, any bot flag, first and last change."""
     return activity.editor_activity(_changes(spark, folder))
 
 
 def changes_by_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct changes carrying each tag."""
     return activity.changes_by_tag(_changes(spark, folder))
 
 
 def daily_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day over first-arrived versions: changes, pages, editors, bot share."""
     return activity.daily_change_summary(_changes(spark, folder))
 
 
 def page_size_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes added, removed and net per page."""
     return activity.page_size_changes(_changes(spark, folder))
 
 
 def hourly_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes per hour of the day and change type, with each hour's share."""
     return activity.hourly_activity_profile(_changes(spark, folder))
 
 
 def approx_distinct_pages_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct pages changed per day (HyperLogLog, 1% deviation)."""
     return estimates.approx_distinct_pages_per_day(_changes(spark, folder))
 
 
 def approx_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages holding at least one percent of the changes, with their share."""
     return estimates.heavy_pages(_changes(spark, folder))
 
 
 def approx_slot_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of changes per non-empty slot."""
     return estimates.approx_slot_quantiles(_changes(spark, folder))
 
 
 def bot_change_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out predictions of a classifier trained on the feed's own bot flag."""
     return learn.bot_change_classifier(_changes(spark, folder))
 
 
 def slot_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of changes per slot for the day after the last one seen."""
     return forecast.slot_volume_forecast(_changes(spark, folder))
 
 
@@ -268,10 +311,12 @@ def feed_scan_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def range_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed range: attempts, loaded or skipped, records of the picked attempt."""
     return feed_scan.range_counts(read_feed_pages(spark, folder))
 
 
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses that cannot be read as data, with the reason; bodies stored aside."""
     feed = parse_feed_responses(read_feed_pages(spark, folder).withColumn("_raw", F.col("body")))
     lookup = parse_lookup_responses(read_lookup_pages(spark, folder).withColumn("_raw", F.col("body")))
     with_body = feed.where(F.col("reason").isNotNull()).select(
@@ -288,36 +333,43 @@ def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unnest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every good lookup response, with a missing-marker flag."""
     staged = parse_lookup_responses(read_lookup_pages(spark, folder))
     return pipeline.page_lookup_records(staged).select("request_id", "page_key", "pageid", "title", "is_missing")
 
 
 def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that lookups marked missing, with the responses that did so."""
     staged = parse_lookup_responses(read_lookup_pages(spark, folder))
     recs = pipeline.page_lookup_records(staged).where(F.col("is_missing") & F.col("pageid").isNotNull())
     return recs.groupBy("pageid").agg(F.countDistinct("request_id").alias("responses"))
 
 
 def ingest_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed feed responses to the cleaned change table, with reports and quarantine."""
     run = pipeline.ingest_changes(read_feed_pages(spark, folder), fresh_dir(spark, "ingest"))
     return run.changes
 
 
 def ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lookup responses to the cleaned table of existing pages."""
     run = pipeline.ingest_pages(read_lookup_pages(spark, folder), fresh_dir(spark, "ingest"))
     return run.pages
 
 
 def ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole extract-and-load run over landed responses, as row counts per stage."""
     return pipeline.ingest(read_feed_pages(spark, folder), read_lookup_pages(spark, folder), fresh_dir(spark, "ingest"))
 
 
 def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges an interrupted run left incomplete, with where to resume each."""
     staged = parse_feed_responses(read_feed_pages(spark, folder))
     return pipeline.resume_plan(staged, *FEED_SPAN)
 
 
 def busiest_slots_by_wiki(spark: SparkSession, folder: str) -> DataFrame:
+    """Each wiki's busiest slots over its ingested changes."""
     root = fresh_dir(spark, "ingest")
     pipeline.ingest_changes(read_feed_pages(spark, folder), root)
     stored = spark.read.parquet(f"{root}/changes")
@@ -327,10 +379,12 @@ def busiest_slots_by_wiki(spark: SparkSession, folder: str) -> DataFrame:
 # -- loading -------------------------------------------------------------------------
 
 def load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed change rows cleaned and stored, replacing the old table."""
     return pipeline.load_changes(_changes(spark, folder), fresh_dir(spark, "changes"))
 
 
 def load_then_busiest_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The change table loaded, then the busiest-slots model run on the stored rows."""
     root = fresh_dir(spark, "load")
     pipeline.load_changes(_changes(spark, folder), f"{root}/changes", log_duplicates=False)
     stored = spark.read.parquet(f"{root}/changes")
@@ -338,6 +392,7 @@ def load_then_busiest_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change table loaded in two batches, the second appended untouched."""
     ch = _changes(spark, folder)
     cut = F.lit(BATCH_CUT).cast("timestamp_ntz")
     first = ch.where(F.col("range_start") < cut)
@@ -346,6 +401,7 @@ def append_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change records upserted by change id in two batches; the last arrival wins."""
     ch = _changes(spark, folder).select(
         "rcid", "type", "title", "pageid", "user", "timestamp", "comment", "tags", *ARRIVAL_ORDER
     )
@@ -356,6 +412,7 @@ def merge_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned change table stored partitioned by day, with rows per partition."""
     root = fresh_dir(spark, "by_day")
     cleaned = pipeline.cleaned_change_records(_changes(spark, folder))
     with_day = cleaned.withColumn("day", calendar_day(parse_change_time("timestamp")))
@@ -366,6 +423,7 @@ def write_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loaded_table_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Unique and not-null failure counts on the keys of both loaded tables."""
     root = fresh_dir(spark, "checks")
     pipeline.load_changes(_changes(spark, folder), f"{root}/changes", log_duplicates=False)
     pipeline.ingest_pages(read_lookup_pages(spark, folder), root)

@@ -26,24 +26,28 @@ def _changes_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Slot counts kept current over the change table read as a stream."""
     root = fresh_dir(spark, "stream_slots")
     sc.stream_slot_counts(_changes_stream(spark, folder), f"{root}/counts", f"{root}/checkpoint")
     return sc.read_slot_counts(spark, f"{root}/counts")
 
 
 def stream_busiest_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest slots ranked over stream-maintained slot counts."""
     root = fresh_dir(spark, "stream_slots")
     sc.stream_slot_counts(_changes_stream(spark, folder), f"{root}/counts", f"{root}/checkpoint")
     return sc.busiest_from_counts(sc.read_slot_counts(spark, f"{root}/counts"))
 
 
 def stream_rolling_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of 30-minute windows sliding by 15 minutes, kept by a stream."""
     root = fresh_dir(spark, "stream_windows")
     sc.stream_rolling_windows(_changes_stream(spark, folder), f"{root}/counts", f"{root}/checkpoint")
     return sc.read_rolling_windows(spark, f"{root}/counts")
 
 
 def stream_dedup_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """First-arrived version of each change id, kept by a stream."""
     root = fresh_dir(spark, "stream_dedup")
     stream = _changes_stream(spark, folder).select(*DEDUP_COLUMNS)
     sc.stream_first_arrivals(stream, f"{root}/firsts", f"{root}/checkpoint", DEDUP_COLUMNS)
@@ -51,6 +55,7 @@ def stream_dedup_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed responses ingested as they arrive; ranges load once complete."""
     root = fresh_dir(spark, "stream_ingest")
     stream = sc.read_stream(spark, folder, FEED_PAGES_SCHEMA, "feed_pages.parquet")
     si.stream_ingest_changes(spark, stream, root, f"{root}/checkpoint")
@@ -59,6 +64,7 @@ def stream_ingest_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_page_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Page records merged into the page table as they stream in."""
     root = fresh_dir(spark, "stream_pages")
     stream = sc.read_stream(spark, folder, PAGE_RECORDS_SCHEMA, "page_records.parquet")
     sc.stream_page_upsert(spark, stream, f"{root}/state", f"{root}/checkpoint")
