@@ -1,6 +1,7 @@
 """Plan shape and loader behaviour: pruning, top-k pruning, writes and merges."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -104,3 +105,21 @@ def test_versioned_table_resumes_from_storage(spark, tmp_path):
     assert sorted(r.id for r in again.current().collect()) == [0, 1, 2, 3, 4, 5]
     again.merge(spark.range(6, 7), lambda df: df.distinct())
     assert again.current().count() == 7
+
+
+def test_hot_pages_are_spread_before_counting(spark, data_root):
+    text = plan_text(jobs.top_pages(spark, str(data_root / "sf0.001")))
+    # the first shuffle is on (page, change), so one hot page spans many tasks
+    assert re.search(r"hashpartitioning\(pageid#\d+L?, rcid#\d+L?", text)
+
+
+def test_keep_first_prunes_before_the_shuffle(spark, data_root):
+    df = jobs.dedup_keep_first(spark, str(data_root / "sf0.001"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    partial = text.find("WindowGroupLimit") != text.rfind("WindowGroupLimit")
+    assert partial and "Partial" in text
+
+
+def test_null_page_ids_are_salted_in_enrichment(spark, data_root):
+    text = plan_text(jobs.changes_enriched(spark, str(data_root / "sf0.001")))
+    assert "_salt" in text
