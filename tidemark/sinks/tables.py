@@ -20,7 +20,9 @@ def _register(spark: SparkSession, name: str | None, path: str, schema: str | No
     if not name:
         return
     if schema:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+        # the schema's own folder sits beside the table, not in the working directory
+        location = f"{path.rstrip('/').rsplit('/', 1)[0]}/{schema}.db"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location}'")
         qualified = f"`{schema}`.`{name}`"
     else:
         qualified = f"`{name}`"
