@@ -65,11 +65,6 @@ def plus_minutes(ts: Column | str, minutes: int) -> Column:
     return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes), F.lit(0))
 
 
-def plus_seconds(ts: Column | str, seconds: Column | int) -> Column:
-    secs = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
-
-
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a zoneless time."""
     t = _col(ts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import epoch_seconds, from_epoch_seconds, plus_minutes
+from tidemark.functions.times import clip_range_end, epoch_seconds, from_epoch_seconds
 from tidemark.session import ensure_checkpoint_dir
 
 
@@ -30,7 +30,7 @@ def split_spans(spans: DataFrame, lo: str = "lo", hi: str = "hi", step_minutes:
     return exploded.where(F.col("range_start") < F.col("_hi")).select(
         *keep,
         "range_start",
-        F.least(plus_minutes("range_start", step_minutes), F.col("_hi")).alias("range_end"),
+        clip_range_end("range_start", step_minutes, "_hi").alias("range_end"),
     )
 
 

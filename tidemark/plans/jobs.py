@@ -19,7 +19,7 @@ from tidemark.session import fresh_dir
 from tidemark.sinks.tables import materialize_table, materialize_view, partition_counts, write_replace
 from tidemark.sources import feed as feed_scan
 from tidemark.sources.landed import read_changes, read_feed_pages, read_lookup_pages, read_page_records
-from tidemark.sources.responses import parse_feed_responses, parse_lookup_responses
+from tidemark.sources.responses import parse_feed_responses, parse_lookup_responses, quarantine_rows
 
 # The run's day, both ends inclusive, as the extraction bounds it.
 RUN_DAY = ("2025-03-09 00:00:00", "2025-03-09 23:59:59")
@@ -106,9 +106,10 @@ def change_times(spark: SparkSession, folder: str) -> DataFrame:
 def assign_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's 15-minute slot start and the model's 30-minute end label."""
     from tidemark.operators.slots import assign_slots as assign
+    from tidemark.operators.slots import with_change_time
 
-    ch = _changes(spark, folder).select("rcid", *ARRIVAL_ORDER, parse_change_time("timestamp").alias("change_time"))
-    return assign(ch).drop("change_time")
+    ch = with_change_time(_changes(spark, folder).select("rcid", *ARRIVAL_ORDER, "timestamp"))
+    return assign(ch).drop("timestamp", "change_time")
 
 
 def split_time_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,14 +320,8 @@ def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Landed responses that cannot be read as data, with the reason; bodies stored aside."""
     feed = parse_feed_responses(read_feed_pages(spark, folder).withColumn("_raw", F.col("body")))
     lookup = parse_lookup_responses(read_lookup_pages(spark, folder).withColumn("_raw", F.col("body")))
-    with_body = feed.where(F.col("reason").isNotNull()).select(
-        F.lit("feed").alias("source"), F.col("response_id").alias("id"), "http_status", "reason",
-        F.col("_raw").alias("body"),
-    ).unionByName(
-        lookup.where(F.col("reason").isNotNull()).select(
-            F.lit("lookup").alias("source"), F.col("request_id").alias("id"), "http_status", "reason",
-            F.col("_raw").alias("body"),
-        )
+    with_body = quarantine_rows(feed, "feed", "response_id", "_raw").unionByName(
+        quarantine_rows(lookup, "lookup", "request_id", "_raw")
     )
     stored = write_replace(with_body, fresh_dir(spark, "quarantine"))
     return stored.select("source", "id", "http_status", "reason")

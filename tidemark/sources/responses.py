@@ -180,11 +180,13 @@ def page_record_columns(record: Column) -> list[Column]:
     return cols + [revisions.alias("revisions")]
 
 
-def quarantine_rows(parsed: DataFrame, source: str, id_col: str) -> DataFrame:
-    """Responses that are not good, as ``(source, id, http_status, reason)``."""
+def quarantine_rows(parsed: DataFrame, source: str, id_col: str, body_col: str | None = None) -> DataFrame:
+    """Responses that are not good: ``(source, id, http_status, reason[, body])``."""
+    body = [F.col(body_col).alias("body")] if body_col else []
     return parsed.where(F.col("reason").isNotNull()).select(
         F.lit(source).alias("source"),
         F.col(id_col).alias("id"),
         "http_status",
         "reason",
+        *body,
     )
