@@ -316,6 +316,11 @@ def range_counts(spark: SparkSession, folder: str) -> DataFrame:
     return feed_scan.range_counts(read_feed_pages(spark, folder))
 
 
+def wiki_range_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per wiki: ranges landed, loaded, skipped and rescanned, and records loaded."""
+    return feed_scan.wiki_range_health(read_feed_pages(spark, folder))
+
+
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Landed responses that cannot be read as data, with the reason; bodies stored aside."""
     feed = parse_feed_responses(read_feed_pages(spark, folder).withColumn("_raw", F.col("body")))

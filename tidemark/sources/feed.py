@@ -139,3 +139,20 @@ def loaded_changes(responses: DataFrame, picks: DataFrame | None = None) -> Data
     """Flattened records of picked attempts with ``wiki``, before cleaning."""
     rows = unnest_records(picked_responses(responses, picks), keep=["wiki"])
     return rows.select("wiki", *CHANGE_OUTPUT)
+
+
+def wiki_range_health(feed_pages: DataFrame) -> DataFrame:
+    """Per wiki: ranges landed, loaded, skipped, rescanned, and records loaded.
+
+    A one-line health view of each feed's extraction, from the same single
+    aggregation that picks attempts.
+    """
+    picks = pick_attempts(parse_feed_responses(feed_pages))
+    loaded = F.col("picked").isNotNull()
+    return picks.groupBy("wiki").agg(
+        F.count(F.lit(1)).alias("ranges"),
+        F.count(F.when(loaded, 1)).alias("ranges_loaded"),
+        F.count(F.when(~loaded, 1)).alias("ranges_skipped"),
+        F.count(F.when(F.col("attempts") > 1, 1)).alias("ranges_rescanned"),
+        F.coalesce(F.sum(F.when(loaded, F.col("picked_records"))), F.lit(0)).cast("long").alias("records"),
+    )
