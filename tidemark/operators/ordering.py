@@ -37,6 +37,7 @@ def number_rows(
     group_by: Sequence[str] = (),
     out: str = "seq",
     partitions: int | None = None,
+    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``out``: 1, 2, 3, ... within each group, in ``order_by`` order."""
     spark = df.sparkSession
@@ -59,8 +60,11 @@ def number_rows(
     offsets = starts.withColumn(
         "_before", F.coalesce(F.sum("_n").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select(*pair, "_first", "_before")
-    # one row per (partition, group) pair: small by construction
-    numbered = sorted_rows.join(F.broadcast(offsets), pair)
+    # one row per (partition, group) pair, at most partitions + groups rows;
+    # broadcast after checking that count, a plain join beyond the limit
+    offsets = offsets.checkpoint()
+    small = offsets.count() <= broadcast_rows
+    numbered = sorted_rows.join(F.broadcast(offsets) if small else offsets, pair)
     return numbered.withColumn(
         out, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("long")
     ).drop("_pid", "_mid", "_first", "_before")

@@ -126,8 +126,13 @@ def resplit_ranges(
             "len", F.when(F.col("root") == F.lit(last_root), F.lit(last_len)).otherwise(F.lit(step_s)).cast("long")
         ).withColumn("off", off)
 
+    # the tree's size follows from the range lengths alone; broadcast it when
+    # that bound is small (always, for hour-long ranges: about 47,000 rows)
+    tree_rows = sum(n * max(1, (n - 1).bit_length()) for n in lengths)
+    tree_side = F.broadcast(tree) if tree_rows <= 5_000_000 else tree
+
     def to_nodes(df: DataFrame, *keep: str) -> DataFrame:
-        return locate(df).join(F.broadcast(tree), ["len", "off"]).select(
+        return locate(df).join(tree_side, ["len", "off"]).select(
             *keep, (F.col("root") + F.col("node_lo")).alias("lo"), (F.col("root") + F.col("node_hi")).alias("hi")
         )
 
