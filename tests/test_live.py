@@ -85,3 +85,10 @@ def test_lookups_by_batch(spark, tmp_path):
     run = pipeline.ingest_pages(spark.read.parquet(stored), str(tmp_path / "run"))
     assert run.pages.count() == 59
     assert [r.pageid for r in run.missing.collect()] == [7]
+
+
+def test_http_transport_gives_up_after_bounded_retries():
+    # nothing listens on this local port: every attempt is refused at once
+    transport = live.HttpTransport(timeout=1.0, retries=2, backoff=0.0)
+    status, body = transport.get("http://127.0.0.1:9/api.php", {"action": "query"})
+    assert status == 0 and body

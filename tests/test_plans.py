@@ -123,3 +123,12 @@ def test_keep_first_prunes_before_the_shuffle(spark, data_root):
 def test_null_page_ids_are_salted_in_enrichment(spark, data_root):
     text = plan_text(jobs.changes_enriched(spark, str(data_root / "sf0.001")))
     assert "_salt" in text
+
+
+def test_failed_write_fails_the_job(spark, tmp_path):
+    import pytest
+
+    blocker = tmp_path / "not_a_folder"
+    blocker.write_text("a plain file where the table folder should go")
+    with pytest.raises(Exception):
+        write_replace(spark.range(3), str(blocker / "table"))
