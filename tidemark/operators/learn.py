@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.times import parse_change_time
 from tidemark.operators.cleaning import dedup_keep_first
+from tidemark.session import ensure_checkpoint_dir
 
 NUMERIC_FEATURES = [
     "f_ns", "f_anon", "f_minor", "f_log_oldlen", "f_log_newlen", "f_log_delta", "f_comment_len",
@@ -74,7 +75,10 @@ def bot_pipeline() -> Pipeline:
 
 def bot_change_classifier(changes: DataFrame, test_percent: int = 20) -> DataFrame:
     """Held-out predictions: ``rcid, bot, predicted_bot, bot_probability``."""
-    data = change_features(changes)
+    ensure_checkpoint_dir(changes.sparkSession)
+    # features are read by the indexer fit, every solver pass and the scoring:
+    # compute the dedup and features once
+    data = change_features(changes).checkpoint()
     train, test = split_by_key(data, test_percent)
     model = bot_pipeline().fit(train)
     scored = model.transform(test)
