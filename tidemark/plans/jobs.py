@@ -426,7 +426,8 @@ def loaded_table_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Unique and not-null failure counts on the keys of both loaded tables."""
     root = fresh_dir(spark, "checks")
     pipeline.load_changes(_changes(spark, folder), f"{root}/changes", log_duplicates=False)
-    pipeline.ingest_pages(read_lookup_pages(spark, folder), root)
+    records = pipeline.page_lookup_records(parse_lookup_responses(read_lookup_pages(spark, folder)))
+    write_replace(pipeline.clean_pages(records), f"{root}/pages")
     stored_changes = spark.read.parquet(f"{root}/changes")
     stored_pages = spark.read.parquet(f"{root}/pages")
     return quality.check_counts(stored_changes, "changes", "rcid").unionByName(
