@@ -12,8 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import calendar_day, parse_change_time
-from tidemark.operators import activity, cleaning, estimates, forecast, keys, learn, pages, quality, ranges, revisions
+from tidemark.operators import (
+    activity,
+    cleaning,
+    estimates,
+    forecast,
+    keys,
+    learn,
+    pages,
+    quality,
+    ranges,
+    revisions,
+    slots,
+)
 from tidemark.operators.cleaning import ARRIVAL_ORDER
+from tidemark.operators.slots import with_change_time
 from tidemark.plans import models, pipeline
 from tidemark.session import fresh_dir
 from tidemark.sinks.tables import materialize_table, materialize_view, partition_counts, write_replace
@@ -105,11 +118,8 @@ def change_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's 15-minute slot start and the model's 30-minute end label."""
-    from tidemark.operators.slots import assign_slots as assign
-    from tidemark.operators.slots import with_change_time
-
     ch = with_change_time(_changes(spark, folder).select("rcid", *ARRIVAL_ORDER, "timestamp"))
-    return assign(ch).drop("timestamp", "change_time")
+    return slots.assign_slots(ch).drop("timestamp", "change_time")
 
 
 def split_time_range(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import has_key
-from tidemark.operators.cleaning import ARRIVAL_ORDER, fill_nulls, stringify_arrays
+from tidemark.operators.cleaning import ARRIVAL_ORDER, clean_table, dedup_keep_last, fill_nulls, stringify_arrays
+from tidemark.operators.ranges import split_spans
 from tidemark.operators.pages import latest_records
 from tidemark.sinks.tables import VersionedTable, write_append, write_replace
 from tidemark.sources.feed import RANGE_KEY, loaded_changes, pick_attempts
@@ -200,8 +201,6 @@ def resume_plan(staged: DataFrame, span_start: str, span_end: str, step_minutes:
     landed page of the highest attempt is good and has a cursor; resume
     from it) or ``failed`` (rescan from the start).
     """
-    from tidemark.operators.ranges import split_spans
-
     picks = pick_attempts(staged)
     wikis = staged.select("wiki").distinct().select(
         "wiki",
@@ -264,8 +263,6 @@ def load_table(
     null text filled) followed by one replacing write; the frame's own
     schema is the table's, so empty input gives an empty table.
     """
-    from tidemark.operators.cleaning import clean_table
-
     cleaned = clean_table(df, subset=subset, order_by=order_by, log_duplicates=log_duplicates, label=label)
     return write_replace(cleaned, path)
 
@@ -277,8 +274,7 @@ def append_in_batches(batch_one: DataFrame, batch_two: DataFrame, path: str) ->
 
 
 def keep_last_arrival(df: DataFrame, key: str = "rcid") -> DataFrame:
-    from tidemark.operators.cleaning import dedup_keep_last
-
+    """The last-arrived row of each ``key``, by range, page and position."""
     return dedup_keep_last(df, [key], ARRIVAL_ORDER)
 
 
