@@ -36,7 +36,8 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def _run(writer, checkpoint: str, available_now: bool = True) -> None:
+def run_until_caught_up(writer, checkpoint: str, available_now: bool = True) -> None:
+    """Start a streaming write with its checkpoint and wait until it has processed all input."""
     query = writer.option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True) if available_now else query
     handle = query.start()
@@ -63,7 +64,7 @@ def stream_slot_counts(stream: DataFrame, out: str, checkpoint: str) -> None:
         .groupBy("time_slot_start")
         .agg(F.count(F.lit(1)).alias("num_changes"))
     )
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(out)), checkpoint)
+    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(out)), checkpoint)
 
 
 def read_slot_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -83,7 +84,7 @@ def stream_rolling_windows(stream: DataFrame, out: str, checkpoint: str) -> None
         .groupBy("window_start")
         .agg(F.count(F.lit(1)).alias("num_changes"))
     )
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(out)), checkpoint)
+    run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(out)), checkpoint)
 
 
 def read_rolling_windows(spark: SparkSession, out: str) -> DataFrame:
@@ -111,7 +112,7 @@ def stream_first_arrivals(stream: DataFrame, out: str, checkpoint: str, columns:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    _run(best.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def read_first_arrivals(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
@@ -137,7 +138,7 @@ def stream_page_upsert(spark: SparkSession, stream: DataFrame, root: str, checkp
             combined = cur.unionByName(batch)
         latest_records(combined).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_page_state(spark: SparkSession, root: str) -> DataFrame | None:

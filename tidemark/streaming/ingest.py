@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.pipeline import clean_changes
 from tidemark.sources.feed import ATTEMPT_KEY, RANGE_KEY, attempt_verdicts, pick_attempts
 from tidemark.sources.responses import CHANGE_OUTPUT, change_record_columns, parse_feed_responses
-from tidemark.streaming.changes import _run
+from tidemark.streaming.changes import run_until_caught_up
 
 META_COLUMNS = ["response_id", *ATTEMPT_KEY, "page_no", "http_status", "reason", "has_continue", "rccontinue"]
 
@@ -62,7 +62,7 @@ def stream_ingest_changes(spark: SparkSession, stream: DataFrame, root: str, che
             complete = complete.join(done, ATTEMPT_KEY, "left_anti")
         complete.write.mode("overwrite").parquet(f"{root}/loaded/batch={batch_id}")
 
-    _run(stream.writeStream.foreachBatch(process), checkpoint)
+    run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
 
 
 def loaded_change_rows(spark: SparkSession, root: str) -> DataFrame:
