@@ -110,3 +110,21 @@ def test_stream_jobs_over_landed_folder(spark, small):
     from tidemark.streaming import jobs as streaming_jobs
 
     assert sorted(tuple(r) for r in streaming_jobs.stream_busiest_slots(spark, small).collect()) == got
+
+
+def test_stream_ingest_across_a_stop(spark, small, tmp_path):
+    landed = read_feed_pages(spark, small)
+    keyed = landed.withColumn("_part", F.pmod(F.xxhash64("response_id"), F.lit(4)))
+    src, root, ck = str(tmp_path / "src"), str(tmp_path / "run"), str(tmp_path / "ck")
+    for i in (0, 1):
+        keyed.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{src}/part={i:03d}")
+    si.stream_ingest_changes(spark, stream_from(spark, src, FEED_PAGES_SCHEMA), root, ck)
+    # the run stops here; later responses land, and the run restarts from its checkpoint
+    for i in (2, 3):
+        keyed.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{src}/part={i:03d}")
+    si.stream_ingest_changes(spark, stream_from(spark, src, FEED_PAGES_SCHEMA), root, ck)
+    streamed = si.materialize_changes(spark, root)
+    batch = pipeline.ingest_changes(landed, str(tmp_path / "batch")).changes
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    loaded = spark.read.parquet(f"{root}/loaded")
+    assert loaded.count() == loaded.select("wiki", "range_start", "attempt").distinct().count()
