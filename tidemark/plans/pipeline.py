@@ -34,6 +34,7 @@ from tidemark.sinks.tables import VersionedTable, write_append, write_replace
 from tidemark.sources.feed import RANGE_KEY, loaded_changes, pick_attempts
 from tidemark.sources.responses import (
     PAGE_FIELDS,
+    change_record_columns,
     page_record_columns,
     parse_feed_responses,
     parse_lookup_responses,
@@ -51,13 +52,16 @@ PAGE_TABLE_COLUMNS = [name for name, _ in PAGE_FIELDS] + ["revisions"]
 def stage_feed(feed_pages: DataFrame, path: str) -> DataFrame:
     """Parse feed responses once and land the result; bodies kept for bad ones only.
 
-    ``n_records`` is stored beside the record arrays, so judging attempts
-    reads a few small columns and never the records themselves.
+    Records are stored as typed structs, so every field is its own Parquet
+    column and later steps read only the fields they use; ``n_records`` is
+    stored beside them, so judging attempts never reads the records.
     """
     parsed = parse_feed_responses(feed_pages.withColumn("_raw", F.col("body")))
+    typed = F.transform("records", lambda r: F.struct(*change_record_columns(r)))
     staged = (
         parsed.withColumn("bad_body", F.when(F.col("reason").isNotNull(), F.col("_raw")))
         .withColumn("n_records", F.size("records"))
+        .withColumn("records", typed)
         .drop("_raw")
     )
     return write_replace(staged, path)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.sources.responses import CHANGE_OUTPUT, change_record_columns, parse_feed_responses
 
@@ -93,13 +94,19 @@ def picked_responses(responses: DataFrame, picks: DataFrame | None = None) -> Da
     return responses.join(chosen, on=ATTEMPT_KEY, how="left_semi")
 
 
-def unnest_records(responses: DataFrame, keep: list[str], tags_as_text: bool = True) -> DataFrame:
-    """One row per record of every good response; ``pos`` is the array index."""
+def unnest_records(responses: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per record of every good response; ``pos`` is the array index.
+
+    Takes freshly parsed responses (records as maps) or staged ones
+    (records already typed).
+    """
     exploded = responses.where(F.col("reason").isNull()).select(
         *keep, F.posexplode("records").alias("pos", "_r")
     )
-    r = F.col("_r")
-    return exploded.select(*keep, "pos", *change_record_columns(r, tags_as_text))
+    element = responses.schema["records"].dataType.elementType
+    if isinstance(element, T.MapType):
+        return exploded.select(*keep, "pos", *change_record_columns(F.col("_r")))
+    return exploded.select(*keep, "pos", "_r.*")
 
 
 def skipped_ranges(picks: DataFrame) -> DataFrame:
