@@ -20,6 +20,7 @@ SLOTS_PER_DAY = 96
 
 
 def slot_of_day(ts: str) -> F.Column:
+    """Index of the 15-minute slot within its day, 0 to 95."""
     return (F.hour(ts) * 4 + F.floor(F.minute(ts) / 15)).cast("int")
 
 

@@ -63,6 +63,7 @@ def split_by_key(df: DataFrame, test_percent: int = 20, key: str = "rcid") -> tu
 
 
 def bot_pipeline() -> Pipeline:
+    """Feature encoding and a logistic regression, as one Spark ML pipeline."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="f_type", outputCol="f_type_idx", handleInvalid="keep"),

@@ -20,6 +20,7 @@ from tidemark.sinks.tables import materialize_view, write_replace
 
 @dataclass
 class Model:
+    """A named model: its query, how it is stored, and the checks on its columns."""
     name: str
     query: str | Callable[[SparkSession], DataFrame]
     materialized: str = "view"
@@ -28,6 +29,7 @@ class Model:
 
 
 def build(spark: SparkSession, model: Model) -> DataFrame:
+    """The model's DataFrame: its SQL run, or its function called."""
     return spark.sql(model.query) if isinstance(model.query, str) else model.query(spark)
 
 

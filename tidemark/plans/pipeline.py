@@ -115,11 +115,13 @@ def clean_pages(records: DataFrame) -> DataFrame:
 
 
 def missing_page_report(records: DataFrame) -> DataFrame:
+    """Lookup records that are missing markers, with the request that returned them."""
     return records.where(F.col("is_missing")).select("request_id", "page_key", "pageid", "title")
 
 
 @dataclass
 class ChangeIngest:
+    """What a change ingest stored: the table, its reports and the staged responses."""
     changes: DataFrame
     skipped: DataFrame
     quarantine: DataFrame
@@ -145,6 +147,7 @@ def ingest_changes(feed_pages: DataFrame, root: str) -> ChangeIngest:
 
 @dataclass
 class PageIngest:
+    """What a page ingest stored: the table, the missing-page report and quarantine."""
     pages: DataFrame
     missing: DataFrame
     quarantine: DataFrame

@@ -24,14 +24,17 @@ PAGE_RECORDS_SCHEMA = (
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a landed table inside its folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed change rows, read with their fixed schema."""
     return spark.read.schema(CHANGES_SCHEMA).parquet(table_path(folder, "changes"))
 
 
 def read_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed page-lookup records, read with their fixed schema."""
     return spark.read.schema(PAGE_RECORDS_SCHEMA).parquet(table_path(folder, "page_records"))
 
 
@@ -41,4 +44,5 @@ def read_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lookup_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lookup responses, read with an explicit schema."""
     return spark.read.schema(LOOKUP_PAGES_SCHEMA).parquet(table_path(folder, "lookup_pages"))

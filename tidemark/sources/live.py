@@ -103,6 +103,7 @@ class ReplayTransport:
 
 
 def make_transport(spec: str):
+    """Build the transport named by ``spec`` (on the executor that uses it)."""
     if spec == "http":
         return HttpTransport()
     if spec.startswith("replay:"):
@@ -120,12 +121,16 @@ def hourly_ranges(start: dt.datetime, end: dt.datetime, minutes: int = 60) -> li
 
 
 class RangePartition(InputPartition):
+    """One scan range to fetch: wiki, bounds, attempt number and an optional cursor."""
+
     def __init__(self, wiki: str, lo: dt.datetime, hi: dt.datetime, attempt: int, cursor: str | None):
         super().__init__((wiki, lo, hi, attempt, cursor))
         self.wiki, self.lo, self.hi, self.attempt, self.cursor = wiki, lo, hi, attempt, cursor
 
 
 class FeedReader(DataSourceReader):
+    """Plans one partition per range and follows each range's cursor chain."""
+
     def __init__(self, options: dict):
         self.endpoint = options["endpoint"]
         self.wiki = options.get("wiki", "")
@@ -192,6 +197,7 @@ class FeedSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Make the ``changefeed`` source available to ``spark.read.format``."""
     spark.dataSource.register(FeedSource)
 
 

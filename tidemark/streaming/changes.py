@@ -68,6 +68,7 @@ def stream_slot_counts(stream: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def read_slot_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Stored slot counts with the 30-minute end label."""
     stored = spark.read.parquet(out)
     return stored.select(
         "time_slot_start", plus_minutes("time_slot_start", 30).alias("time_slot_end"), "num_changes"
@@ -88,6 +89,7 @@ def stream_rolling_windows(stream: DataFrame, out: str, checkpoint: str) -> None
 
 
 def read_rolling_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Stored rolling-window counts with window ends."""
     stored = spark.read.parquet(out)
     return stored.select("window_start", plus_minutes("window_start", 30).alias("window_end"), "num_changes")
 
@@ -116,6 +118,7 @@ def stream_first_arrivals(stream: DataFrame, out: str, checkpoint: str, columns:
 
 
 def read_first_arrivals(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
+    """The first-arrived version of each change id among everything the stream stored."""
     stored = spark.read.parquet(out)
     resolved = stored.groupBy("rcid").agg(F.min("first").alias("first"))
     return resolved.select("rcid", "first.*").select(*columns)
@@ -142,6 +145,7 @@ def stream_page_upsert(spark: SparkSession, stream: DataFrame, root: str, checkp
 
 
 def read_page_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest complete snapshot of the page state, markers included (None if empty)."""
     versions = list_versions(spark, root)
     if not versions:
         return None
