@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, exact_dedup, packing, token_files, topk_search, warc
+from tidemark.llm import bpe, exact_dedup, packing, quality, token_files, topk_search, toxicity, warc
 from tidemark.session import fresh_dir
 
 
@@ -53,3 +53,15 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of its group of equal texts, and its text's digest."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return exact_dedup.duplicate_groups(docs).join(exact_dedup.text_digests(docs), "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, and whether it was kept from the learning."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return toxicity.held_out_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by its text and its metadata."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return quality.quality_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
