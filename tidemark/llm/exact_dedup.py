@@ -12,11 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.ids import with_ids, without_ids
 from tidemark.session import fresh_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-#: Ids that may be broadcast (8 MB); more are joined by shuffling.
-BROADCAST_IDS = 1_000_000
 
 
 def normalized(text: Column) -> Column:
@@ -52,10 +51,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shared.write.parquet(survivors_path)
     survivors = spark.read.parquet(survivors_path).select("id", "n_chars")
 
-    ids = survivors.select(F.col("id").alias(id_col))
-    if survivors.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    full = docs.join(ids, id_col, "left_semi").select(
+    full = with_ids(docs, survivors.select(F.col("id").alias(id_col)), id_col).select(
         F.col(id_col).alias("id"), F.length(F.coalesce(text_col, F.lit(""))).alias("n_chars"), F.sha2(text.cast("binary"), 256).alias("digest")
     )
     hashed_path = fresh_dir(spark, "full-hashes")
@@ -82,7 +78,4 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without the copies that ``duplicate_groups`` drops, all columns kept."""
     groups = duplicate_groups(docs, id_col, text_col)
-    dropped = groups.where(~F.col("kept")).select(id_col)
-    if dropped.count() <= BROADCAST_IDS:
-        dropped = F.broadcast(dropped)
-    return docs.join(dropped, id_col, "left_anti")
+    return without_ids(docs, groups.where(~F.col("kept")).select(id_col), id_col)

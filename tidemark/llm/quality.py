@@ -1,7 +1,7 @@
 """Document quality by co-training two classifiers on separate views.
 
 The text view sees a document's characters, the metadata view its source,
-language, size, line layout and variety of words.  Both start from labelled documents.  In each
+language, size, line layout and repeated words.  Both start from labelled documents.  In each
 round every document is scored; those that one view is sure of teach the other.
 Both views' scores are calibrated on the labelled documents and joined by a
 logistic regression.
@@ -13,6 +13,7 @@ import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ _KIND[[ord(c) for c in string.punctuation]] = 26 + np.arange(len(string.punctuat
 _KIND[32], _KIND[10], _KIND[65:91], _KIND[48:58], _KIND[128:] = 58, 59, 60, 61, 62
 #: The metadata view's columns, each with this many values.
 VALUES = 64
-METADATA = ("source", "lang", "size", "lines", "line_length", "variety")
+METADATA = ("source", "lang", "size", "lines", "line_length", "repeats")
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,9 @@ def features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     counts = np.bincount(pairs, minlength=len(raw) * KINDS**2).reshape(len(raw), -1)
     lines = 1 + np.bincount(doc[kinds == 59], minlength=len(raw))
     words = [t.split() for t in raw]
-    variety = np.array([int(16 * len(set(w)) / len(w)) if w else 17 for w in words], np.int64)
+    repeats = np.array([int(32 * sum(map(eq, w, w[1:])) / max(1, len(w))) for w in words], np.int64)
     steps = [np.log2(1 + x).astype(np.int64) for x in (sizes, lines, sizes / lines)]
-    metadata = np.stack([_hashed(batch["source"]), _hashed(batch["lang"]), *steps, variety], axis=1)
+    metadata = np.stack([_hashed(batch["source"]), _hashed(batch["lang"]), *steps, repeats], axis=1)
     return counts / np.maximum(1, sizes - 1)[:, None], metadata + np.arange(len(METADATA)) * VALUES
 
 

@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, exact_dedup, packing, quality, token_files, topk_search, toxicity, warc
+from tidemark.llm import bpe, exact_dedup, ngram_join, packing, quality, token_files, topk_search, toxicity, warc
 from tidemark.session import fresh_dir
 
 
@@ -65,3 +65,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, by its text and its metadata."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return quality.quality_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of word shingles and its group of near copies."""
+    return ngram_join.similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
