@@ -67,8 +67,8 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         return np.where(self._keys[at] == keys, self._order[at], NONE)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The token ids of each word."""
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words in a row, and each word's number of ids."""
         raw = [w.encode() for w in words]
         sizes = np.fromiter(map(len, raw), np.int64, len(raw))
         ends = np.cumsum(sizes)
@@ -79,6 +79,7 @@ class MergeTable:
         before = np.arange(-1, n - 1)
         before[(ends - sizes)[sizes > 0]] = NONE
 
+        merged = np.zeros(n, bool)
         index: defaultdict[int, list[np.ndarray]] = defaultdict(list)
         active: list[int] = []
 
@@ -90,20 +91,24 @@ class MergeTable:
                 return
             order = np.argsort(ranks, kind="stable")
             at, ranks = at[order], ranks[order]
-            cuts = np.flatnonzero(np.diff(ranks)) + 1
-            for rank, places in zip(ranks[np.concatenate([[0], cuts])].tolist(), np.split(at, cuts), strict=True):
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(ranks)) + 1, [len(at)]])
+            for rank, a, b in zip(ranks[cuts[:-1]].tolist(), cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
                 if rank not in index:
                     heapq.heappush(active, rank)
-                index[rank].append(places)
+                index[rank].append(at[a:b])
 
         enter(np.arange(n))
         while active:
             rank = heapq.heappop(active)
             found = index.pop(rank)
-            at = np.unique(np.concatenate(found)) if len(found) > 1 else found[0]
+            at = np.concatenate(found)
             left, right = self.left[rank], self.right[rank]
             at = at[(symbol[at] == left) & (after[at] != NONE)]
             at = at[symbol[after[at]] == right]
+            if len(found) > 1:
+                # a place can have been entered twice
+                at = np.sort(at)
+                at = at[np.append(True, at[1:] != at[:-1])[: len(at)]]
             if left == right and len(at) > 1:
                 at = _without_overlaps(np.sort(at), after)
             if not len(at):
@@ -114,14 +119,17 @@ class MergeTable:
             linked = after[at] != NONE
             before[after[at[linked]]] = at[linked]
             previous = before[at]
-            enter(np.unique(np.concatenate([at, previous[previous != NONE]])))
+            merged[at] = True
+            previous = previous[(previous != NONE) & ~merged[previous]]
+            merged[at] = False
+            enter(np.concatenate([at, previous]))
         kept = symbol != NONE
-        bounds = np.concatenate([[0], np.cumsum(kept)])[ends]
-        out = np.split(symbol[kept].astype(np.int32), bounds[:-1]) if len(words) else []
-        for k, word in enumerate(words):
-            if word in self.special:
-                out[k] = np.array([self.special[word]], np.int32)
-        return out
+        bounds = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], ends])]
+        ids, sizes = symbol[kept], np.diff(bounds)
+        for k in [k for k, word in enumerate(words) if word in self.special][::-1]:
+            ids = np.concatenate([ids[: bounds[k]], [self.special[words[k]]], ids[bounds[k + 1] :]])
+            sizes[k] = 1
+        return ids, sizes
 
 
 def _without_overlaps(at: np.ndarray, after: np.ndarray) -> np.ndarray:

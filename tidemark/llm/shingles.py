@@ -36,6 +36,21 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_STEP, 2 * WINDOW), _powers(_BACK, 2 * WINDOW)
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of ``values``, which hold a number for each byte."""
+    n = len(values)
+    up, down = (_UP, _DOWN) if n <= len(_UP) else (_powers(_STEP, n), _powers(_BACK, n))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[:n])])
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each begins, with the end; null counts as empty."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def _words(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Starts and hashes of the words in ``data``; ``bounds`` are places where a word cannot go on."""
     at = 0
@@ -56,10 +71,8 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, n
         first[cuts] = inside[cuts]
         before = cuts[cuts > 0] - 1
         last[before] = inside[before]
-        up, down = (_UP, _DOWN) if len(part) <= len(_UP) else (_powers(_STEP, len(part)), _powers(_BACK, len(part)))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[part] * up[: len(part)])])
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        yield starts + at, mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        yield starts + at, span_hashes(_BYTE[part], starts, ends)
         at = end
 
 
@@ -70,10 +83,7 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
     of fewer words has its whole sequence as one shingle; null and empty texts
     have none.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    bounds = bounds - bounds[0]
+    data, bounds = text_bytes(texts)
     found = list(_words(data, bounds)) or [(np.empty(0, np.int64), np.empty(0, np.uint64))]
     starts, words = (np.concatenate(x) for x in zip(*found, strict=True))
     cuts = np.searchsorted(starts, bounds)
