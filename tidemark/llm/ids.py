@@ -11,18 +11,19 @@ from tidemark.session import fresh_dir
 BROADCAST_IDS = 1_000_000
 
 
-def _stored(ids: DataFrame) -> DataFrame:
-    path = fresh_dir(ids.sparkSession, "ids")
-    ids.write.parquet(path)
-    ids = ids.sparkSession.read.parquet(path)
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+def stored(rows: DataFrame) -> DataFrame:
+    """A table of ids, written once; broadcast in joins if it has at most ``BROADCAST_IDS`` rows."""
+    path = fresh_dir(rows.sparkSession, "ids")
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.parquet(path)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
 
 
 def with_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The rows of ``docs`` whose id is in ``ids``."""
-    return docs.join(_stored(ids), id_col, "left_semi")
+    return docs.join(stored(ids), id_col, "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """The rows of ``docs`` whose id is not in ``ids``; null ids stay."""
-    return docs.join(_stored(ids), id_col, "left_anti")
+    return docs.join(stored(ids), id_col, "left_anti")

@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tidemark.llm.shingles import span_hashes, text_bytes
 
-MAX_WORDS, SLOTS = 2_000_000, 1 << 22
+MAX_WORDS, SLOTS = 1_000_000, 1 << 21
 #: Characters or bytes split at once; longer texts are cut between two words.
 CUT = 1 << 20
 SPECIAL = b"<|endoftext|>"
@@ -138,6 +138,11 @@ class WordTable:
 
         Null counts as empty.
         """
+        for group in _cut(texts, 16 * CUT):
+            yield from self._encode_group(group)
+
+    def _encode_group(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Find all new words of the texts first, so that they are encoded at once."""
         if len(self._hashes) > MAX_WORDS:
             self._reset()
         slices_, new = [], {}

@@ -159,7 +159,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["page_id", "record_type", "payload_digest", "refers_to", "payload_bytes", "html"])
 
-    wanted = index.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    # the index is small, so the number of tasks follows the archives
+    files = index.select("file").distinct().count()
+    wanted = index.select("file", "offset", "length").repartition(max(1, files), "file").sortWithinPartitions("file", "offset")
     return wanted.mapInArrow(
         run, "page_id long, record_type string, payload_digest string, refers_to long, payload_bytes long, html string"
     )
