@@ -90,7 +90,7 @@ def _sums(docs: DataFrame, model: Model | None, sure: float) -> tuple[np.ndarray
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, metadata = np.zeros((2, KINDS**2)), np.zeros((2, len(METADATA) * VALUES))
         for whole in batches:
-            for batch in slices(whole, "text", 1 << 20):
+            for batch in slices(whole, "text", 1 << 20, KINDS**2):
                 pairs, values = features(batch)
                 if model is None:
                     by_text = by_metadata = np.asarray(batch["label"])[:, None] == [0, 1]
@@ -124,7 +124,7 @@ def _calibrated(model: Model, labelled: DataFrame) -> Model:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text", 1 << 20):
+            for batch in slices(whole, "text", 1 << 20, KINDS**2):
                 a, b = model.scores(*features(batch))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), batch["label"]], ["a", "b", "label"])
 
@@ -164,7 +164,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text", 1 << 20):
+            for batch in slices(whole, "text", 1 << 20, KINDS**2):
                 a, b = model.scores(*features(batch))
                 odds = np.column_stack([np.polyval(model.text_line, a), np.polyval(model.metadata_line, b), np.ones(len(a))]) @ model.joint
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-odds)))], [*batch.schema.names, "quality"])

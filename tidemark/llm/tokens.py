@@ -138,7 +138,7 @@ class WordTable:
 
         Null counts as empty.
         """
-        for group in _cut(texts, 16 * CUT):
+        for group in _cut(texts, 8 * CUT):
             yield from self._encode_group(group)
 
     def _encode_group(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -170,9 +170,9 @@ class WordTable:
             yield len(sizes), ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])])
 
 
-def _cut(texts: pa.Array, most_bytes: int = CUT) -> Iterator[pa.Array]:
-    """The texts in slices of at most ``most_bytes``, or one text."""
-    sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
+def _cut(texts: pa.Array, most_bytes: int = CUT, row_bytes: int = 0) -> Iterator[pa.Array]:
+    """The texts in slices of at most ``most_bytes``, with ``row_bytes`` more for each text, or one text."""
+    sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64) + row_bytes)
     at = 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + most_bytes, side="right")))
@@ -246,10 +246,10 @@ def library_table(tokenizer_json: str) -> WordTable:
     return WordTable(encode)
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each slice holds at most ``most_bytes`` of text, or one row."""
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each slice holds at most ``most_bytes`` of text, with ``row_bytes`` more a row, or one row."""
     at = 0
-    for part in _cut(batch[column], most_bytes):
+    for part in _cut(batch[column], most_bytes, row_bytes):
         yield batch.slice(at, len(part))
         at += len(part)
 

@@ -32,7 +32,8 @@ LOOKALIKES = {
 #: Log-probabilities of a lookalike, of a symbol dropped at an end or inside, and of one repeat less in a long run.
 SWAPPED, OUTER, INNER, REPEATED = -1.5, -3.0, -8.0, -1.0
 SYMBOLS = 28
-SEEN_WORDS = 400_000
+#: Words and terms that a task holds at once.
+SEEN_WORDS, COUNTED_TERMS = 250_000, 200_000
 
 _SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 _SYMBOLS = string.punctuation + "€£¡"
@@ -155,12 +156,19 @@ def telling_terms(labelled: DataFrame, restorer: Restorer, text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+
+        def counted() -> pa.RecordBatch:
+            names = list(both[0].keys() | both[1].keys())
+            columns = [pa.array(names, pa.string()), *(pa.array([c[t] for t in names], pa.int64()) for c in both)]
+            return pa.RecordBatch.from_arrays(columns, ["term", "clean", "toxic"])
+
         for batch in batches:
             for text, label in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
                 both[label].update(document_terms(text or "", restorer))
-        names = list(both[0].keys() | both[1].keys())
-        columns = [pa.array(names, pa.string()), *(pa.array([c[t] for t in names], pa.int64()) for c in both)]
-        yield pa.RecordBatch.from_arrays(columns, ["term", "clean", "toxic"])
+                if len(both[0]) > COUNTED_TERMS:
+                    yield counted()
+                    both = (Counter(), Counter())
+        yield counted()
 
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     prior = sizes.get(1, 0) / max(1, sum(sizes.values()))
