@@ -53,16 +53,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def _check_subset(df: DataFrame, subset: Sequence[str] | None) -> list[str]:
-    if subset is None:
-        return list(df.columns)
-    subset = list(subset)
-    if not subset:
-        raise ValueError("an empty subset would collapse the table to one row")
-    for c in subset:
-        if c not in df.columns:
-            raise ValueError(f"Column '{c}' not found in DataFrame.")
-    return subset
+def _known_columns(df: DataFrame, **chosen: Sequence[str] | None) -> None:
+    """Raise if an argument names no column at all or columns that ``df`` lacks."""
+    if empty := [name for name, columns in chosen.items() if columns is not None and not columns]:
+        raise ValueError(f"no columns given for {', '.join(empty)}")
+    if unknown := sorted({c for columns in chosen.values() for c in columns or ()} - set(df.columns)):
+        raise ValueError(f"unknown columns: {', '.join(unknown)}")
 
 
 def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -72,7 +68,8 @@ def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     surviving row of a group is arbitrary, so use :func:`dedup_keep_first`
     when the choice matters.
     """
-    return df.dropDuplicates(_check_subset(df, subset))
+    _known_columns(df, subset=subset)
+    return df.dropDuplicates(list(subset or df.columns))
 
 
 def dedup_keep_first(df: DataFrame, subset: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
@@ -81,18 +78,15 @@ def dedup_keep_first(df: DataFrame, subset: Sequence[str], order_by: Sequence[st
     Planned as a windowed ``row_number`` per key; Spark prunes each
     partition to its first rows before the shuffle (``WindowGroupLimit``).
     """
-    keys = _check_subset(df, subset)
-    for c in order_by:
-        if c not in df.columns:
-            raise ValueError(f"Column '{c}' not found in DataFrame.")
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+    _known_columns(df, subset=subset, order_by=order_by)
+    w = Window.partitionBy(*subset).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def dedup_keep_last(df: DataFrame, subset: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Keep the last row of each ``subset`` key by ``order_by``."""
-    keys = _check_subset(df, subset)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_first() for c in order_by])
+    _known_columns(df, subset=subset, order_by=order_by)
+    w = Window.partitionBy(*subset).orderBy(*[F.col(c).desc_nulls_first() for c in order_by])
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
@@ -102,9 +96,9 @@ def duplicate_count(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     Three equal rows count as two.  Nulls compare equal (a grouping, not a
     distinct count, which would skip them).
     """
-    keys = _check_subset(df, subset)
+    _known_columns(df, subset=subset)
     return (
-        df.groupBy(*keys).count()
+        df.groupBy(*(subset or df.columns)).count()
         .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("duplicates"))
     )
 
@@ -139,12 +133,11 @@ def clean_table(
     extra aggregation job).
     """
     flat = nan_to_null(stringify_arrays(df))
-    keys = _check_subset(flat, subset)
     if log_duplicates:
-        n = duplicate_count(flat, keys).first()["duplicates"]
+        n = duplicate_count(flat, subset).first()["duplicates"]
         log.info("%s: %d duplicate rows", label, n)
     if subset is None or order_by is None:
-        deduped = dedup_rows(flat, keys)
+        deduped = dedup_rows(flat, subset)
     else:
-        deduped = dedup_keep_first(flat, keys, order_by)
+        deduped = dedup_keep_first(flat, subset, order_by)
     return fill_nulls(deduped)

@@ -3,11 +3,11 @@
 Pointer doubling: every node keeps a pointer to a known ancestor and its
 distance; each round replaces the pointer by the pointer's own pointer, so
 a chain of length L is resolved in about log2(L) rounds, each one equi-join.
-Resolved nodes leave the working set.  A node still unresolved after
-log2(number of nodes) + 1 rounds lies on or leads into a cycle, and gets
-null.  The working set is checkpointed each round (reliable checkpoint in
-the shared folder), so lineage stays short and a lost executor costs one
-round at most.
+Resolved nodes leave the working set.  As long as a chain is unresolved,
+each round resolves some node of it, so once a round resolves none, all
+that is left lies on or leads into a cycle, and gets null.  Each round is
+written to the shared folder, so plans stay small and a lost executor costs
+one round at most.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import ensure_checkpoint_dir
+from tidemark.session import fresh_dir
 
 
 def revision_parents(changes: DataFrame) -> DataFrame:
@@ -33,44 +33,37 @@ def revision_parents(changes: DataFrame) -> DataFrame:
     return cand.select("revid").join(known, "revid", "left")
 
 
-def chain_roots(parents: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def chain_roots(parents: DataFrame) -> DataFrame:
     """``(revid, root_revid, depth)`` per node; null for nodes caught in a cycle."""
     spark = parents.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = parents.count()
-    rounds = max_rounds if max_rounds is not None else max(1, n.bit_length() + 1)
 
-    state = parents.select(
-        "revid",
-        F.coalesce("parent", "revid").alias("ptr"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
-        F.col("parent").isNull().alias("fin"),
-    ).checkpoint()
-    done = state.where("fin")
-    todo = state.where(~F.col("fin"))
-    for _ in range(rounds):
-        if todo.isEmpty():
-            break
-        right = state.select(
-            F.col("revid").alias("ptr"),
-            F.col("ptr").alias("r_ptr"),
-            F.col("dist").alias("r_dist"),
-            F.col("fin").alias("r_fin"),
-        )
-        stepped = todo.join(right, "ptr", "inner").select(
+    def stored(rows: DataFrame) -> DataFrame:
+        path = fresh_dir(spark, "chain-round")
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    state = stored(
+        parents.select(
             "revid",
-            F.col("r_ptr").alias("ptr"),
-            (F.col("dist") + F.col("r_dist")).alias("dist"),
-            F.col("r_fin").alias("fin"),
+            F.coalesce("parent", "revid").alias("ptr"),
+            F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("dist"),
+            F.col("parent").isNull().alias("fin"),
         )
-        state = done.unionByName(stepped).checkpoint()
-        done = state.where("fin")
-        todo = state.where(~F.col("fin"))
-    return state.select(
-        "revid",
-        F.when(F.col("fin"), F.col("ptr")).alias("root_revid"),
-        F.when(F.col("fin"), F.col("dist")).cast("int").alias("depth"),
     )
+    done, todo, resolved = state.where("fin"), state.where("not fin"), True
+    while resolved and not todo.isEmpty():
+        ahead = done.unionByName(todo).select(
+            F.col("revid").alias("ptr"), F.col("ptr").alias("next"), F.col("dist").alias("further"), F.col("fin").alias("ends")
+        )
+        stepped = stored(
+            todo.join(ahead, "ptr").select(
+                "revid", F.col("next").alias("ptr"), (F.col("dist") + F.col("further")).alias("dist"), F.col("ends").alias("fin")
+            )
+        )
+        resolved = not stepped.where("fin").isEmpty()
+        done, todo = done.unionByName(stepped.where("fin")), stepped.where("not fin")
+    roots = done.select("revid", F.col("ptr").alias("root_revid"), F.col("dist").cast("int").alias("depth"))
+    return roots.unionByName(todo.select("revid"), allowMissingColumns=True)
 
 
 def edit_chain_roots(changes: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def busiest_slots(spark: SparkSession, folder: str) -> DataFrame:
 def slot_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per non-empty 15-minute slot, stored as a table and exposed as a view."""
     counts = models.change_slot_counts(_changes(spark, folder))
-    stored = write_replace(counts, fresh_dir(spark, "slot_counts"))
+    stored = materialize_table(counts, fresh_dir(spark, "slot_counts"), "slot_counts", "analytics")
     return materialize_view(stored, "slot_counts")
 
 
@@ -398,7 +398,7 @@ def load_then_busiest_slots(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "load")
     pipeline.load_changes(_changes(spark, folder), f"{root}/changes", log_duplicates=False)
     stored = spark.read.parquet(f"{root}/changes")
-    return materialize_table(models.busiest_slots(stored), f"{root}/busiest_slots", "busiest_slots", "analytics")
+    return materialize_table(models.busiest_slots(stored), f"{root}/busiest_slots", "busiest_slots_of_load", "analytics")
 
 
 def append_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,6 +426,8 @@ def write_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "by_day")
     cleaned = pipeline.cleaned_change_records(_changes(spark, folder))
     with_day = cleaned.withColumn("day", calendar_day(parse_change_time("timestamp")))
+    # rows of a day meet in few tasks, so each day has few files; busy days are split
+    with_day = with_day.hint("rebalance", "day")
     write_replace(with_day, f"{root}/changes_by_day", partition_by=["day"])
     return partition_counts(spark, f"{root}/changes_by_day", "day").select(
         F.col("day").cast("date").alias("day"), "rows"

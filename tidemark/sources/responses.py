@@ -101,14 +101,21 @@ PAGE_FIELDS = [
 
 
 def _reason(parsed: Column, raw: Column, status: Column, shape_ok: Column) -> Column:
+    """Why a response is not good, or null.
+
+    A response with records is good even if it reports an error beside them.
+    A body that goes on after its closing brace is no JSON.
+    """
     corrupt = parsed[_CORRUPT].isNotNull() | parsed.isNull()
-    is_object = F.json_object_keys(raw).isNotNull()
-    error_key = F.coalesce(F.array_contains(F.json_object_keys(raw), "error"), F.lit(False))
+    closed = F.rtrim(raw, F.lit(" \t\r\n")).endswith("}")
+    keys = F.json_object_keys(raw)
     return (
         F.when(status.isNull() | (status != 200), F.lit("http"))
-        .when(corrupt & ~is_object, F.lit("unparseable"))
-        .when(parsed["error"].isNotNull() | (corrupt & error_key), F.lit("error"))
-        .when(corrupt | ~shape_ok, F.lit("shape"))
+        .when(~F.coalesce(closed, F.lit(False)), F.lit("unparseable"))
+        .when(~corrupt & shape_ok, F.lit(None).cast("string"))
+        .when(keys.isNull(), F.lit("unparseable"))
+        .when(F.array_contains(keys, "error"), F.lit("error"))
+        .otherwise(F.lit("shape"))
     )
 
 

@@ -24,16 +24,14 @@ from tidemark.sinks.tables import list_versions
 
 
 def read_stream(
-    spark: SparkSession, folder: str, schema, name_glob: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, folder: str, table: str, schema, bytes_per_batch: int = 1 << 30
 ) -> DataFrame:
-    """Parquet files of ``folder`` (those matching ``name_glob``) as a stream.
+    """The Parquet table ``table`` of ``folder`` as a stream, be it one file or a folder of part files.
 
-    Each micro-batch takes up to ``files_per_batch`` new files.
+    Each micro-batch takes new files up to about ``bytes_per_batch``.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    return reader.parquet(folder)
+    # braces make the name a pattern, which may match a file as well as a folder
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{folder}/{{{table}}}")
 
 
 def run_until_caught_up(writer, checkpoint: str, available_now: bool = True) -> None:

@@ -22,7 +22,7 @@ PAGE_COLUMNS = ["pageid", "title", "lastrevid", "length", "fetched_at"]
 
 
 def _changes_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return sc.read_stream(spark, folder, CHANGES_SCHEMA, "changes.parquet")
+    return sc.read_stream(spark, folder, "changes.parquet", CHANGES_SCHEMA)
 
 
 def stream_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_dedup_changes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Feed responses ingested as they arrive; ranges load once complete."""
     root = fresh_dir(spark, "stream_ingest")
-    stream = sc.read_stream(spark, folder, FEED_PAGES_SCHEMA, "feed_pages.parquet")
+    stream = sc.read_stream(spark, folder, "feed_pages.parquet", FEED_PAGES_SCHEMA)
     si.stream_ingest_changes(spark, stream, root, f"{root}/checkpoint")
     si.incomplete_ranges(spark, root).write.mode("overwrite").parquet(f"{root}/incomplete_ranges")
     return si.materialize_changes(spark, root).select(*INGEST_COLUMNS)
@@ -66,7 +66,7 @@ def stream_ingest_changes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_page_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Page records merged into the page table as they stream in."""
     root = fresh_dir(spark, "stream_pages")
-    stream = sc.read_stream(spark, folder, PAGE_RECORDS_SCHEMA, "page_records.parquet")
+    stream = sc.read_stream(spark, folder, "page_records.parquet", PAGE_RECORDS_SCHEMA)
     sc.stream_page_upsert(spark, stream, f"{root}/state", f"{root}/checkpoint")
     state = sc.read_page_state(spark, f"{root}/state")
     return state.where(F.col("missing").isNull()).select(*PAGE_COLUMNS)
