@@ -35,7 +35,7 @@ from tidemark.llm.tokens import slices
 from tidemark.session import fresh_dir
 
 #: Shingles and documents that a task packs at once.
-PACKED, PACKED_DOCS = 2_000_000, 60_000
+PACKED, PACKED_DOCS = 1_000_000, 60_000
 #: From this number on, a document number stands for several documents of one pack: 2**k of them, plus k.
 SEVERAL = 65500
 ORDERS, LEADERS = 3, 4
