@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.samples import labelled_documents
 from tidemark.llm.tokens import slices
+from tidemark.session import fresh_dir
 
 #: Letters that digits and symbols are written for.
 LOOKALIKES = {
@@ -175,7 +176,9 @@ def telling_terms(labelled: DataFrame, restorer: Restorer, text_col: str = "text
     if not 0 < prior < 1:
         return []
     counted = labelled.select(text_col, "label").mapInArrow(run, "term string, clean long, toxic long")
-    summed = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    path = fresh_dir(labelled.sparkSession, "terms")
+    counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).write.parquet(path)
+    summed = labelled.sparkSession.read.parquet(path)
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     other = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - prior))).otherwise(0.0)
     evidence = (F.col("toxic") + F.col("clean")) * (share * F.log(share / prior) + other)
