@@ -8,6 +8,7 @@ The table is kept between batches of one Python worker and dropped when it holds
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -23,6 +24,8 @@ from tidemark.llm.shingles import span_hashes, text_bytes
 MAX_WORDS, SLOTS = 1_000_000, 1 << 21
 #: Characters or bytes split at once; longer texts are cut between two words.
 CUT = 1 << 20
+#: Texts that the tokenizers library encodes in one call: joined words, and single ones.
+JOINED_TEXTS, SINGLE_WORDS = 32, 20_000
 SPECIAL = b"<|endoftext|>"
 
 _LATIN = "A-Za-zÀ-ÖØ-öø-ſ"
@@ -222,16 +225,18 @@ def library_table(tokenizer_json: str) -> WordTable:
     spaced = np.zeros(tokenizer.get_vocab_size(), bool)
     spaced[[k for token, k in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
 
-    def ids_of(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def ids_of(texts: list[str], at_once: int) -> list[list[int]]:
+        # encodings hold far more than the ids, so few live at a time
+        parts = (texts[k : k + at_once] for k in range(0, len(texts), at_once))
+        return [e.ids for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # words of a space and letters stay apart when joined, and each begins with a token that has the space
         joins = np.fromiter((w[0] == " " and w[1:].isalpha() for w in words), bool, len(words))
         together = [w for w, j in zip(words, joins.tolist(), strict=True) if j]
-        texts = ids_of(["".join(together[k : k + 1000]) for k in range(0, len(together), 1000)])
+        texts = ids_of(["".join(together[k : k + 1000]) for k in range(0, len(together), 1000)], JOINED_TEXTS)
         joined = np.fromiter((i for t in texts for i in t), np.int64)
-        others = ids_of([w for w, j in zip(words, joins.tolist(), strict=True) if not j])
+        others = ids_of([w for w, j in zip(words, joins.tolist(), strict=True) if not j], SINGLE_WORDS)
         ids = np.concatenate([joined, np.fromiter((i for t in others for i in t), np.int64)])
         sizes = np.empty(len(words), np.int64)
         sizes[joins] = np.diff(np.append(np.flatnonzero(spaced[joined]), len(joined)))
@@ -246,12 +251,20 @@ def library_table(tokenizer_json: str) -> WordTable:
     return WordTable(encode)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers live on through later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each slice holds at most ``most_bytes`` of text, with ``row_bytes`` more a row, or one row."""
     at = 0
     for part in _cut(batch[column], most_bytes, row_bytes):
         yield batch.slice(at, len(part))
         at += len(part)
+    release_memory()
 
 
 def encoded(
@@ -268,6 +281,7 @@ def encoded(
                 ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
             yield batch.column(0).slice(at, n), ids, sizes
             at += n
+        release_memory()
 
 
 def id_bytes(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
