@@ -58,10 +58,31 @@ def test_feed_scan_follows_cursors_and_lands_failures(spark, tmp_path):
     assert [(r.state, r.attempts) for r in plan.collect()] == [("failed", 1)]
     with open(replay, "a") as fh:
         record(fh, feed_params("2024-10-31T02:00:00Z", "2024-10-31T02:30:00Z"), 200, json.dumps(empty))
-    again = live.rescan(spark, plan, ENDPOINT, transport=f"replay:{replay}", limit=2).collect()
+    again = live.rescan(plan, ENDPOINT, transport=f"replay:{replay}", limit=2).collect()
     assert [(r.attempt, r.page_no, r.http_status) for r in again] == [(2, 0, 200)]
 
 
+def test_stopped_range_goes_on_without_losing_records(spark, tmp_path):
+    # made-up responses: records 1 and 2 landed before the stop, as attempt 4; record 3 comes after the cursor
+    lo, hi = "2024-10-31T00:00:00Z", "2024-10-31T01:00:00Z"
+    cursor = {"rccontinue": "20241031000730|2", "continue": "-||"}
+    first = {"continue": cursor, "query": {"recentchanges": [{"rcid": 1}, {"rcid": 2}]}}
+    second = {"query": {"recentchanges": [{"rcid": 3}]}}
+    replay = tmp_path / "feed.jsonl"
+    with open(replay, "w") as fh:
+        record(fh, feed_params(lo, hi, **cursor), 200, json.dumps(second))
+    start, end = dt.datetime(2024, 10, 31), dt.datetime(2024, 10, 31, 1)
+    rows = [(1, "w", start, end, 1, 0, end, 503, "busy"), (2, "w", start, end, 4, 0, end, 200, json.dumps(first))]
+    landed = spark.createDataFrame(rows, live.FEED_ROW)
+
+    plan = pipeline.resume_plan(parse_feed_responses(landed), "2024-10-31 00:00:00", "2024-10-31 01:00:00")
+    rest = live.rescan(plan, ENDPOINT, transport=f"replay:{replay}", limit=2)
+    landed.union(rest).write.parquet(str(tmp_path / "landed"))
+    run = pipeline.ingest_changes(spark.read.parquet(str(tmp_path / "landed")), str(tmp_path / "run"))
+    assert sorted(r.rcid for r in run.changes.collect()) == [1, 2, 3]
+    assert run.skipped.count() == 0
+
+
 def test_empty_span_has_no_ranges():
     assert live.hourly_ranges(dt.datetime(2024, 1, 1, 5), dt.datetime(2024, 1, 1, 5)) == []
     assert live.hourly_ranges(dt.datetime(2024, 1, 1, 5), dt.datetime(2024, 1, 1, 1)) == []

@@ -123,3 +123,32 @@ def page_revision_history(page_records: DataFrame) -> DataFrame:
         rev["user"].alias("user"),
         parse_change_time(rev["timestamp"]).alias("rev_time"),
     )
+
+
+def lookup_coverage(changes: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per changed or requested page id: whether a lookup answered it, its tries, and why it last failed.
+
+    ``responses`` are parsed lookup responses.  A response answers the ids that
+    it has an entry for, pages marked missing included.
+    """
+    ids = F.array_distinct(F.transform(F.split("requested_ids", r"\|"), lambda i: i.try_cast("long")))
+    asked = responses.select("request_id", "fetched_at", "reason", F.map_keys("pages").alias("keys"), ids.alias("ids"))
+    # looked up before the ids are spread over rows, so that pages aren't repeated for each
+    answers = F.transform(
+        "ids", lambda i: F.struct(i.alias("pageid"), F.coalesce(F.array_contains("keys", i.cast("string")), F.lit(False)).alias("answered"))
+    )
+    tries = asked.select("request_id", "fetched_at", "reason", F.inline(answers)).withColumn("tries", F.lit(1))
+    changed = changes.select("pageid", F.lit(True).alias("in_changes"))
+    failed = F.col("reason").isNotNull()
+    return (
+        tries.unionByName(changed, allowMissingColumns=True)
+        .where(F.col("pageid").isNotNull())
+        .groupBy("pageid")
+        .agg(
+            F.coalesce(F.bool_or("in_changes"), F.lit(False)).alias("in_changes"),
+            F.coalesce(F.bool_or("answered"), F.lit(False)).alias("answered"),
+            F.count("tries").alias("tries"),
+            F.count_if(failed).alias("failures"),
+            F.max_by("reason", F.when(failed, F.struct("fetched_at", "request_id"))).alias("last_failure"),
+        )
+    )

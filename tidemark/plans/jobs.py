@@ -355,6 +355,14 @@ def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
     return recs.groupBy("pageid").agg(F.countDistinct("request_id").alias("responses"))
 
 
+def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which page ids lookups have answered; the unanswered ones are stored as the next to look up."""
+    responses = parse_lookup_responses(read_lookup_pages(spark, folder))
+    stored = write_replace(pages.lookup_coverage(_changes(spark, folder), responses), fresh_dir(spark, "lookup-coverage"))
+    write_replace(stored.where(~F.col("answered")).select("pageid"), fresh_dir(spark, "lookups-due"))
+    return stored
+
+
 def ingest_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Landed feed responses to the cleaned change table, with reports and quarantine."""
     run = pipeline.ingest_changes(read_feed_pages(spark, folder), fresh_dir(spark, "ingest"))
@@ -375,7 +383,8 @@ def ingest(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Ranges an interrupted run left incomplete, with where to resume each."""
     staged = parse_feed_responses(read_feed_pages(spark, folder))
-    return pipeline.resume_plan(staged, *FEED_SPAN)
+    plan = pipeline.resume_plan(staged, *FEED_SPAN)
+    return plan.select("wiki", "range_start", "range_end", "attempts", "state", "resume_from")
 
 
 def busiest_slots_by_wiki(spark: SparkSession, folder: str) -> DataFrame:

@@ -206,7 +206,9 @@ def resume_plan(staged: DataFrame, span_start: str, span_end: str, step_minutes:
 
     ``state`` is ``unscanned`` (nothing landed), ``stopped`` (the last
     landed page of the highest attempt is good and has a cursor; resume
-    from it) or ``failed`` (rescan from the start).
+    from it) or ``failed`` (rescan from the start).  ``attempt`` and
+    ``page_no`` number the first response that resuming lands: a stopped
+    attempt goes on, a failed one is followed by a new one.
     """
     picks = pick_attempts(staged)
     wikis = staged.select("wiki").distinct().select(
@@ -229,6 +231,8 @@ def resume_plan(staged: DataFrame, span_start: str, span_end: str, step_minutes:
         F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
         state.alias("state"),
         F.when(state == "stopped", F.col("last.rccontinue")).alias("resume_from"),
+        F.coalesce(F.col("last.attempt") + F.when(stopped, 0).otherwise(1), F.lit(1)).alias("attempt"),
+        F.when(state == "stopped", F.col("last.page_no") + 1).otherwise(0).alias("page_no"),
     )
 
 

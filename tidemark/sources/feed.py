@@ -32,7 +32,7 @@ def attempt_verdicts(responses: DataFrame) -> DataFrame:
 
     Also carries ``records`` (records in the attempt's good pages) and
     ``last`` (the attempt's highest landed page: good, cursor present, cursor
-    text), so counting and resume planning need no second pass over the
+    text, page and attempt number), so counting and resume planning need no second pass over the
     responses.
     """
     good = F.col("reason").isNull()
@@ -50,7 +50,8 @@ def attempt_verdicts(responses: DataFrame) -> DataFrame:
             F.min(F.when(~F.col("has_continue"), F.col("page_no"))).alias("first_without_cursor"),
             F.sum(F.when(good, n_records).otherwise(0)).cast("long").alias("records"),
             F.max_by(
-                F.struct(good.alias("good"), F.col("has_continue"), F.col("rccontinue")), F.col("page_no")
+                F.struct(good.alias("good"), F.col("has_continue"), F.col("rccontinue"), F.col("page_no"), F.col("attempt")),
+                F.col("page_no"),
             ).alias("last"),
         )
         .withColumn(

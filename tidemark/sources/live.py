@@ -34,6 +34,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -42,6 +43,19 @@ FEED_ROW = (
     "response_id bigint, wiki string, range_start timestamp_ntz, range_end timestamp_ntz, attempt int, "
     "page_no int, fetched_at timestamp_ntz, http_status int, body string"
 )
+FEED_TYPES = pa.schema(
+    [
+        ("response_id", pa.int64()),
+        ("wiki", pa.string()),
+        ("range_start", pa.timestamp("us")),
+        ("range_end", pa.timestamp("us")),
+        ("attempt", pa.int32()),
+        ("page_no", pa.int32()),
+        ("fetched_at", pa.timestamp("us")),
+        ("http_status", pa.int32()),
+        ("body", pa.string()),
+    ]
+)
 LOOKUP_ROW = "request_id bigint, requested_ids string, fetched_at timestamp_ntz, http_status int, body string"
 ISO = "%Y-%m-%dT%H:%M:%SZ"
 
@@ -120,12 +134,44 @@ def hourly_ranges(start: dt.datetime, end: dt.datetime, minutes: int = 60) -> li
     return out
 
 
+def scan_range(
+    transport: HttpTransport | ReplayTransport,
+    endpoint: str,
+    limit: int,
+    wiki: str,
+    lo: dt.datetime,
+    hi: dt.datetime,
+    attempt: int = 1,
+    page_no: int = 0,
+    cursor: str | None = None,
+) -> Iterator[tuple]:
+    """Responses of one range along its cursor chain, from ``cursor`` on if given; a failure ends it."""
+    params = dict(FEED_PARAMS, rcstart=lo.strftime(ISO), rcend=hi.strftime(ISO), rclimit=limit)
+    if cursor:
+        params.update({"rccontinue": cursor, "continue": "-||"})
+    while True:
+        status, body = transport.get(endpoint, params)
+        fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        yield (stable_id(wiki, lo, attempt, page_no), wiki, lo, hi, attempt, page_no, fetched, status, body)
+        if status != 200:
+            return
+        try:
+            cont = json.loads(body).get("continue")
+        except (ValueError, AttributeError):
+            return
+        if not isinstance(cont, dict):
+            return
+        params = {k: v for k, v in params.items() if k not in cont}
+        params.update(cont)
+        page_no += 1
+
+
 class RangePartition(InputPartition):
-    """One scan range to fetch: wiki, bounds, attempt number and an optional cursor."""
+    """One scan range to fetch."""
 
-    def __init__(self, wiki: str, lo: dt.datetime, hi: dt.datetime, attempt: int, cursor: str | None):
-        super().__init__((wiki, lo, hi, attempt, cursor))
-        self.wiki, self.lo, self.hi, self.attempt, self.cursor = wiki, lo, hi, attempt, cursor
+    def __init__(self, lo: dt.datetime, hi: dt.datetime):
+        super().__init__((lo, hi))
+        self.lo, self.hi = lo, hi
 
 
 class FeedReader(DataSourceReader):
@@ -136,53 +182,25 @@ class FeedReader(DataSourceReader):
         self.wiki = options.get("wiki", "")
         self.limit = int(options.get("limit", "500"))
         self.transport = options.get("transport", "http")
-        if "ranges" in options:
-            # explicit ranges, e.g. a resume plan: [[wiki, start, end, attempt, cursor-or-null], ...]
-            self.ranges = [
-                (w, dt.datetime.fromisoformat(a), dt.datetime.fromisoformat(b), int(n), c)
-                for w, a, b, n, c in json.loads(options["ranges"])
-            ]
-        else:
-            spans = hourly_ranges(
-                dt.datetime.fromisoformat(options["start"]),
-                dt.datetime.fromisoformat(options["end"]),
-                int(options.get("range_minutes", "60")),
-            )
-            self.ranges = [(self.wiki, lo, hi, 1, None) for lo, hi in spans]
+        self.ranges = hourly_ranges(
+            dt.datetime.fromisoformat(options["start"]),
+            dt.datetime.fromisoformat(options["end"]),
+            int(options.get("range_minutes", "60")),
+        )
 
     def partitions(self):
         return [RangePartition(*r) for r in self.ranges]
 
     def read(self, partition: RangePartition) -> Iterator[tuple]:
-        transport = make_transport(self.transport)
-        params = dict(FEED_PARAMS, rcstart=partition.lo.strftime(ISO), rcend=partition.hi.strftime(ISO), rclimit=self.limit)
-        if partition.cursor:
-            params.update({"rccontinue": partition.cursor, "continue": "-||"})
-        page_no = 0
-        while True:
-            status, body = transport.get(self.endpoint, params)
-            fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-            rid = stable_id(partition.wiki, partition.lo, partition.attempt, page_no)
-            yield (rid, partition.wiki, partition.lo, partition.hi, partition.attempt, page_no, fetched, status, body)
-            if status != 200:
-                return
-            try:
-                cont = json.loads(body).get("continue")
-            except (ValueError, AttributeError):
-                return
-            if not isinstance(cont, dict):
-                return
-            params = {k: v for k, v in params.items() if k not in cont}
-            params.update(cont)
-            page_no += 1
+        yield from scan_range(make_transport(self.transport), self.endpoint, self.limit, self.wiki, partition.lo, partition.hi)
 
 
 class FeedSource(DataSource):
     """``spark.read.format("changefeed")``: landed feed responses, one partition per range.
 
     Options: ``endpoint``, ``wiki``, ``start`` and ``end`` (ISO, both
-    inclusive) or ``ranges`` (JSON list), ``range_minutes`` (60), ``limit``
-    (page size, 500), ``transport`` (``http`` or ``replay:<file>``).
+    inclusive), ``range_minutes`` (60), ``limit`` (page size, 500),
+    ``transport`` (``http`` or ``replay:<file>``).
     """
 
     @classmethod
@@ -211,34 +229,34 @@ def read_feed(spark: SparkSession, endpoint: str, wiki: str, start: str, end: st
     return reader.load()
 
 
-def rescan(
-    spark: SparkSession, plan: DataFrame, endpoint: str, transport: str = "http", limit: int = 500, attempt_offset: int = 1
-) -> DataFrame:
-    """Scan again the ranges of a resume plan: failed ones from the start, stopped ones from their cursor.
+def rescan(plan: DataFrame, endpoint: str, transport: str = "http", limit: int = 500, tasks: int | None = None) -> DataFrame:
+    """Landed responses that complete the ranges of a resume plan.
 
-    The plan holds one row per incomplete range, so it is small; it is the
-    only thing read on the driver.
+    A stopped range goes on with its attempt's next page, so that the pages
+    landed before and after the stop make one complete attempt.  Other ranges
+    are scanned from the start.  ``tasks`` is the number of ranges scanned at
+    a time, by default one per core.
     """
-    rows = plan.select("wiki", "range_start", "range_end", "attempts", "state", "resume_from").collect()
-    ranges = [
-        [r.wiki, r.range_start.isoformat(), r.range_end.isoformat(), r.attempts + attempt_offset,
-         r.resume_from if r.state == "stopped" else None]
-        for r in rows
-    ]
-    register(spark)
-    return (
-        spark.read.format("changefeed")
-        .option("endpoint", endpoint)
-        .option("ranges", json.dumps(ranges))
-        .option("transport", transport)
-        .option("limit", str(limit))
-        .load()
-    )
 
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client = make_transport(transport)
+        for batch in batches:
+            for r in batch.to_pylist():
+                found = scan_range(
+                    client, endpoint, limit, r["wiki"], r["range_start"], r["range_end"], r["attempt"], r["page_no"], r["resume_from"]
+                )
+                for row in found:
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, FEED_TYPES.types, strict=True)], schema=FEED_TYPES)
+
+    ranges = plan.select("wiki", "range_start", "range_end", "attempt", "page_no", "resume_from")
+    return ranges.repartition(tasks or plan.sparkSession.sparkContext.defaultParallelism).mapInArrow(fetch, FEED_ROW)
 
-def fetch_lookups(batches: DataFrame, endpoint: str, transport: str = "http") -> DataFrame:
-    """One landed lookup response per batch row (``request`` column: ids joined by ``|``)."""
-    import pyarrow as pa
+
+def fetch_lookups(batches: DataFrame, endpoint: str, transport: str = "http", tasks: int | None = None) -> DataFrame:
+    """One landed lookup response per batch row (``request`` column: ids joined by ``|``).
+
+    ``tasks`` is the number of requests sent at a time, by default one per core.
+    """
 
     def fetch(it):
         client = make_transport(transport)
@@ -265,4 +283,5 @@ def fetch_lookups(batches: DataFrame, endpoint: str, transport: str = "http") ->
                 ),
             )
 
-    return batches.select("request").mapInArrow(fetch, LOOKUP_ROW)
+    requests = batches.select("request").repartition(tasks or batches.sparkSession.sparkContext.defaultParallelism)
+    return requests.mapInArrow(fetch, LOOKUP_ROW)
