@@ -2,9 +2,8 @@
 
 A page can be fetched many times.  Its *latest* record is the one with the
 greatest ``fetched_at``; ties prefer a found record over a missing marker,
-then the greatest ``lastrevid``, the smallest ``title`` and the smallest
-``fullurl`` (nulls lowest); rows still tied are ordered by their other
-fields so the choice is the same on every run.  The page table holds one row per page whose
+then the greatest ``lastrevid`` and the smallest of the other fields, in the
+order of :data:`TIE_FIELDS` (nulls lowest).  The page table holds one row per page whose
 latest record is not a marker.  The rule is a total order, so merging
 records in any order or batches gives the same table.
 """
@@ -14,30 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import parse_change_time
+from tidemark.functions.times import calendar_day, parse_change_time
 from tidemark.operators.cleaning import dedup_keep_first
 
 
-def latest_order() -> list[Column]:
-    """Sort order whose first row per page is the page's latest record."""
-    return [
-        F.col("fetched_at").desc_nulls_last(),
-        F.col("missing").isNotNull().asc(),
-        F.col("lastrevid").desc_nulls_last(),
-        F.col("title").asc_nulls_first(),
-        F.col("fullurl").asc_nulls_first(),
-        # beyond the rule, any remaining tie is broken the same way every run
-        F.col("length").asc_nulls_first(),
-        F.col("touched").asc_nulls_first(),
-        F.col("ns").asc_nulls_first(),
-        F.col("contentmodel").asc_nulls_first(),
-        F.col("pagelanguage").asc_nulls_first(),
-    ]
+# Fields that decide between records of the same fetch and revision, the first one first.
+TIE_FIELDS = ["title", "fullurl", "length", "touched", "ns", "contentmodel", "pagelanguage", "revisions"]
+
+
+def preferred_first(columns: list[str]) -> list[Column]:
+    """Sort order of one page's records of the same fetch, by those of ``columns`` that count."""
+    ties = [F.col(c).asc_nulls_first() for c in TIE_FIELDS if c in columns]
+    return [F.col("missing").isNotNull().asc(), F.col("lastrevid").desc_nulls_last(), *ties]
 
 
 def latest_records(page_records: DataFrame, key: str = "pageid") -> DataFrame:
-    """One row per page: its latest record, markers included."""
-    w = Window.partitionBy(key).orderBy(*latest_order())
+    """One row per page: its latest record, markers included.
+
+    A caller that needs no ``revisions`` can leave them out; they are the last
+    field to decide, so all others stay the same.
+    """
+    w = Window.partitionBy(key).orderBy(F.col("fetched_at").desc_nulls_last(), *preferred_first(page_records.columns))
     return page_records.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
@@ -71,8 +67,12 @@ def page_change_counts(changes: DataFrame, page_records: DataFrame) -> DataFrame
     counts = per_change.groupBy("pageid").agg(
         F.count(F.lit(1)).alias("num_changes"), F.sum("_rows").cast("long").alias("num_rows")
     )
-    titles = current_pages(page_records).select("pageid", F.col("title").alias("page_title"))
-    return counts.join(titles, "pageid", "left")
+    return counts.join(page_titles(page_records), "pageid", "left")
+
+
+def page_titles(page_records: DataFrame) -> DataFrame:
+    """Current title of every existing page, as ``page_title``."""
+    return current_pages(page_records.drop("revisions")).select("pageid", F.col("title").alias("page_title"))
 
 
 def changes_enriched(changes: DataFrame, page_records: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def changes_enriched(changes: DataFrame, page_records: DataFrame) -> DataFrame:
     firsts = dedup_keep_first(
         changes.select("rcid", "pageid", "timestamp", "title", "range_start", "page_no", "pos"), ["rcid"]
     )
-    pages = current_pages(page_records).select(
+    pages = current_pages(page_records.drop("revisions")).select(
         "pageid",
         F.col("title").alias("page_title"),
         F.col("length").alias("page_length"),
@@ -152,3 +152,58 @@ def lookup_coverage(changes: DataFrame, responses: DataFrame) -> DataFrame:
             F.max_by("reason", F.when(failed, F.struct("fetched_at", "request_id"))).alias("last_failure"),
         )
     )
+
+
+# What makes up the state of a page.
+PAGE_STATE = ["is_missing", "ns", "title", "contentmodel", "lastrevid", "length"]
+
+
+def _state_changes(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Records whose state differs from that of the record before, by time within ``keys``."""
+    state = F.struct(*PAGE_STATE)
+    before = F.lag(state).over(Window.partitionBy(*keys).orderBy("valid_from"))
+    return records.withColumn("_before", before).where(~state.eqNullSafe(F.col("_before"))).drop("_before")
+
+
+def page_history(page_records: DataFrame) -> DataFrame:
+    """One row per span of time in which a page's state held.
+
+    Spans run from one fetch to another; a page's last one has no end.  Days are
+    reduced to their changes first, so a page that is fetched all the time
+    brings few rows to the task that orders its history.
+    """
+    columns = ["missing", "lastrevid", *TIE_FIELDS]
+    first = Window.partitionBy("pageid", "fetched_at").orderBy(*preferred_first(columns))
+    records = (
+        page_records.withColumn("_n", F.row_number().over(first))
+        .where(F.col("_n") == 1)
+        .withColumn("is_missing", F.col("missing").isNotNull())
+        .select("pageid", F.col("fetched_at").alias("valid_from"), *PAGE_STATE, calendar_day("fetched_at").alias("_day"))
+    )
+    changes = _state_changes(_state_changes(records, ["pageid", "_day"]), ["pageid"])
+    valid_to = F.lead("valid_from").over(Window.partitionBy("pageid").orderBy("valid_from"))
+    return changes.select("pageid", "valid_from", valid_to.alias("valid_to"), *PAGE_STATE)
+
+
+def pages_to_refresh(changes: DataFrame, page_records: DataFrame) -> DataFrame:
+    """Changed pages whose stored metadata is absent (``new``) or out of date (``stale``).
+
+    A page marked missing is due again only if it changed after that lookup.
+    """
+    changed = changes.where(F.col("pageid") > 0).groupBy("pageid").agg(
+        F.max("revid").alias("latest_revid"),
+        # the text sorts like the time
+        F.max("timestamp").alias("last_change"),
+    )
+    latest = latest_records(page_records.drop("revisions")).select(
+        "pageid", "fetched_at", F.col("missing").isNotNull().alias("is_missing"), F.col("lastrevid").alias("stored_revid")
+    )
+    behind = ~F.col("is_missing") & (F.coalesce("stored_revid", F.lit(0)) < F.col("latest_revid"))
+    reason = F.when(F.col("is_missing").isNull(), "new").when(
+        (parse_change_time("last_change") > F.col("fetched_at")) | behind, "stale"
+    )
+    return (
+        changed.join(latest, "pageid", "left")
+        .select("pageid", reason.alias("reason"), "latest_revid", "stored_revid")
+        .where(F.col("reason").isNotNull())
+    )

@@ -23,15 +23,26 @@ from tidemark.operators import (
     quality,
     ranges,
     revisions,
+    sessions,
     slots,
 )
 from tidemark.operators.cleaning import ARRIVAL_ORDER
 from tidemark.operators.slots import with_change_time
-from tidemark.plans import models, pipeline
+from tidemark.plans import live_run, models, pipeline
+from tidemark.plans.chain import run_checks, run_models
 from tidemark.session import fresh_dir
 from tidemark.sinks.tables import materialize_table, materialize_view, partition_counts, write_replace
 from tidemark.sources import feed as feed_scan
-from tidemark.sources.landed import read_changes, read_feed_pages, read_lookup_pages, read_page_records
+from tidemark.sources import replay
+from tidemark.sources.landed import (
+    read_changes,
+    read_feed_exchanges,
+    read_feed_pages,
+    read_lookup_pages,
+    read_page_records,
+    read_service_pages,
+)
+from tidemark.sources.records import concat_batches
 from tidemark.sources.responses import parse_feed_responses, parse_lookup_responses, quarantine_rows
 
 # The run's day, both ends inclusive, as the extraction bounds it.
@@ -40,6 +51,8 @@ RUN_DAY = ("2025-03-09 00:00:00", "2025-03-09 23:59:59")
 FEED_SPAN = ("2025-03-03 00:00:00", "2025-03-16 23:59:59")
 # The same span as a half-open interval, for re-splitting ranges.
 FEED_SPAN_HALF_OPEN = ("2025-03-03 00:00:00", "2025-03-17 00:00:00")
+# The day that the live run scans, both ends inclusive.
+LIVE_DAY = ("2025-03-17 00:00:00", "2025-03-17 23:59:59")
 # Where the landed change table is cut into two load batches.
 BATCH_CUT = "2025-03-10 00:00:00"
 
@@ -195,6 +208,15 @@ def slot_counts_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return models.slot_counts_by_type(_changes(spark, folder))
 
 
+def busiest_slot_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages were changed in each of the busiest slots, as a chain of checked models."""
+    root = fresh_dir(spark, "peaks")
+    chain = models.peak_models(_changes(spark, folder), read_page_records(spark, folder))
+    built = run_models(spark, chain, root)
+    write_replace(run_checks(built, chain), f"{root}/checks")
+    return built["peak_slot_pages"]
+
+
 # -- pages and keys ------------------------------------------------------------------
 
 def distinct_pageids(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +231,7 @@ def key_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Current metadata of every existing page that the feed touched."""
-    found = pages.changed_pages(_changes(spark, folder), read_page_records(spark, folder))
+    found = pages.changed_pages(_changes(spark, folder), read_page_records(spark, folder).drop("revisions"))
     return found.select("pageid", "title", "lastrevid", "length", "fullurl", "fetched_at")
 
 
@@ -228,6 +250,16 @@ def page_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_revision_history(read_page_records(spark, folder))
 
 
+def page_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The states of each page over repeated lookups, with the time span in which each held."""
+    return pages.page_history(read_page_records(spark, folder))
+
+
+def pages_to_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Changed pages whose stored metadata is absent or out of date, the next ones to look up."""
+    return pages.pages_to_refresh(_changes(spark, folder), read_page_records(spark, folder))
+
+
 def upsert_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Page records merged in two batches into a page table; latest fetch wins, markers delete."""
     recs = read_page_records(spark, folder)
@@ -253,6 +285,11 @@ def editor_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.editor_activity(_changes(spark, folder))
 
 
+def editing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each editor's sessions of continuous work: changes and pages per session."""
+    return sessions.editing_sessions(_changes(spark, folder))
+
+
 def changes_by_tag(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct changes carrying each tag."""
     return activity.changes_by_tag(_changes(spark, folder))
@@ -395,6 +432,49 @@ def busiest_slots_by_wiki(spark: SparkSession, folder: str) -> DataFrame:
     return models.busiest_slots_by_key(stored, "wiki")
 
 
+# -- live services, as recorded --------------------------------------------------------
+
+def live_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses of a scan of the recorded feed; ranges to scan again are written to a report."""
+    root = fresh_dir(spark, "live-scan")
+    exchanges = read_feed_exchanges(spark, folder)
+    landed = write_replace(replay.scan_feed(exchanges, *LIVE_DAY), f"{root}/feed_pages")
+    plan = pipeline.resume_plan(parse_feed_responses(landed), *LIVE_DAY, wikis=exchanges)
+    write_replace(plan, f"{root}/incomplete_ranges")
+    return landed
+
+
+def page_lookup_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every changed page looked up once: its record and the request that returned it."""
+    root = fresh_dir(spark, "lookups")
+    known = read_service_pages(spark, folder)
+    landed = live_run.land_lookups(
+        _changes(spark, folder).select("pageid"), lambda batches: replay.answer_lookups(batches, known), f"{root}/lookup_pages"
+    )
+    records = pipeline.page_lookup_records(parse_lookup_responses(landed), keep=("request_id", "requested_ids"))
+    found = write_replace(
+        records.select(
+            F.col("page_key").cast("long").alias("pageid"),
+            "request_id", "requested_ids", "is_missing", "title", "lastrevid", "length",
+        ),
+        f"{root}/records",
+    )
+    write_replace(found.where("is_missing").select("pageid"), f"{root}/missing_pages")
+    return found
+
+
+def live_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan a day of the recorded feed, look up the changed pages, load both tables, and report per wiki."""
+    exchanges, known = read_feed_exchanges(spark, folder), read_service_pages(spark, folder)
+    return live_run.live_ingest(
+        exchanges.select("wiki"),
+        replay.scan_feed(exchanges, *LIVE_DAY),
+        lambda batches: replay.answer_lookups(batches, known),
+        fresh_dir(spark, "live-ingest"),
+        *LIVE_DAY,
+    )
+
+
 # -- loading -------------------------------------------------------------------------
 
 def load_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,6 +482,15 @@ def load_changes(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.load_changes(_changes(spark, folder), fresh_dir(spark, "changes"))
 
 
+def combine_change_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned change table from flattened records and landed responses, matched by column name."""
+    root = fresh_dir(spark, "combined")
+    staged = pipeline.stage_feed(read_feed_pages(spark, folder), f"{root}/staging_feed")
+    records = cleaning.stringify_arrays(_changes(spark, folder).drop(*ARRIVAL_ORDER))
+    both = concat_batches([feed_scan.loaded_changes(staged), records])
+    return pipeline.load_table(both, f"{root}/changes", label="combined changes")
+
+
 def load_then_busiest_slots(spark: SparkSession, folder: str) -> DataFrame:
     """The change table loaded, then the busiest-slots model run on the stored rows."""
     root = fresh_dir(spark, "load")

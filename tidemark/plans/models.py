@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import calendar_day, parse_change_time
+from tidemark.operators.pages import page_titles
 from tidemark.operators.ranking import max_with_ties, rank_by, top_k_with_ties
-from tidemark.operators.slots import rolling_window_counts, slot_counts
+from tidemark.operators.slots import assign_slots, rolling_window_counts, slot_counts
+from tidemark.plans.chain import Model
 
 SLOT_COLUMNS = ["time_slot_start", "time_slot_end", "num_changes"]
 
@@ -66,3 +68,33 @@ def busiest_slots_by_key(changes: DataFrame, key: str, k: int = 3, text_col: str
     times = changes.select(key, parse_change_time(text_col).alias("change_time"))
     counts = slot_counts(times, by=(key,))
     return top_k_with_ties(counts, "num_changes", k, partition_by=[key]).select(key, *SLOT_COLUMNS)
+
+
+def pages_of_slots(changes: DataFrame, slots: DataFrame, page_records: DataFrame) -> DataFrame:
+    """Changes per slot of ``slots`` and page, with the page's share of the slot and its current title."""
+    rows = assign_slots(changes.select("pageid", parse_change_time("timestamp").alias("change_time")))
+    totals = slots.select("time_slot_start", F.col("num_changes").alias("total"))
+    counts = rows.join(totals, "time_slot_start").groupBy("time_slot_start", "total", "pageid").agg(
+        F.count(F.lit(1)).alias("num_changes")
+    )
+    return counts.join(page_titles(page_records), "pageid", "left").select(
+        "time_slot_start", "pageid", "num_changes", (F.col("num_changes") / F.col("total")).alias("share"), "page_title"
+    )
+
+
+def peak_models(changes: DataFrame, page_records: DataFrame, k: int = 3) -> list[Model]:
+    """Models that explain the activity peaks: slot counts, the busiest slots, and their pages."""
+    checks = {"time_slot_start": ["unique", "not_null"]}
+    return [
+        Model("peak_slot_counts", lambda spark: change_slot_counts(changes), checks=checks),
+        Model(
+            "peak_slots",
+            lambda spark: top_k_with_ties(spark.table("peak_slot_counts"), "num_changes", k).select(*SLOT_COLUMNS),
+            "table", "analytics", checks,
+        ),
+        Model(
+            "peak_slot_pages",
+            lambda spark: pages_of_slots(changes, spark.table("analytics.peak_slots"), page_records),
+            "table", "analytics",
+        ),
+    ]

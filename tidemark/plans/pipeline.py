@@ -94,14 +94,14 @@ def clean_changes(rows: DataFrame) -> DataFrame:
     return fill_nulls(stringify_arrays(rows).dropDuplicates())
 
 
-def page_lookup_records(staged_lookup: DataFrame) -> DataFrame:
-    """One row per record of every good lookup response, with ``is_missing``."""
+def page_lookup_records(staged_lookup: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """One row per record of every good lookup response, with ``is_missing`` and the response's ``keep`` columns."""
     entries = staged_lookup.where(F.col("reason").isNull()).select(
-        "request_id", F.explode("pages").alias("page_key", "_rec")
+        *keep, F.explode("pages").alias("page_key", "_rec")
     )
     rec = F.col("_rec")
     return entries.select(
-        "request_id",
+        *keep,
         "page_key",
         has_key(rec, "missing").alias("is_missing"),
         *page_record_columns(rec),
@@ -201,9 +201,13 @@ def ingest(feed_pages: DataFrame, lookup_pages: DataFrame, root: str) -> DataFra
     return write_replace(out, f"{root}/run_counts")
 
 
-def resume_plan(staged: DataFrame, span_start: str, span_end: str, step_minutes: int = 60) -> DataFrame:
+def resume_plan(
+    staged: DataFrame, span_start: str, span_end: str, step_minutes: int = 60, wikis: DataFrame | None = None
+) -> DataFrame:
     """Ranges of the span, per wiki, that have no complete scan, and where to resume.
 
+    ``wikis`` are those to plan for, by default those with a landed response.
+
     ``state`` is ``unscanned`` (nothing landed), ``stopped`` (the last
     landed page of the highest attempt is good and has a cursor; resume
     from it) or ``failed`` (rescan from the start).  ``attempt`` and
@@ -211,7 +215,7 @@ def resume_plan(staged: DataFrame, span_start: str, span_end: str, step_minutes:
     attempt goes on, a failed one is followed by a new one.
     """
     picks = pick_attempts(staged)
-    wikis = staged.select("wiki").distinct().select(
+    wikis = (staged if wikis is None else wikis).select("wiki").distinct().select(
         "wiki",
         F.lit(span_start).cast("timestamp_ntz").alias("lo"),
         F.lit(span_end).cast("timestamp_ntz").alias("hi"),

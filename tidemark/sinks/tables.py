@@ -124,16 +124,25 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     Uses the Hadoop file-system API of the session, so it works on any
     storage the cluster can write to.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
+    path, fs = _on_storage(spark, root)
     if not fs.exists(path):
         return []
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if is_complete(spark, f"{root}/{name}"):
                 found.append(int(name[2:]))
     return sorted(found)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    marker, fs = _on_storage(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def _on_storage(spark: SparkSession, path: str):
+    """The path and its file system, as Hadoop objects."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -22,6 +22,12 @@ PAGE_RECORDS_SCHEMA = (
     "fetched_at timestamp_ntz"
 )
 
+# Recorded requests to the live feed with their answers, and the page lookup's records as JSON text.
+EXCHANGES_SCHEMA = (
+    "exchange_id bigint, wiki string, rcstart string, rcend string, rccontinue string, http_status int, body string"
+)
+KNOWN_PAGES_SCHEMA = "pageid bigint, record string"
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of a landed table inside its folder."""
@@ -46,3 +52,13 @@ def read_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
 def read_lookup_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lookup responses, read with an explicit schema."""
     return spark.read.schema(LOOKUP_PAGES_SCHEMA).parquet(table_path(folder, "lookup_pages"))
+
+
+def read_feed_exchanges(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded requests to the live change feed, with their answers."""
+    return spark.read.schema(EXCHANGES_SCHEMA).parquet(table_path(folder, "feed_exchanges"))
+
+
+def read_service_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the live page lookup knows, one record per page."""
+    return spark.read.schema(KNOWN_PAGES_SCHEMA).parquet(table_path(folder, "service_pages"))

@@ -33,6 +33,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -70,6 +71,12 @@ def stable_id(*parts: object) -> int:
     return int.from_bytes(digest[:8], "big") >> 1
 
 
+class Transport(Protocol):
+    """Sends a request and gives the answer's status and body, or none if there is no answer."""
+
+    def get(self, endpoint: str, params: dict) -> tuple[int, str] | None: ...
+
+
 class HttpTransport:
     """GET with a timeout; 429, 5xx and connection errors are retried with backoff."""
 
@@ -134,8 +141,20 @@ def hourly_ranges(start: dt.datetime, end: dt.datetime, minutes: int = 60) -> li
     return out
 
 
+def next_request(status: int, body: str) -> dict | None:
+    """The parameters that continue a scan after this answer; none if it ends here."""
+    try:
+        answer = json.loads(body) if status == 200 else None
+    except ValueError:
+        return None
+    if not isinstance(answer, dict) or not isinstance(answer.get("query"), dict):
+        return None
+    found, further = answer["query"].get("recentchanges"), answer.get("continue")
+    return further if isinstance(found, list) and isinstance(further, dict) else None
+
+
 def scan_range(
-    transport: HttpTransport | ReplayTransport,
+    transport: Transport,
     endpoint: str,
     limit: int,
     wiki: str,
@@ -145,24 +164,24 @@ def scan_range(
     page_no: int = 0,
     cursor: str | None = None,
 ) -> Iterator[tuple]:
-    """Responses of one range along its cursor chain, from ``cursor`` on if given; a failure ends it."""
+    """Responses of one range along its cursor chain, from ``cursor`` on if given.
+
+    The scan ends with a failure, a request that nothing answers, or a cursor
+    that it has sent before.
+    """
     params = dict(FEED_PARAMS, rcstart=lo.strftime(ISO), rcend=hi.strftime(ISO), rclimit=limit)
     if cursor:
         params.update({"rccontinue": cursor, "continue": "-||"})
-    while True:
-        status, body = transport.get(endpoint, params)
+    sent = {cursor or ""}
+    while answer := transport.get(endpoint, params):
+        status, body = answer
         fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         yield (stable_id(wiki, lo, attempt, page_no), wiki, lo, hi, attempt, page_no, fetched, status, body)
-        if status != 200:
-            return
-        try:
-            cont = json.loads(body).get("continue")
-        except (ValueError, AttributeError):
-            return
-        if not isinstance(cont, dict):
+        further = next_request(status, body)
+        if further is None or further.get("rccontinue", "") in sent:
             return
-        params = {k: v for k, v in params.items() if k not in cont}
-        params.update(cont)
+        sent.add(further["rccontinue"])
+        params |= further
         page_no += 1
 
 
