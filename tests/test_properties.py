@@ -5,11 +5,13 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from brute import chain_roots, resplit
 from tidemark.operators import estimates, forecast, learn, ranges, revisions
 from tidemark.plans import jobs
+from tidemark.sources.landed import read_changes
 
 D = dt.datetime
 
@@ -105,9 +107,29 @@ def test_bot_classifier_beats_majority(spark, folders):
     assert stats.acc > majority
 
 
+def test_unknown_bots_are_found_by_what_they_do(spark, folders):
+    # without names, and each editor scored by a model that has not seen it
+    changes = read_changes(spark, folders["sf0.01"])
+    scored = learn.bot_change_classifier(changes, by_name=False).select(F.col("bot").cast("double").alias("label"), "bot_probability")
+    area = BinaryClassificationEvaluator(rawPredictionCol="bot_probability").evaluate(scored)
+    assert area > 0.6, area
+
+
+def test_forecast_beats_yesterday(spark, folders):
+    counts = jobs.slot_counts(spark, folders["sf0.01"]).select("time_slot_start", "num_changes")
+    last = max(r.time_slot_start for r in counts.collect()).date()
+    actual = {r.time_slot_start: r.num_changes for r in counts.collect()}
+    seen = counts.where(F.col("time_slot_start") < F.lit(D.combine(last, dt.time())).cast("timestamp_ntz"))
+    guesses = {r.time_slot_start: r.forecast for r in forecast.forecast_from_counts(seen).collect()}
+    assert len(guesses) == 96
+    error = sum(abs(n - actual.get(t, 0)) for t, n in guesses.items())
+    yesterday = sum(abs(actual.get(t - dt.timedelta(days=1), 0) - actual.get(t, 0)) for t in guesses)
+    assert error < yesterday
+
+
 def test_split_by_key_keeps_copies_together(spark):
     df = spark.range(1000).select((F.col("id") % 300).alias("rcid"))
-    train, test = learn.split_by_key(df, 20)
+    train, test = learn.split_by_key(df, 1, 4, "rcid")
     assert train.join(test, "rcid").count() == 0
     assert train.count() + test.count() == 1000
 

@@ -5,12 +5,15 @@ features every change carries (type, namespace, anonymity, sizes, comment
 and tags, the editor name's shape, hour of day), so unflagged bot-like
 activity can be scored.  Training and scoring run in Spark ML: features are
 built with built-in expressions, the model is a logistic regression trained
-by distributed L-BFGS.  The split is by a hash of ``rcid``, so every copy
-of a change lands on one side and the held-out score is honest.
+by distributed L-BFGS.  Editors are dealt to folds, and each fold is scored by
+a model that has seen none of its editors, so a score tells how well bots that
+the feed doesn't know yet are found.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -24,8 +27,9 @@ from tidemark.session import ensure_checkpoint_dir
 
 NUMERIC_FEATURES = [
     "f_ns", "f_anon", "f_minor", "f_log_oldlen", "f_log_newlen", "f_log_delta", "f_comment_len",
-    "f_tag_count", "f_name_bot", "f_name_digits", "f_hour_sin", "f_hour_cos", "f_no_comment",
+    "f_tag_count", "f_hour_sin", "f_hour_cos", "f_no_comment",
 ]
+NAME_FEATURES = ["f_name_bot", "f_name_digits"]
 
 
 def change_features(changes: DataFrame) -> DataFrame:
@@ -38,6 +42,8 @@ def change_features(changes: DataFrame) -> DataFrame:
     newlen = F.coalesce(F.col("newlen"), F.lit(0)).cast("double")
     return firsts.select(
         "rcid",
+        # a change by a hidden editor stands for itself
+        F.coalesce("user", F.col("rcid").cast("string")).alias("editor"),
         F.coalesce(F.col("bot"), F.lit(False)).cast("double").alias("label"),
         F.coalesce(F.col("type"), F.lit("")).alias("f_type"),
         F.coalesce(F.col("ns"), F.lit(0)).cast("double").alias("f_ns"),
@@ -56,33 +62,40 @@ def change_features(changes: DataFrame) -> DataFrame:
     )
 
 
-def split_by_key(df: DataFrame, test_percent: int = 20, key: str = "rcid") -> tuple[DataFrame, DataFrame]:
-    """Deterministic train/test split on a hash of ``key``."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(100))
-    return df.where(bucket >= test_percent), df.where(bucket < test_percent)
+def split_by_key(df: DataFrame, fold: int, folds: int, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows outside and inside of a fold, by a hash of ``key``."""
+    dealt = F.pmod(F.xxhash64(key), F.lit(folds))
+    return df.where(dealt != fold), df.where(dealt == fold)
 
 
-def bot_pipeline() -> Pipeline:
+def bot_pipeline(features: list[str]) -> Pipeline:
     """Feature encoding and a logistic regression, as one Spark ML pipeline."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="f_type", outputCol="f_type_idx", handleInvalid="keep"),
             OneHotEncoder(inputCols=["f_type_idx"], outputCols=["f_type_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["f_type_vec", *NUMERIC_FEATURES], outputCol="features"),
+            VectorAssembler(inputCols=["f_type_vec", *features], outputCol="features"),
             LogisticRegression(maxIter=20, regParam=0.001, elasticNetParam=0.0),
         ]
     )
 
 
-def bot_change_classifier(changes: DataFrame, test_percent: int = 20) -> DataFrame:
-    """Held-out predictions: ``rcid, bot, predicted_bot, bot_probability``."""
+def bot_change_classifier(changes: DataFrame, folds: int = 3, by_name: bool = True) -> DataFrame:
+    """Held-out predictions for every change: ``rcid, bot, predicted_bot, bot_probability``.
+
+    ``by_name`` lets the editor's name count, beside what the change itself shows.
+    """
     ensure_checkpoint_dir(changes.sparkSession)
     # features are read by the indexer fit, every solver pass and the scoring:
     # compute the dedup and features once
     data = change_features(changes).checkpoint()
-    train, test = split_by_key(data, test_percent)
-    model = bot_pipeline().fit(train)
-    scored = model.transform(test)
+    pipeline = bot_pipeline(NUMERIC_FEATURES + NAME_FEATURES * by_name)
+
+    def scored_fold(fold: int) -> DataFrame:
+        others, own = split_by_key(data, fold, folds, "editor")
+        return pipeline.fit(others).transform(own)
+
+    scored = reduce(DataFrame.unionByName, map(scored_fold, range(folds)))
     return scored.select(
         "rcid",
         (F.col("label") == 1.0).alias("bot"),

@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import has_key
@@ -180,24 +181,26 @@ def ingest(feed_pages: DataFrame, lookup_pages: DataFrame, root: str) -> DataFra
     good_lookup = pg.staged.where(F.col("reason").isNull())
     lookup_records = good_lookup.select(F.explode("pages").alias("k", "rec"))
 
-    def one(name: str, df: DataFrame, expr) -> DataFrame:
-        return df.agg(expr.cast("long").alias("rows")).select(F.lit(name).alias("stage"), "rows")
-
-    stages = [
-        one("ranges", ch.picks, F.count(F.lit(1))),
-        one("ranges_loaded", ch.picks, F.count(F.col("picked"))),
-        one("ranges_skipped", ch.picks, F.count(F.when(F.col("picked").isNull(), 1))),
-        one("responses_bad", ch.staged, F.count(F.col("reason"))),
-        one("records_fetched", ch.range_counts, F.coalesce(F.sum("records"), F.lit(0))),
-        one("changes_loaded", ch.changes, F.count(F.lit(1))),
-        one("distinct_pageids", ch.changes, F.count_distinct("pageid")),
-        one("pages_fetched", lookup_records, F.count(F.lit(1))),
-        one("pages_missing", lookup_records, F.count(F.when(has_key(F.col("rec"), "missing"), 1))),
-        one("pages_loaded", pg.pages, F.count(F.lit(1))),
+    def totals(df: DataFrame, **stages: Column) -> DataFrame:
+        """All counts of one table from a single pass, one row per stage."""
+        counted = df.agg(*[count.cast("long").alias(stage) for stage, count in stages.items()])
+        return counted.unpivot([], list(stages), "stage", "rows")
+
+    rows, picked = F.count(F.lit(1)), F.col("picked")
+    counts = [
+        totals(
+            ch.picks,
+            ranges=rows,
+            ranges_loaded=F.count(picked),
+            ranges_skipped=F.count_if(picked.isNull()),
+            records_fetched=F.coalesce(F.sum("picked_records"), F.lit(0)),
+        ),
+        totals(ch.staged, responses_bad=F.count("reason")),
+        totals(ch.changes, changes_loaded=rows, distinct_pageids=F.count_distinct("pageid")),
+        totals(lookup_records, pages_fetched=rows, pages_missing=F.count_if(has_key(F.col("rec"), "missing"))),
+        totals(pg.pages, pages_loaded=rows),
     ]
-    out = stages[0]
-    for s in stages[1:]:
-        out = out.unionByName(s)
+    out = reduce(DataFrame.unionByName, counts)
     return write_replace(out, f"{root}/run_counts")
 
 
