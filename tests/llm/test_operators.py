@@ -3,10 +3,11 @@
 import hashlib
 import re
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm import bpe, chat, exact_dedup, ngram_join, packing, quality, token_files, topk_search, toxicity, warc
+from tidemark.llm import bpe, chat, exact_dedup, ngram_join, packing, quality, token_files, tokens, topk_search, toxicity, warc
 from tidemark.llm.queries import tokenizer_json
 
 WORDS = [f"w{k}" for k in range(120)]
@@ -42,6 +43,16 @@ def test_bpe_round_trip(docs, tokenizer):
     assert {r.doc_id: (from_bytes(r.ids), r.text) for r in rows} == {k: (expected_ids(tokenizer, t), t or "") for k, t in enumerate(TEXTS)}
 
 
+def test_word_table_with_few_places(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "SLOTS", 4)
+    table = tokens.library_table.__wrapped__(tokenizer_json())
+    for k in range(0, 120, 10):
+        # words of earlier calls beside new ones, which take their places
+        texts = [" ".join(WORDS[: k + 10]), " ".join(reversed(WORDS[: k + 5]))]
+        ids = [i for _, found, _ in table.encode(pa.array(texts)) for i in found.tolist()]
+        assert ids == [i for t in texts for i in expected_ids(tokenizer, t)]
+
+
 def test_packing_is_gapless_and_whole(docs, tokenizer):
     rows = packing.pack(docs, tokenizer_json(), capacity=64).collect()
     texts, bins = {}, {}

@@ -151,22 +151,23 @@ class WordTable:
         slices_, new = [], {}
         for part in _cut(texts):
             hashes, sizes, word = _hashed_words(part)
-            unknown = np.flatnonzero(self._numbers(hashes) == 0)
+            number = self._numbers(hashes)
+            unknown = np.flatnonzero(number == 0)
             distinct, first = np.unique(hashes[unknown], return_index=True)
             for h, k in zip(distinct.tolist(), unknown[first].tolist(), strict=True):
                 if h not in new:
                     new[h] = word(k)
-            slices_.append((hashes, sizes))
+            slices_.append((number, unknown, hashes[unknown], sizes))
+        # new words may take the places of known ones, whose numbers stay valid
+        before = len(self._hashes)
         if new:
             self._add(new)
-        # words that found no place in the table
-        rest = np.fromiter(new, np.uint64, len(new))
-        order = np.argsort(rest)
-        for hashes, sizes in slices_:
-            number = self._numbers(hashes)
-            if len(lost := np.flatnonzero(number == 0)):
-                at = order[np.searchsorted(rest, hashes[lost], sorter=order)]
-                number[lost] = len(self._hashes) - len(new) + at
+        added = np.fromiter(new, np.uint64, len(new))
+        order = np.argsort(added)
+        added = added[order]
+        for number, unknown, hashes, sizes in slices_:
+            if len(unknown):
+                number[unknown] = before + order[np.searchsorted(added, hashes)]
             length = self._sizes[number]
             ends = np.cumsum(length)
             ids = self._ids[np.repeat(self._starts[number] - (ends - length), length) + np.arange(length.sum())]
