@@ -148,6 +148,32 @@ def test_disguised_words_are_restored():
     assert "idiot" in toxicity.tokens("an I D I O T here")
 
 
+@pytest.fixture(scope="module")
+def restorer(spark, data_root):
+    known = ["idiot", "moron", "stupid", "loser", "ass"]
+    counts = toxicity.trigram_counts(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"))
+    common = {"a": 2000, "you": 900, "are": 600, "such": 90, "class": 9, "closer": 5}
+    return toxicity.Restorer(toxicity.log_probabilities(counts, known), common, known)
+
+
+# insults disguised for the test
+@pytest.mark.parametrize(
+    ("text", "words"),
+    [
+        ("id-iot", {"idiot"}), ("stu.pid", {"stupid"}), ("you-id-iot", {"idiot"}),
+        ("stuupid", {"stupid"}), ("morron", {"moron"}), ("lo$$er", {"loser"}), ("id-diot", {"idiot"}),
+        ("you are a s t u p i d", {"stupid"}), ("i d i o t m o r o n", {"idiot", "moron"}), ("a 1 d 1 0 t", {"idiot"}),
+    ],
+)
+def test_words_disguised_by_separators_doubling_and_spacing(restorer, text, words):
+    assert words <= toxicity.document_terms(text, restorer.words)
+
+
+def test_words_as_written_stay(restorer):
+    found = toxicity.document_terms("a good well-known book, c l a s s", restorer.words)
+    assert {"good", "well", "known", "book", "class"} <= found and "ass" not in found
+
+
 @pytest.mark.parametrize(("column", "score"), [("toxic", toxicity.held_out_scores), ("quality", quality.quality_scores)])
 def test_classifiers_on_held_out_documents(spark, data_root, column, score):
     folder = f"{data_root}/sf0.01"

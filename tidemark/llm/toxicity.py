@@ -4,7 +4,8 @@ Disguised words are restored first.  A token spans a lattice: each character may
 stand for the letters it resembles, be a stray separator, or repeat its
 neighbour.  Viterbi decoding finds the likeliest word under a character trigram
 model, counted over all documents and mixed with the trigrams of the learned
-terms.  Terms are words and word beginnings that occur in far more toxic
+terms.  Letters spaced out in a row may hold several words, so that their
+lattice also places word ends, by how common the words between them are.  What a token says as written counts too.  Terms are words and word beginnings that occur in far more toxic
 documents than chance allows; a logistic regression on them gives the score.
 """
 
@@ -14,7 +15,8 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +32,23 @@ LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c", "¡": "i",
 }
-#: Log-probabilities of a lookalike, of a symbol dropped at an end or inside, and of one repeat less in a long run.
+#: Log-probabilities of a lookalike, of a symbol dropped at an end or inside, and of one repeat less.
 SWAPPED, OUTER, INNER, REPEATED = -1.5, -3.0, -8.0, -1.0
+#: Log-probability that a word between two placed ends is none of the common ones.
+UNKNOWN = -5.0
 SYMBOLS = 28
 #: Words and terms that a task holds at once.
 SEEN_WORDS, COUNTED_TERMS = 250_000, 200_000
+#: Words whose frequency helps to place word ends.
+COMMON_WORDS = 20_000
 
 _SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 _SYMBOLS = string.punctuation + "€£¡"
 _SEPARATORS = re.compile(r"[\W_]+")
 _LONG_RUN = re.compile(r"(.)\1{3,}")
 _TRIPLE = re.compile(r"(.)\1\1")
+# a letter or lookalike twice, also across separators
+_DOUBLE = re.compile(rf"([^\W_]|[{re.escape(''.join(c for c in LOOKALIKES if not c.isalnum()))}])[\W_]*\1")
 
 # 0: between words; 1 to 26: a to z in either case; 27: part of another letter
 _CLASS = np.zeros(256, np.int64)
@@ -89,52 +97,94 @@ def log_probabilities(counts: np.ndarray, terms: Iterable[str] = ()) -> np.ndarr
 class Restorer:
     """Viterbi decoding of tokens into the words they stand for."""
 
-    def __init__(self, log_probability: np.ndarray):
+    def __init__(self, log_probability: np.ndarray, common: dict[str, int] | None = None, terms: Iterable[str] = ()):
+        """``common`` words with their frequency, and ``terms``, together as likely as these, help to place word ends."""
         self._next = log_probability.tolist()
-
-    def word(self, token: str) -> str:
-        """The likeliest letters of one lower-case token."""
+        likely = {w: n / (2 * sum(common.values())) for w, n in common.items()} if common else {}
+        for term in (known := set(terms)):
+            likely[term] = likely.get(term, 0.0) + 1 / (2 * len(known))
+        self._beginnings = {w[:k] for w in likely for k in range(len(w) + 1)}
+        self._gain = {w: max(UNKNOWN, math.log(p) - self._log_probability(w)) for w, p in likely.items()}
+
+    def _log_probability(self, word: str) -> float:
+        c = [0, 0, *map(symbol, word), 0]
+        return sum(self._next[a][b][d] for a, b, d in zip(c, c[1:], c[2:], strict=False))
+
+    def word(self, token: str, doubled: bool = False, ends: bool = False) -> str:
+        """The likeliest letters of one lower-case token.
+
+        Runs of three may stand for fewer letters, and with ``doubled`` runs of
+        two as well.  With ``ends``, words may end at separators; spaces part them.
+        """
         token = _LONG_RUN.sub(r"\1\1\1", token)
-        repeats = {k for m in _TRIPLE.finditer(token) for k in (m.start() + 1, m.start() + 2)}
+        if doubled:
+            letters = [k for k, char in enumerate(token) if char.isalpha() or char in LOOKALIKES]
+            repeats = {k for j, k in zip(letters, letters[1:], strict=False) if token[j] == token[k]}
+        else:
+            repeats = {k for m in _TRIPLE.finditer(token) for k in (m.start() + 1, m.start() + 2)}
         inner = range(len(token) - len(token.lstrip(_SYMBOLS)), len(token.rstrip(_SYMBOLS)))
-        best = {(0, 0): (0.0, "")}
+        # the last two letters and, if a known word begins so, the word so far; its score and its letters, last one first
+        start = (0, 0, "" if ends else None)
+        best: dict[tuple[int, int, str | None], tuple[float, tuple | None]] = {start: (0.0, None)}
         for k, char in enumerate(token):
             if char.isalpha():
-                options = [(char, 0.0)]
+                options = [(char, symbol(char), 0.0)]
             elif char in LOOKALIKES:
-                options = [(letter, SWAPPED) for letter in LOOKALIKES[char]] + [("", INNER if k in inner else OUTER)]
+                options = [(letter, symbol(letter), SWAPPED) for letter in LOOKALIKES[char]] + [("", 0, INNER if k in inner else OUTER)]
             else:
+                if ends:
+                    ended = [(self._ended(state, score), (path, " ")) for state, (score, path) in best.items() if state[1]]
+                    best[start] = max([*ended, *([best[start]] if start in best else [])], key=lambda e: e[0])
                 continue
             if k in repeats:
-                options.append(("", REPEATED))
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in best.items():
-                for letter, cost in options:
-                    state, total = (a, b), score + cost
+                options.append(("", 0, REPEATED))
+            reached: dict[tuple[int, int, str | None], tuple[float, tuple | None]] = {}
+            for state, (score, path) in best.items():
+                a, b, begun = state
+                for letter, c, cost in options:
                     if letter:
-                        c = symbol(letter)
-                        state, total = (b, c), total + self._next[a][b][c]
-                    if state not in reached or total > reached[state][0]:
-                        reached[state] = (total, text + letter)
+                        longer = None if begun is None or begun + letter not in self._beginnings else begun + letter
+                        to, total = (b, c, longer), score + cost + self._next[a][b][c]
+                    else:
+                        to, total = state, score + cost
+                    if to not in reached or total > reached[to][0]:
+                        reached[to] = (total, (path, letter) if letter else path)
             best = reached
-        return max((score + self._next[a][b][0], text) for (a, b), (score, text) in best.items())[1]
+        path = max(((self._ended(state, score), path) for state, (score, path) in best.items()), key=lambda e: e[0])[1]
+        found = []
+        while path:
+            path, letter = path
+            found.append(letter)
+        return "".join(reversed(found))
+
+    def _ended(self, state: tuple[int, int, str | None], score: float) -> float:
+        a, b, begun = state
+        return score + self._next[a][b][0] + self._gain.get(begun, UNKNOWN)
+
+    def _readings(self, token: str) -> list[str]:
+        """A token as it is or decoded, and once more with doubled letters taken for one where that is likelier."""
+        found = [token if token.isalpha() and not _TRIPLE.search(token) else self.word(token)]
+        return [*found, self.word(token, doubled=True)] if _DOUBLE.search(token) else found
 
     def words(self, token: str) -> list[str]:
         """The restored words of a token, which may hold separators."""
-        if token.isalpha() and not _TRIPLE.search(token):
-            return [token]
+        if token.isalpha():
+            return self._readings(token)
         parts = [p for p in _SEPARATORS.split(token) if p]
+        found = [] if " " in token else self._readings(token)
         if len(parts) > 1 and max(map(len, parts)) > 1:
-            whole = [self.word(token)] if any(c in LOOKALIKES for c in token) else []
-            return whole + [self.word(p) for p in parts]
-        return [self.word(token)]
+            found += [w for p in parts for w in self._readings(p)]
+        if len(parts) > 2 or " " in token:
+            found += self.word(token, doubled=True, ends=True).split()
+        return found
 
 
 def tokens(text: str) -> set[str]:
-    """The distinct lower-case tokens of a text; letters spaced out in a row are one token, without spaces."""
+    """The distinct lower-case tokens of a text; letters spaced out in a row are one token, with and without spaces."""
     text = text.lower()
     found = set(text.split())
-    found.update("".join(m[0].split()) for m in _SPACED.finditer(text))
+    for m in _SPACED.finditer(text):
+        found |= {"".join(m[0].split()), " ".join(m[0].split())}
     return found
 
 
@@ -143,13 +193,13 @@ def terms(word: str) -> tuple[str, ...]:
     return (word, f"{word[:4]}*", f"{word[:5]}*") if len(word) > 4 else (word,)
 
 
-def document_terms(text: str, restorer: Restorer) -> set[str]:
-    """All terms of a text's restored words."""
-    return {t for token in tokens(text) for w in restorer.words(token) for t in terms(w)}
+def document_terms(text: str, words: Callable[[str], list[str]]) -> set[str]:
+    """All terms of a text's restored words, which ``words`` gives for each token."""
+    return {t for token in tokens(text) for w in words(token) for t in terms(w)}
 
 
-def telling_terms(labelled: DataFrame, restorer: Restorer, text_col: str = "text") -> list[str]:
-    """Terms most of whose documents are toxic.
+def telling_terms(labelled: DataFrame, restorer: Restorer, text_col: str = "text") -> tuple[list[str], dict[str, int]]:
+    """Terms most of whose documents are toxic, and the most common words with their number of documents.
 
     More of them must be than chance would show for any of the terms tried
     (Chernoff bound, 5%).
@@ -157,6 +207,7 @@ def telling_terms(labelled: DataFrame, restorer: Restorer, text_col: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+        words = lru_cache(COUNTED_TERMS)(restorer.words)
 
         def counted() -> pa.RecordBatch:
             names = list(both[0].keys() | both[1].keys())
@@ -165,7 +216,7 @@ def telling_terms(labelled: DataFrame, restorer: Restorer, text_col: str = "text
 
         for batch in batches:
             for text, label in zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True):
-                both[label].update(document_terms(text or "", restorer))
+                both[label].update(document_terms(text or "", words))
                 if len(both[0]) > COUNTED_TERMS:
                     yield counted()
                     both = (Counter(), Counter())
@@ -174,7 +225,7 @@ def telling_terms(labelled: DataFrame, restorer: Restorer, text_col: str = "text
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     prior = sizes.get(1, 0) / max(1, sum(sizes.values()))
     if not 0 < prior < 1:
-        return []
+        return [], {}
     counted = labelled.select(text_col, "label").mapInArrow(run, "term string, clean long, toxic long")
     path = fresh_dir(labelled.sparkSession, "terms")
     counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).write.parquet(path)
@@ -183,8 +234,10 @@ def telling_terms(labelled: DataFrame, restorer: Restorer, text_col: str = "text
     other = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - prior))).otherwise(0.0)
     evidence = (F.col("toxic") + F.col("clean")) * (share * F.log(share / prior) + other)
     likely = summed.where("toxic > clean").select("term", evidence.alias("evidence"))
+    words = summed.where("term not like '%*' and length(term) < 40").select("term", (F.col("toxic") + F.col("clean")).alias("n"))
+    common = {r["term"]: r["n"] for r in words.orderBy(F.desc("n"), "term").limit(COMMON_WORDS).collect()}
     # few enough to collect: each needs several toxic documents of the bounded sample
-    return sorted(r["term"] for r in likely.where(F.col("evidence") > math.log(summed.count() / 0.05)).collect())
+    return sorted(r["term"] for r in likely.where(F.col("evidence") > math.log(summed.count() / 0.05)).collect()), common
 
 
 def fit_weights(held: list[list[int]], labels: np.ndarray, terms_: int, penalty: float = 0.1, rounds: int = 600) -> np.ndarray:
@@ -203,21 +256,23 @@ def fit_weights(held: list[list[int]], labels: np.ndarray, terms_: int, penalty:
     return weights
 
 
-def learn(labelled: DataFrame, restorer: Restorer, text_col: str = "text") -> tuple[dict[str, float], float]:
-    """The weight of each telling term, and the constant."""
-    known = {t: k for k, t in enumerate(telling_terms(labelled, restorer, text_col))}
+def learn(labelled: DataFrame, restorer: Restorer, text_col: str = "text") -> tuple[dict[str, float], float, dict[str, int]]:
+    """The weight of each telling term, the constant, and common words with their frequency."""
+    telling, common = telling_terms(labelled, restorer, text_col)
+    known = {t: k for k, t in enumerate(telling)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = lru_cache(COUNTED_TERMS)(restorer.words)
         for batch in batches:
-            held = [[known[t] for t in document_terms(x or "", restorer) & known.keys()] for x in batch[0].to_pylist()]
+            held = [[known[t] for t in document_terms(x or "", words) & known.keys()] for x in batch[0].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch[1], pa.array(held, pa.list_(pa.int32()))], ["label", "held"])
 
     # the labelled sample is bounded
     rows = labelled.select(text_col, "label").mapInArrow(run, "label int, held array<int>").collect()
     if not rows:
-        return {}, 0.0
+        return {}, 0.0, common
     weights = fit_weights([r["held"] for r in rows], np.array([r["label"] for r in rows]), len(known))
-    return dict(zip(known, weights.tolist(), strict=False)), float(weights[-1])
+    return dict(zip(known, weights.tolist(), strict=False)), float(weights[-1]), common
 
 
 def score_documents(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> DataFrame:
@@ -229,8 +284,9 @@ def score_documents(docs: DataFrame, labelled: DataFrame, text_col: str = "text"
     is replaced.
     """
     counts = trigram_counts(docs, text_col)
-    weights, constant = learn(labelled, Restorer(log_probabilities(counts)), text_col)
-    restorer = Restorer(log_probabilities(counts, {t for t, w in weights.items() if w > 1 and not t.endswith("*")}))
+    weights, constant, common = learn(labelled, Restorer(log_probabilities(counts)), text_col)
+    telling = {t for t, w in weights.items() if w > 1 and not t.endswith("*")}
+    restorer = Restorer(log_probabilities(counts, telling), common, telling)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[str] = set()
