@@ -112,6 +112,13 @@ def test_similar_documents(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {k: (len(s), component[k]) for k, s in enumerate(sets)}
 
 
+def test_first_packs_of_partitions_spread_over_ranges():
+    sets = [ngram_join.np.arange(3, dtype="uint64")]
+    about = [ngram_join._packs(part, 0, 1024, [pa.array([1])], sets).to_pylist()[-1] for part in range(100)]
+    assert {r["range"] for r in about} == {-1}
+    assert len({r["part"] for r in about}) > 80
+
+
 def test_top_k_with_ties_and_bad_vectors(spark):
     # made-up vectors: ties, an opposite, a shorter one, and three that don't count
     vectors = [(0, [1.0, 0.5]), (1, [1.0, 0.5]), (2, [1.0, 0.5]), (3, [-1.0, 0.0]), (4, [0.25]), (5, None), (6, [None, 1.0]), (7, [float("nan"), 1.0])]

@@ -73,7 +73,8 @@ def _packs(part: int, nth: int, parts: int, keys: list[pa.Array], sets: list[np.
     about = np.int64(len(sets)).tobytes() + np.asarray(ids, np.int64).tobytes() + sizes.tobytes() + known.tobytes() + known_doc.astype("<u2").tobytes()
     pack = part << 32 | nth
     rows = [(k, pack, k, _pack(hashes[a:b], sent[a:b])) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-    rows.append((pack * 31 % parts, pack, -1, about))
+    # packs of all partitions spread over the ranges
+    rows.append((int(mixed(np.array([pack], np.uint64))[0] % np.uint64(parts)), pack, -1, about))
     kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["part", "pack", "range", "data"])
 
