@@ -11,8 +11,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, ngram_join, packing, quality, token_files, topk_search, toxicity, warc
+from tidemark.llm import bpe, context_mixing, exact_dedup, ngram_join, packing, quality, token_files, topk_search, toxicity, warc
 from tidemark.session import fresh_dir
 
 
@@ -70,3 +71,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of word shingles and its group of near copies."""
     return ngram_join.similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document's text is to a model that six sevenths of them trained."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scores = context_mixing.score_documents(spark.read.parquet(f"{folder}/documents.parquet"), ~held_out)
+    return scores.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
