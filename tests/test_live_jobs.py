@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from tidemark.plans import jobs, live_run
-from tidemark.sources.landed import read_changes, read_feed_exchanges, read_service_pages
+from tidemark.sources.landed import read_changes, read_feed_exchanges, read_lookup_pages, read_service_pages
+from tidemark.sources.responses import LOOKUP_PAGES_SCHEMA
 
 DAY = dt.datetime(2025, 3, 17)
 
@@ -85,24 +86,51 @@ def test_live_run_counts_per_wiki(spark, folder):
     assert {tuple(r) for r in jobs.live_ingest(spark, folder).collect()} == expected
 
 
-def test_failed_lookups_stop_the_run_and_are_repeated(spark, tmp_path):
-    keys = spark.range(3).withColumnRenamed("id", "pageid")
-    asked = []
+def test_a_restart_asks_only_for_ids_without_an_answer(spark, tmp_path):
+    keys = spark.range(130).withColumnRenamed("id", "pageid")
+    path, busy, asked = str(tmp_path / "lookups"), {60}, []
 
-    def answers(status):
-        def look_up(batches):
-            asked.append(status)
-            # a made-up answer without pages
-            return batches.selectExpr("batch_id request_id", "request requested_ids", "localtimestamp() fetched_at",
-                                      f"{status} http_status", """'{"query": {"pages": {}}}' body""")
-        return look_up
+    def look_up(batches):
+        rows = []
+        for r in batches.collect():
+            asked.append(set(r.ids))
+            # made-up answers; a request for a busy page fails
+            body = json.dumps({"query": {"pages": {str(i): {"pageid": i, "title": f"t{i}"} for i in r.ids}}})
+            status, body = (503, "busy") if busy & set(r.ids) else (200, body)
+            rows.append((len(asked), r.request, dt.datetime(2025, 3, 17, len(asked)), status, body))
+        return spark.createDataFrame(rows, LOOKUP_PAGES_SCHEMA)
 
-    path = str(tmp_path / "lookups")
     with pytest.raises(RuntimeError, match="1 page lookups failed"):
-        live_run.land_lookups(keys, answers(503), path)
-    live_run.land_lookups(keys, answers(200), path)
-    live_run.land_lookups(keys, answers(200), path)
-    assert asked == [503, 200]
+        live_run.land_lookups(keys, look_up, path, requests_at_once=2)
+    assert sorted(map(len, asked)) == [30, 50, 50]
+    busy.clear()
+    responses = live_run.land_lookups(keys, look_up, path)
+    assert asked[3:] == [next(ids for ids in asked[:3] if 60 in ids)]
+    found = live_run.latest_answers(keys, responses).collect()
+    assert {r.pageid: (r.title, r.asked_now) for r in found} == {i: (f"t{i}", i in asked[3]) for i in range(130)}
+    # nothing is left to ask for
+    again = live_run.latest_answers(keys, live_run.land_lookups(keys, look_up, path)).collect()
+    assert len(asked) == 4 and len(again) == 130 and not any(r.asked_now for r in again)
+
+
+def test_finished_lookup_keeps_landed_answers(spark, folder):
+    keys = {r.pageid for r in read_changes(spark, folder).select("pageid").distinct().collect()} - {None}
+    service = {r.pageid: json.loads(r.record) for r in read_service_pages(spark, folder).collect()}
+    answers = {}
+    for r in read_lookup_pages(spark, folder).orderBy("fetched_at", "request_id").collect():
+        try:
+            pages = json.loads(r.body)["query"]["pages"] if r.http_status == 200 else {}
+        except (ValueError, KeyError):
+            pages = {}
+        answers |= pages
+    expected = set()
+    for key in keys:
+        old = answers.get(str(key))
+        record = old if old is not None else service.get(key, {"missing": ""})
+        expected.add((key, old is None, "missing" in record, record.get("title"), record.get("lastrevid"), record.get("length")))
+    found = jobs.resume_page_lookup(spark, folder).collect()
+    assert len(found) == len(keys) and {tuple(r) for r in found} == expected
+    assert any(r.asked_now for r in found) and not all(r.asked_now for r in found)
 
 
 def test_combined_sources_hold_the_rows_of_both(spark, folder):

@@ -147,3 +147,30 @@ def test_error_body_is_not_empty(spark):
     rows, skipped = feed.feed_scan(landed)
     assert rows.count() == 0 and skipped.count() == 1
     assert parse_feed_responses(landed).where(F.col("reason") == "error").count() == 1
+
+
+@pytest.mark.parametrize(
+    ("body", "reason"),
+    [
+        # made-up bodies: a good one, and such as hold more or less than one JSON object
+        (EMPTY, None),
+        (f" {EMPTY}\n", None),
+        (EMPTY + ' {"x":1}', "unparseable"),
+        (EMPTY + "," + EMPTY, "unparseable"),
+        (EMPTY + "}", "unparseable"),
+        (EMPTY + ',"mark":"1"} {"a":{}', "unparseable"),
+        (EMPTY.replace('"', "'"), "unparseable"),
+        (f"[{EMPTY}]", "unparseable"),
+        ("", "unparseable"),
+        (None, "unparseable"),
+        ('{"query":"none"}', "shape"),
+        ('{"query":{"recentchanges":{}}}', "shape"),
+        ('{"error":"busy","query":"none"}', "error"),
+    ],
+)
+def test_a_body_is_exactly_one_object(spark, body, reason):
+    feed = feed_rows(spark, [(1, "w", R0, 1, 0, 200, body)])
+    assert parse_feed_responses(feed).first().reason == reason
+    pages = body and body.replace('"recentchanges":[]', '"pages":{}')
+    lookup = spark.createDataFrame([(1, "7", T, 200, pages)], LOOKUP_PAGES_SCHEMA)
+    assert parse_lookup_responses(lookup).first().reason == reason

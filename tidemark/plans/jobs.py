@@ -27,13 +27,14 @@ from tidemark.operators import (
     slots,
 )
 from tidemark.operators.cleaning import ARRIVAL_ORDER
+from tidemark.operators.compare import compare_versions
 from tidemark.operators.slots import with_change_time
 from tidemark.plans import live_run, models, pipeline
 from tidemark.plans.chain import run_checks, run_models
 from tidemark.session import fresh_dir
-from tidemark.sinks.tables import materialize_table, materialize_view, partition_counts, write_replace
+from tidemark.sinks.tables import materialize_table, materialize_view, partition_counts, stored_table, write_replace
 from tidemark.sources import feed as feed_scan
-from tidemark.sources import replay
+from tidemark.sources import replay, undeclared
 from tidemark.sources.landed import (
     read_changes,
     read_feed_exchanges,
@@ -55,6 +56,8 @@ FEED_SPAN_HALF_OPEN = ("2025-03-03 00:00:00", "2025-03-17 00:00:00")
 LIVE_DAY = ("2025-03-17 00:00:00", "2025-03-17 23:59:59")
 # Where the landed change table is cut into two load batches.
 BATCH_CUT = "2025-03-10 00:00:00"
+# Scan ranges that two runs of the load have in common: from the second run's start to the first one's end.
+BATCHES_OVERLAP = ("2025-03-08 00:00:00", "2025-03-12 00:00:00")
 
 
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,21 +449,23 @@ def live_feed_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_lookup_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """Every changed page looked up once: its record and the request that returned it."""
-    root = fresh_dir(spark, "lookups")
     known = read_service_pages(spark, folder)
-    landed = live_run.land_lookups(
-        _changes(spark, folder).select("pageid"), lambda batches: replay.answer_lookups(batches, known), f"{root}/lookup_pages"
+    found = live_run.complete_lookup(
+        _changes(spark, folder), lambda batches: replay.answer_lookups(batches, known), fresh_dir(spark, "lookups")
     )
-    records = pipeline.page_lookup_records(parse_lookup_responses(landed), keep=("request_id", "requested_ids"))
-    found = write_replace(
-        records.select(
-            F.col("page_key").cast("long").alias("pageid"),
-            "request_id", "requested_ids", "is_missing", "title", "lastrevid", "length",
-        ),
-        f"{root}/records",
+    return found.select("pageid", "request_id", "requested_ids", "is_missing", "title", "lastrevid", "length")
+
+
+def resume_page_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """A stopped page lookup finished: landed answers kept, the rest asked for, one row per changed page."""
+    known = read_service_pages(spark, folder)
+    found = live_run.complete_lookup(
+        _changes(spark, folder),
+        lambda batches: replay.answer_lookups(batches, known),
+        fresh_dir(spark, "lookups"),
+        earlier=read_lookup_pages(spark, folder),
     )
-    write_replace(found.where("is_missing").select("pageid"), f"{root}/missing_pages")
-    return found
+    return found.select("pageid", "asked_now", "is_missing", "title", "lastrevid", "length")
 
 
 def live_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,8 +483,32 @@ def live_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # -- loading -------------------------------------------------------------------------
 
 def load_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed change rows cleaned and stored, replacing the old table."""
-    return pipeline.load_changes(_changes(spark, folder), fresh_dir(spark, "changes"))
+    """Landed change rows cleaned and stored, replacing the table that an earlier load left under its name."""
+    return pipeline.load_changes(_changes(spark, folder), stored_table(spark, "changes"))
+
+
+def replace_and_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored change table replaced by a later run's, and the changes on which the two differ."""
+    ch, start = _changes(spark, folder), F.col("range_start")
+    table = stored_table(spark, "changes_by_id")
+    first_run = pipeline.keep_last_arrival(ch.where(start < F.lit(BATCHES_OVERLAP[1]).cast("timestamp_ntz")))
+    second_run = pipeline.keep_last_arrival(ch.where(start >= F.lit(BATCHES_OVERLAP[0]).cast("timestamp_ntz")))
+    old = table.replace(first_run)
+    new = table.replace(second_run)
+    found = write_replace(compare_versions(old, new, "rcid", ignore=ARRIVAL_ORDER), fresh_dir(spark, "differences"))
+    table.drop_replaced()
+    return found
+
+
+def load_without_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Change and page records stored with the columns and types found in them, and a description of both tables."""
+    root = fresh_dir(spark, "undeclared")
+    changes = undeclared.load_undeclared(feed_scan.raw_records(read_feed_pages(spark, folder)), "record", f"{root}/recent_changes")
+    known = read_service_pages(spark, folder)
+    missing = F.array_contains(F.json_object_keys("record"), "missing")
+    write_replace(known.where(missing).select("pageid"), f"{root}/missing_pages")
+    pages_found = undeclared.load_undeclared(known.where(~missing), "record", f"{root}/pages")
+    return undeclared.describe_columns(changes, "recent_changes").unionByName(undeclared.describe_columns(pages_found, "pages"))
 
 
 def combine_change_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -253,14 +253,15 @@ def cleaned_change_records(changes: DataFrame) -> DataFrame:
     return fill_nulls(records.dropDuplicates())
 
 
-def load_changes(changes: DataFrame, path: str, log_duplicates: bool = True) -> DataFrame:
-    """Clean landed change rows and fully replace the stored change table.
+def load_changes(changes: DataFrame, table: VersionedTable | str, log_duplicates: bool = True) -> DataFrame:
+    """Clean landed change rows and fully replace the stored change table, given as such or by its folder.
 
     The duplicate count is logged after the write as input rows minus stored
     rows (the fill runs after deduplication, so stored rows are the distinct
     records); both counts come from Parquet metadata, not a second pass.
     """
-    stored = write_replace(cleaned_change_records(changes), path)
+    cleaned = cleaned_change_records(changes)
+    stored = write_replace(cleaned, table) if isinstance(table, str) else table.replace(cleaned)
     if log_duplicates:
         n = changes.count() - stored.count()
         log.info("change table: %d duplicate rows removed", n)

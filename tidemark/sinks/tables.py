@@ -13,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 log = logging.getLogger(__name__)
 
 
@@ -86,7 +88,9 @@ class VersionedTable:
     the next snapshot; the current one is never overwritten while it is
     being read, so a failed merge leaves the table as it was, and a rerun
     (even from a new driver) starts again from the last complete snapshot,
-    found by its ``_SUCCESS`` marker.
+    found by its ``_SUCCESS`` marker.  As that marker is written last, readers
+    see the whole old or the whole new table.  Snapshots stay for those who still
+    read them; :meth:`drop_replaced` removes the ones that this object has written.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -95,6 +99,7 @@ class VersionedTable:
         # resume from the last complete snapshot already on storage, if any
         existing = list_versions(spark, self.root)
         self._version = existing[-1] if existing else -1
+        self._written: set[int] = set()
         self._schema = spark.read.parquet(self._path(self._version)).schema if existing else None
 
     def _path(self, version: int) -> str:
@@ -108,9 +113,19 @@ class VersionedTable:
     def replace(self, df: DataFrame) -> DataFrame:
         nxt = self._version + 1
         df.write.mode("overwrite").parquet(self._path(nxt))
+        self._written.add(nxt)
         self._version, self._schema = nxt, df.schema
         return self.current()
 
+    def drop_replaced(self) -> list[int]:
+        """Remove the snapshots that this object has written and replaced since; gives their numbers."""
+        old = sorted(self._written - {self._version})
+        for version in old:
+            path, fs = _on_storage(self.spark, self._path(version))
+            fs.delete(path, True)
+            self._written.remove(version)
+        return old
+
     def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Write ``resolve(current ∪ batch)`` as the next snapshot."""
         cur = self.current()
@@ -118,6 +133,11 @@ class VersionedTable:
         return self.replace(resolve(combined))
 
 
+def stored_table(spark: SparkSession, name: str) -> VersionedTable:
+    """The table that is kept under a name in the shared folder, across runs."""
+    return VersionedTable(spark, f"{shared_dir(spark)}/tables/{name}")
+
+
 def list_versions(spark: SparkSession, root: str) -> list[int]:
     """Snapshot numbers present below ``root`` (folders named ``v=<n>``).
 

@@ -110,6 +110,14 @@ def unnest_records(responses: DataFrame, keep: list[str]) -> DataFrame:
     return exploded.select(*keep, "pos", "_r.*")
 
 
+def raw_records(feed_pages: DataFrame) -> DataFrame:
+    """The records of every picked attempt as JSON text, in column ``record``."""
+    judged = parse_feed_responses(feed_pages.withColumn("_raw", F.col("body")))
+    picked = picked_responses(judged, pick_attempts(judged))
+    found = F.from_json("_raw", "query struct<recentchanges: array<string>>")["query"]["recentchanges"]
+    return picked.select(F.explode(found).alias("record"))
+
+
 def skipped_ranges(picks: DataFrame) -> DataFrame:
     """The failure report: ranges with no complete attempt."""
     return picks.where(F.col("picked").isNull()).select(*RANGE_KEY, "attempts")

@@ -284,7 +284,8 @@ def fetch_lookups(batches: DataFrame, endpoint: str, transport: str = "http", ta
             out = {"request_id": [], "requested_ids": [], "fetched_at": [], "http_status": [], "body": []}
             for req in requests:
                 status, body = client.get(endpoint, dict(LOOKUP_PARAMS, pageids=req))
-                out["request_id"].append(stable_id("lookup", req))
+                # a request repeated at another time is another one
+                out["request_id"].append(stable_id("lookup", req, time.time_ns()))
                 out["requested_ids"].append(req)
                 out["fetched_at"].append(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
                 out["http_status"].append(status)

@@ -64,7 +64,8 @@ def answer_lookups(batches: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("batch_id", "request")
         .agg(F.concat(F.lit('{"batchcomplete": "", "query": {"pages": {'), entries, F.lit("}}}")).alias("body"))
         .select(
-            F.col("batch_id").alias("request_id"),
+            # a request repeated at another time is another one
+            F.shiftrightunsigned(F.xxhash64("request", F.localtimestamp()), 1).alias("request_id"),
             F.col("request").alias("requested_ids"),
             F.localtimestamp().alias("fetched_at"),
             F.lit(200).alias("http_status"),

@@ -51,17 +51,14 @@ LOOKUP_PAGES_SCHEMA = T.StructType(
 )
 
 _CORRUPT = "_corrupt_record"
-_FEED_BODY = (
-    "`continue` string, error string, "
-    "query struct<recentchanges: array<map<string,string>>>, "
-    f"{_CORRUPT} string"
-)
-_LOOKUP_BODY = (
-    "error string, "
-    "query struct<pages: map<string, map<string,string>>>, "
-    f"{_CORRUPT} string"
-)
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_FEED_BODY = "`continue` string, error string, query struct<recentchanges: array<map<string,string>>>"
+_LOOKUP_BODY = "error string, query struct<pages: map<string, map<string,string>>>"
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Fields of a change record with their types, in output order.
 CHANGE_FIELDS = [
@@ -100,19 +97,31 @@ PAGE_FIELDS = [
 ]
 
 
-def _reason(parsed: Column, raw: Column, status: Column, shape_ok: Column) -> Column:
+def parse_body(schema: str, body: Column | str = "body") -> Column:
+    """A response's body parsed once, as ``parsed.body``, with what tells whether it is exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows.  So the body
+    is parsed as a part of a larger object, in which a mark made from the body
+    comes after it; only a body that ends where its value does leads to that mark.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    mark = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"mark":"'), mark, F.lit('"}'))
+    parsed = F.from_json(wrapped, f"body struct<{schema}>, mark string, {_CORRUPT} string", _PARSE_OPTIONS)
+    return F.struct(parsed.alias("parsed"), mark.alias("mark"))
+
+
+def _reason(p: Column, raw: Column, status: Column, shape_ok: Column) -> Column:
     """Why a response is not good, or null.
 
     A response with records is good even if it reports an error beside them.
-    A body that goes on after its closing brace is no JSON.
     """
-    corrupt = parsed[_CORRUPT].isNotNull() | parsed.isNull()
-    closed = F.rtrim(raw, F.lit(" \t\r\n")).endswith("}")
+    whole = p["parsed"]["mark"].eqNullSafe(p["mark"])
     keys = F.json_object_keys(raw)
     return (
         F.when(status.isNull() | (status != 200), F.lit("http"))
-        .when(~F.coalesce(closed, F.lit(False)), F.lit("unparseable"))
-        .when(~corrupt & shape_ok, F.lit(None).cast("string"))
+        .when(~whole | raw.isNull(), F.lit("unparseable"))
+        .when(p["parsed"][_CORRUPT].isNull() & shape_ok, F.lit(None).cast("string"))
         .when(keys.isNull(), F.lit("unparseable"))
         .when(F.array_contains(keys, "error"), F.lit("error"))
         .otherwise(F.lit("shape"))
@@ -128,11 +137,10 @@ def parse_feed_responses(feed_pages: DataFrame) -> DataFrame:
     dropped; the slow ``json_object_keys`` check runs only on bodies that
     failed to parse.
     """
-    parsed = F.from_json("body", _FEED_BODY, _PARSE_OPTIONS)
-    staged = feed_pages.withColumn("_p", parsed)
-    p = F.col("_p")
+    staged = feed_pages.withColumn("_p", parse_body(_FEED_BODY))
+    p = F.col("_p.parsed.body")
     cont = p["continue"]
-    reason = _reason(p, F.col("body"), F.col("http_status"), p["query"]["recentchanges"].isNotNull())
+    reason = _reason(F.col("_p"), F.col("body"), F.col("http_status"), p["query"]["recentchanges"].isNotNull())
     return (
         staged.withColumn("reason", reason)
         .withColumn("has_continue", F.coalesce(F.ltrim(cont).startswith("{"), F.lit(False)))
@@ -148,10 +156,9 @@ def parse_lookup_responses(lookup_pages: DataFrame) -> DataFrame:
     ``pages`` is the ``query.pages`` object as ``map<string, map<string,string>>``,
     null unless the response is good.
     """
-    parsed = F.from_json("body", _LOOKUP_BODY, _PARSE_OPTIONS)
-    staged = lookup_pages.withColumn("_p", parsed)
-    p = F.col("_p")
-    reason = _reason(p, F.col("body"), F.col("http_status"), p["query"]["pages"].isNotNull())
+    staged = lookup_pages.withColumn("_p", parse_body(_LOOKUP_BODY))
+    p = F.col("_p.parsed.body")
+    reason = _reason(F.col("_p"), F.col("body"), F.col("http_status"), p["query"]["pages"].isNotNull())
     return (
         staged.withColumn("reason", reason)
         .withColumn("pages", F.when(F.col("reason").isNull(), p["query"]["pages"]))
