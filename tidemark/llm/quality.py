@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.samples import labelled_documents
+from tidemark.llm.samples import labelled_documents, unused_name
 from tidemark.llm.tokens import slices
 
 #: Character classes: a to z, each ASCII punctuation mark, space, line break, capitals, digits, other letters, controls.
@@ -154,12 +154,12 @@ def train(docs: DataFrame, labelled: DataFrame, rounds: int = 2, sure: float = 3
     return model
 
 
-def score_documents(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``quality``, the probability that a document is good.
+def score_documents(docs: DataFrame, model: Model, score_col: str = "quality") -> DataFrame:
+    """``docs`` with the probability that a document is good in ``score_col``.
 
     Every whole text is scored, null as empty; null sources and languages are
     values of their own.  A model without labels gives 0.5.  All rows and
-    columns stay; a column named ``quality`` is replaced.
+    columns stay; a column named ``score_col`` is replaced.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,11 +167,11 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
             for batch in slices(whole, "text", 1 << 20, KINDS**2):
                 a, b = model.scores(*features(batch))
                 odds = np.column_stack([np.polyval(model.text_line, a), np.polyval(model.metadata_line, b), np.ones(len(a))]) @ model.joint
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-odds)))], [*batch.schema.names, "quality"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-odds)))], [*batch.schema.names, score_col])
 
-    docs = docs.drop("quality")
+    docs = docs.drop(score_col)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, quality double")
+    return docs.mapInArrow(run, f"{fields}, `{score_col}` double")
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DataFrame:
@@ -185,4 +185,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
 def drop_poor(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, threshold: float = 0.5) -> DataFrame:
     """The documents whose quality is at least ``threshold``, with all their columns."""
     model = train(docs, labelled_documents(docs.select("doc_id", "text", "source", "lang"), labels, "quality", max_labelled))
-    return score_documents(docs, model).where(F.col("quality") >= threshold).select(*docs.columns)
+    score = unused_name(docs, "quality")
+    return score_documents(docs, model, score).where(F.col(score) >= threshold).select(*docs.columns)

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from tidemark.session import fresh_dir
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have: ``name``, with underscores before it as needed."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame, label_col: str, limit: int) -> DataFrame:
     """At most ``limit`` documents with a known label, chosen by a hash of their ids, as stored rows.
 

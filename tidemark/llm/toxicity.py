@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.samples import labelled_documents
+from tidemark.llm.samples import labelled_documents, unused_name
 from tidemark.llm.tokens import slices
 from tidemark.session import fresh_dir
 
@@ -275,13 +275,13 @@ def learn(labelled: DataFrame, restorer: Restorer, text_col: str = "text") -> tu
     return dict(zip(known, weights.tolist(), strict=False)), float(weights[-1]), common
 
 
-def score_documents(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1, learned from ``labelled`` (``text_col`` and ``label``).
+def score_documents(docs: DataFrame, labelled: DataFrame, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+    """``docs`` with their toxicity in ``score_col``, from 0 to 1, learned from ``labelled`` (``text_col`` and ``label``).
 
     Every whole text is scored.  Null and empty texts, and texts without any
     telling term, get the score of the constant alone, which is 0.5 without any
-    labels.  All columns and rows of ``docs`` stay; a column named ``toxicity``
-    is replaced.
+    labels.  All columns and rows of ``docs`` stay; a column named
+    ``score_col`` is replaced.
     """
     counts = trigram_counts(docs, text_col)
     weights, constant, common = learn(labelled, Restorer(log_probabilities(counts)), text_col)
@@ -306,11 +306,11 @@ def score_documents(docs: DataFrame, labelled: DataFrame, text_col: str = "text"
                     held = set().union(*(marks[t] for t in found & marks.keys()))
                     odds.append(constant + sum(weights[t] for t in held))
                 scores = 1 / (1 + np.exp(-np.array(odds)))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "toxicity"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, score_col])
 
-    docs = docs.drop("toxicity")
+    docs = docs.drop(score_col)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, toxicity double")
+    return docs.mapInArrow(run, f"{fields}, `{score_col}` double")
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -331,4 +331,5 @@ def held_out_scores(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_0
 def drop_toxic(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
     labelled = labelled_documents(docs.select("doc_id", "text"), labels, "toxic", max_labelled)
-    return score_documents(docs, labelled).where(F.col("toxicity") < threshold).select(*docs.columns)
+    score = unused_name(docs, "toxicity")
+    return score_documents(docs, labelled, score_col=score).where(F.col(score) < threshold).select(*docs.columns)
