@@ -22,6 +22,7 @@ from tidemark.operators import (
     pages,
     quality,
     ranges,
+    reverts,
     revisions,
     sessions,
     slots,
@@ -293,6 +294,11 @@ def editing_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.editing_sessions(_changes(spark, folder))
 
 
+def edit_wars(spark: SparkSession, folder: str) -> DataFrame:
+    """Editors with more than three reverts on one page within 24 hours."""
+    return reverts.edit_wars(pipeline.keep_last_arrival(_changes(spark, folder)))
+
+
 def changes_by_tag(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct changes carrying each tag."""
     return activity.changes_by_tag(_changes(spark, folder))
