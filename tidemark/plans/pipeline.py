@@ -31,6 +31,7 @@ from tidemark.functions.json import has_key
 from tidemark.operators.cleaning import ARRIVAL_ORDER, clean_table, dedup_keep_last, fill_nulls, stringify_arrays
 from tidemark.operators.ranges import split_spans
 from tidemark.operators.pages import latest_records
+from tidemark.sinks.buckets import BucketedTable
 from tidemark.sinks.tables import VersionedTable, write_append, write_replace
 from tidemark.sources.feed import RANGE_KEY, loaded_changes, pick_attempts
 from tidemark.sources.responses import (
@@ -300,10 +301,10 @@ def keep_last_arrival(df: DataFrame, key: str = "rcid") -> DataFrame:
 def merge_by_key(spark: SparkSession, batches: list[DataFrame], root: str, key: str = "rcid") -> DataFrame:
     """Upsert batches in turn into a table keyed by ``key``; the last arrival wins.
 
-    Each merge writes the next snapshot of the table from the current one
-    and the batch; merging a batch again yields the same snapshot.
+    Each merge rewrites only the hash buckets that hold the batch's keys;
+    merging a batch again yields the same table.
     """
-    table = VersionedTable(spark, root)
+    table = BucketedTable(spark, root, key)
     for batch in batches:
         table.merge(batch, lambda df: keep_last_arrival(df, key))
     return table.current()
@@ -315,7 +316,7 @@ def upsert_page_records(spark: SparkSession, batches: list[DataFrame], root: str
     Markers are kept in the state (so an older record arriving later cannot
     bring a deleted page back); the page table is the state without them.
     """
-    table = VersionedTable(spark, root)
+    table = BucketedTable(spark, root, "pageid")
     for batch in batches:
         table.merge(batch, latest_records)
     return table.current().where(F.col("missing").isNull()).drop("missing")

@@ -144,16 +144,16 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
     Uses the Hadoop file-system API of the session, so it works on any
     storage the cluster can write to.
     """
+    named = [name for name in subfolders(spark, root) if name.startswith("v=") and name[2:].isdigit()]
+    return sorted(int(name[2:]) for name in named if is_complete(spark, f"{root}/{name}"))
+
+
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders right below ``root``; none if it doesn't exist."""
     path, fs = _on_storage(spark, root)
     if not fs.exists(path):
         return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if is_complete(spark, f"{root}/{name}"):
-                found.append(int(name[2:]))
-    return sorted(found)
+    return [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

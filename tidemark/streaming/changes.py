@@ -20,7 +20,7 @@ from tidemark.functions.times import parse_change_time, plus_minutes, slot_start
 from tidemark.operators.cleaning import ARRIVAL_ORDER
 from tidemark.operators.pages import latest_records
 from tidemark.operators.ranking import top_k_with_ties
-from tidemark.sinks.tables import list_versions
+from tidemark.sinks.buckets import BucketedTable
 
 
 def read_stream(
@@ -100,17 +100,23 @@ def busiest_from_counts(counts: DataFrame, k: int = 3) -> DataFrame:
 def stream_first_arrivals(stream: DataFrame, out: str, checkpoint: str, columns: list[str]) -> None:
     """Keep the first-arrived version of each change id.
 
-    State per rcid is the minimum ``(range_start, page_no, pos, ...)``
-    struct seen so far; in update mode each micro-batch emits only ids whose
-    first version changed, appended to ``out/batch=<id>`` (overwritten if
-    the batch is replayed).  Readers take the minimum per id, so a version
-    that arrives out of order is superseded and never wins.
+    State per rcid is the minimum ``(range_start, page_no, pos, ...)`` struct
+    seen so far, with the time of the micro-batch that brought it.  Update mode
+    passes on every id that a micro-batch touches; only those whose first
+    version came with this one are stored, in ``out/batch=<id>`` (overwritten if
+    the batch is replayed), so copies that land again store nothing.  Readers
+    take the minimum per id, so a version that arrives out of order is
+    superseded and never wins.
     """
     others = [c for c in columns if c not in ("rcid", *ARRIVAL_ORDER)]
-    best = stream.groupBy("rcid").agg(F.min(F.struct(*ARRIVAL_ORDER, *others)).alias("first"))
+    # the same for all rows of a micro-batch, and when it is replayed; the earlier one wins among equal rows
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    first = F.min(F.struct(*ARRIVAL_ORDER, *others, "batch_time")).alias("first")
+    best = timed.groupBy("rcid").agg(first, F.max("batch_time").alias("batch_time"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        changed = batch.where(F.col("first.batch_time") == F.col("batch_time"))
+        changed.select("rcid", F.col("first").dropFields("batch_time").alias("first")).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     run_until_caught_up(best.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
@@ -125,26 +131,19 @@ def read_first_arrivals(spark: SparkSession, out: str, columns: list[str]) -> Da
 def stream_page_upsert(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str) -> None:
     """Merge each micro-batch of page records into the stored page state.
 
-    Snapshot ``v=<batch id>`` is the latest record per page over the
-    previous snapshot and the batch; a replayed batch rewrites the same
-    snapshot from the same predecessor.  Markers stay in the state so an
-    older record arriving later cannot revive a deleted page.
+    The state holds the latest record per page in hash buckets, and a
+    micro-batch rewrites only the buckets of its pages.  A replayed batch that
+    was already merged is skipped, so ``root`` and ``checkpoint`` belong
+    together.  Markers stay in the state so an older record arriving later
+    cannot revive a deleted page.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = [v for v in list_versions(spark, root) if v < batch_id]
-        combined = batch
-        if previous:
-            cur = spark.read.schema(batch.schema).parquet(f"{root}/v={previous[-1]}")
-            combined = cur.unionByName(batch)
-        latest_records(combined).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        BucketedTable(spark, root, "pageid").merge(batch, latest_records, version=batch_id)
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_page_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest complete snapshot of the page state, markers included (None if empty)."""
-    versions = list_versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/v={versions[-1]}")
+    """The page state after the last complete merge, markers included (None if empty)."""
+    return BucketedTable(spark, root, "pageid").current()
