@@ -96,6 +96,25 @@ def test_exact_duplicates(docs):
     assert {r.doc_id for r in kept.collect()} == {keep for keep, _ in expected.values()}
 
 
+def test_exact_duplicates_where_ids_repeat(spark):
+    # made-up rows: one twice, one id with two texts, and rows without an id
+    rows = [(1, "a b"), (1, "a b"), (2, "ab"), (3, "x"), (3, "y"), (None, "ab"), (None, None), (4, "x ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = exact_dedup.duplicate_groups(docs, digests=True).collect()
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [
+            (1, 1, 3, True, digest("ab")), (1, 1, 3, True, digest("ab")), (2, 1, 3, False, digest("ab")),
+            (3, 4, 2, False, digest("x")), (3, 3, 1, True, digest("y")), (4, 4, 2, True, digest("x")),
+            (None, None, 1, True, digest("ab")), (None, None, 1, True, digest("")),
+        ],
+        key=str,
+    )
+
+
 def test_similar_documents(docs):
     def shingles(text):
         words = re.findall("[^ \t-\r]+", (text or "").lower())
@@ -139,6 +158,21 @@ def test_archives(spark, tmp_path):
     assert warc.read_archives(index.where("page_id = 2"), f"file://{tmp_path}/archives").count() == 1
 
 
+def test_archives_where_ids_repeat(spark, tmp_path):
+    # made-up pages: one id with two payloads, one row twice, and pages without an id
+    pages = [(1, "A"), (1, "B"), (2, "A"), (3, "C"), (3, "C"), (None, "A"), (None, "D")]
+    table = spark.createDataFrame([(k, None, html) for k, html in pages], "page_id long, url string, html string")
+    folder = f"file://{tmp_path}/archives"
+    found = warc.read_archives(warc.write_archives(table, folder), folder).collect()
+    assert sorted(((r.page_id, r.record_type, r.refers_to, r.html) for r in found), key=str) == sorted(
+        [
+            (1, "revisit", 2, None), (1, "response", None, "B"), (2, "response", None, "A"), (3, "response", None, "C"),
+            (3, "response", None, "C"), (None, "response", None, "A"), (None, "response", None, "D"),
+        ],
+        key=str,
+    )
+
+
 def test_chat_format_reads_back(spark):
     # made-up turns with control strings, roles in a row, and nulls
     turns = [(1, 0, "user", "<|end|> <\\|x"), (1, 1, "user", None), (1, 2, "assistant", "yes<"), (1, 3, "assistant", "<|next|>"), (2, None, None, "x")]
@@ -170,6 +204,8 @@ def restorer(spark, data_root):
         ("id-iot", {"idiot"}), ("stu.pid", {"stupid"}), ("you-id-iot", {"idiot"}),
         ("stuupid", {"stupid"}), ("morron", {"moron"}), ("lo$$er", {"loser"}), ("id-diot", {"idiot"}),
         ("you are a s t u p i d", {"stupid"}), ("i d i o t m o r o n", {"idiot", "moron"}), ("a 1 d 1 0 t", {"idiot"}),
+        ("what an i d i o t!", {"idiot"}), ("you s t u p i d, go", {"stupid"}), ("he (m o r o n) said", {"moron"}),
+        ("l  o  s  e  r", {"loser"}), ("i\nd\ni\no\nt", {"idiot"}), ("s\xa0t\xa0u\xa0p\xa0i\xa0d.", {"stupid"}), ("i, d, i, o, t", {"idiot"}),
     ],
 )
 def test_words_disguised_by_separators_doubling_and_spacing(restorer, text, words):
@@ -179,6 +215,7 @@ def test_words_disguised_by_separators_doubling_and_spacing(restorer, text, word
 def test_words_as_written_stay(restorer):
     found = toxicity.document_terms("a good well-known book, c l a s s", restorer.words)
     assert {"good", "well", "known", "book", "class"} <= found and "ass" not in found
+    assert not {"idiot", "moron", "stupid", "loser", "ass"} & toxicity.document_terms("parts a, b, c and (d) - e - f; 1. 2. 3.", restorer.words)
 
 
 @pytest.mark.parametrize(("column", "score"), [("toxic", toxicity.held_out_scores), ("quality", quality.quality_scores)])

@@ -52,8 +52,7 @@ def token_files_checked(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of its group of equal texts, and its text's digest."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return exact_dedup.duplicate_groups(docs).join(exact_dedup.text_digests(docs), "doc_id")
+    return exact_dedup.duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), digests=True)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,10 +39,10 @@ UNKNOWN = -5.0
 SYMBOLS = 28
 #: Words and terms that a task holds at once.
 SEEN_WORDS, COUNTED_TERMS = 250_000, 200_000
-#: Words whose frequency helps to place word ends.
-COMMON_WORDS = 20_000
 
-_SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
+# three letters or more with white space between them; each may have a few symbols around it
+_LETTER = r"[^\w\s]{0,3}\S[^\w\s]{0,3}"
+_SPACED = re.compile(rf"(?<!\S){_LETTER}(?:\s+{_LETTER}){{2,}}(?!\S)")
 _SYMBOLS = string.punctuation + "€£¡"
 _SEPARATORS = re.compile(r"[\W_]+")
 _LONG_RUN = re.compile(r"(.)\1{3,}")
@@ -184,7 +184,8 @@ def tokens(text: str) -> set[str]:
     text = text.lower()
     found = set(text.split())
     for m in _SPACED.finditer(text):
-        found |= {"".join(m[0].split()), " ".join(m[0].split())}
+        letters = m[0].strip(_SYMBOLS).split()
+        found |= {"".join(letters), " ".join(letters)}
     return found
 
 
@@ -198,8 +199,8 @@ def document_terms(text: str, words: Callable[[str], list[str]]) -> set[str]:
     return {t for token in tokens(text) for w in words(token) for t in terms(w)}
 
 
-def telling_terms(labelled: DataFrame, restorer: Restorer, text_col: str = "text") -> tuple[list[str], dict[str, int]]:
-    """Terms most of whose documents are toxic, and the most common words with their number of documents.
+def telling_terms(labelled: DataFrame, restorer: Restorer, text_col: str, common_words: int) -> tuple[list[str], dict[str, int]]:
+    """Terms most of whose documents are toxic, and the ``common_words`` most common words with their number of documents.
 
     More of them must be than chance would show for any of the terms tried
     (Chernoff bound, 5%).
@@ -235,7 +236,7 @@ def telling_terms(labelled: DataFrame, restorer: Restorer, text_col: str = "text
     evidence = (F.col("toxic") + F.col("clean")) * (share * F.log(share / prior) + other)
     likely = summed.where("toxic > clean").select("term", evidence.alias("evidence"))
     words = summed.where("term not like '%*' and length(term) < 40").select("term", (F.col("toxic") + F.col("clean")).alias("n"))
-    common = {r["term"]: r["n"] for r in words.orderBy(F.desc("n"), "term").limit(COMMON_WORDS).collect()}
+    common = {r["term"]: r["n"] for r in words.orderBy(F.desc("n"), "term").limit(common_words).collect()}
     # few enough to collect: each needs several toxic documents of the bounded sample
     return sorted(r["term"] for r in likely.where(F.col("evidence") > math.log(summed.count() / 0.05)).collect()), common
 
@@ -256,9 +257,9 @@ def fit_weights(held: list[list[int]], labels: np.ndarray, terms_: int, penalty:
     return weights
 
 
-def learn(labelled: DataFrame, restorer: Restorer, text_col: str = "text") -> tuple[dict[str, float], float, dict[str, int]]:
+def learn(labelled: DataFrame, restorer: Restorer, text_col: str, common_words: int) -> tuple[dict[str, float], float, dict[str, int]]:
     """The weight of each telling term, the constant, and common words with their frequency."""
-    telling, common = telling_terms(labelled, restorer, text_col)
+    telling, common = telling_terms(labelled, restorer, text_col, common_words)
     known = {t: k for k, t in enumerate(telling)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,16 +276,19 @@ def learn(labelled: DataFrame, restorer: Restorer, text_col: str = "text") -> tu
     return dict(zip(known, weights.tolist(), strict=False)), float(weights[-1]), common
 
 
-def score_documents(docs: DataFrame, labelled: DataFrame, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+def score_documents(
+    docs: DataFrame, labelled: DataFrame, text_col: str = "text", score_col: str = "toxicity", common_words: int = 20_000
+) -> DataFrame:
     """``docs`` with their toxicity in ``score_col``, from 0 to 1, learned from ``labelled`` (``text_col`` and ``label``).
 
     Every whole text is scored.  Null and empty texts, and texts without any
     telling term, get the score of the constant alone, which is 0.5 without any
-    labels.  All columns and rows of ``docs`` stay; a column named
+    labels.  The ``common_words`` most common words of ``labelled`` help to find
+    where words end in letters that are spaced out.  All columns and rows of ``docs`` stay; a column named
     ``score_col`` is replaced.
     """
     counts = trigram_counts(docs, text_col)
-    weights, constant, common = learn(labelled, Restorer(log_probabilities(counts)), text_col)
+    weights, constant, common = learn(labelled, Restorer(log_probabilities(counts)), text_col, common_words)
     telling = {t for t, w in weights.items() if w > 1 and not t.endswith("*")}
     restorer = Restorer(log_probabilities(counts, telling), common, telling)
 

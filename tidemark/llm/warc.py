@@ -34,7 +34,7 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Pages whose payload another page holds too: ``page_id`` and ``refers_to``, the largest such id.
+    """Pages whose payload another page holds too: ``page_id``, the payload's ``digest``, and ``refers_to``, the largest such id.
 
     Payloads shorter than ``min_bytes`` are never shared.
     """
@@ -44,16 +44,17 @@ def revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")).write.parquet(path)
     digests = spark.read.parquet(path).where(F.col("size") >= min_bytes)
     shared = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(shared, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> tuple[bytes, str, str]:
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> tuple[bytes, str, str]:
     """The record's bytes, type and payload digest."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     kind = "response" if refers_to is None else "revisit"
     block = http + payload if refers_to is None else http
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}"]
+    name = f"uuid:{uuid.uuid4()}" if page_id is None else f"page:{page_id}"
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{name}>", f"WARC-Date: {date}"]
     if url is not None:
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f-\x9f]", lambda m: quote(m[0]), url))
     if refers_to is not None:
@@ -68,8 +69,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     Pages are rows of ``page_id``, ``url``, ``html``; null html is an empty
     payload.  Of equal payloads, the page of the largest id is stored whole
     (response) and the others refer to it (revisit).  Rows that repeat a page
-    are written each time.  A null page id cannot be named in an archive and
-    fails the job.  ``folder`` must be reachable by all executors.  A retried
+    are written each time, and those of other payloads are records of their own.
+    A page without an id is stored whole, and nothing refers to it.  ``folder`` must be reachable by all executors.  A retried
     task writes files of new names, and the index names only those of the
     attempt that finished.
     """
@@ -88,8 +89,6 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
                         out.close()
                     name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
-                if row["page_id"] is None:
-                    raise ValueError("a page without an id cannot be archived")
                 data, kind, digest = _record(row["page_id"], row["url"], (row["html"] or "").encode(), row["refers_to"], date)
                 out.write(data)
                 rows.append((row["page_id"], row["url"], kind, digest, name, offset, len(data)))
@@ -101,7 +100,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
         if out:
             out.close()
 
-    records = pages.select("page_id", "url", "html").join(revisits(pages, min_bytes), "page_id", "left")
+    digest = F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest")
+    records = pages.select("page_id", "url", "html", digest).join(revisits(pages, min_bytes), ["page_id", "digest"], "left")
     index = f"{folder}/index"
     records.mapInArrow(run, INDEX).write.parquet(index)
     return spark.read.parquet(index)
@@ -123,7 +123,7 @@ def _ranges(rows: list[dict]) -> Iterator[list[dict]]:
         yield run
 
 
-def _parsed(data: bytes) -> tuple[int, str, str, int | None, int, bytes | None]:
+def _parsed(data: bytes) -> tuple[int | None, str, str, int | None, int, bytes | None]:
     """Page id, type, digest, page referred to, size of the full payload, and the payload if it is there."""
     head, _, block = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
@@ -131,12 +131,13 @@ def _parsed(data: bytes) -> tuple[int, str, str, int | None, int, bytes | None]:
     http, _, payload = block.partition(b"\r\n\r\n")
     size = int(re.search(rb"Content-Length: (\d+)", http)[1])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    page, refers = (re.search(r"-?\d+", fields.get(k, "")) for k in ("WARC-Record-ID", "WARC-Refers-To"))
+    found = (re.search(r"urn:page:(-?\d+)", fields.get(k, "")) for k in ("WARC-Record-ID", "WARC-Refers-To"))
+    page, refers = (m and int(m[1]) for m in found)
     if fields["WARC-Type"] == "response":
         if len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-            raise ValueError(f"record of page {page[0]} is damaged")
-        return int(page[0]), "response", digest, None, size, payload
-    return int(page[0]), "revisit", digest, int(refers[0]), size, None
+            raise ValueError(f"record of page {page} is damaged")
+        return page, "response", digest, None, size, payload
+    return page, "revisit", digest, refers, size, None
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
