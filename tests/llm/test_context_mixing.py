@@ -68,6 +68,15 @@ def test_scores_tell_known_language_from_noise(spark):
     assert {k: pytest.approx(r.score, rel=1e-3) for k, r in one.items()} == {k: r.score for k, r in four.items()}
 
 
+def test_mixing_weights_are_fitted_on_every_training_text(spark, monkeypatch):
+    seen, weights = [], context_mixing._weights
+    monkeypatch.setattr(context_mixing, "_weights", lambda sums: seen.append(sums) or weights(sums))
+    docs = spark.createDataFrame(list(enumerate(TEXTS[:20])), "doc_id long, text string")
+    for parts in (1, 20):
+        context_mixing.score_documents(docs.repartitionByRange(parts, "doc_id"), F.lit(True))
+    assert seen[0].any() and np.allclose(*seen)
+
+
 def test_nothing_to_learn_from_and_no_rows(docs):
     found = context_mixing.score_documents(docs, F.lit(False)).collect()
     assert len(found) == docs.count() and {(r.train_tokens, r.n_known, r.base_score) for r in found} == {(0, 0, 0.0)}

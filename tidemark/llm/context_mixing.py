@@ -43,8 +43,6 @@ ESCAPE = CLASSES
 PACK_BYTES, AT_ONCE, BLOCK = 2 << 20, 1 << 15, 64
 #: Packs in one stored file; the reader holds all rows of a small file at once.
 PACKS_A_FILE = 8
-#: Packs that the starting weights are fitted on, chosen by a hash.
-FIT_PACKS = 16
 #: Words whose counts every task holds.
 FREQUENT = 1 << 18
 #: How strongly a context's prediction leans on the one without context, and the step of refinement.
@@ -406,10 +404,10 @@ def score_documents(docs: DataFrame, learned: Column, id_col: str = "doc_id", te
         table[r["slots"] * RANGE : (r["slots"] + 1) * RANGE] = _unpacked(r["counts"]).reshape(-1, 2)
     shared = spark.sparkContext.broadcast(table)
 
-    chosen = [r["pack"] for r in packs.select("pack").orderBy(F.xxhash64("pack")).limit(FIT_PACKS).collect()]
-    sample = packs.where(F.col("pack").isin(chosen))
-    sums = sample.mapInArrow(lambda rows: _fitted(rows, coder.value, shared.value), "sums array<double>").collect()
-    weights = _weights(np.sum([r["sums"] for r in sums], axis=0).reshape(-1, GATES)) if sums else _starting_weights()
+    # one sum for each gate and term, over every training text
+    parts = packs.mapInArrow(lambda rows: _fitted(rows, coder.value, shared.value), "sums array<double>")
+    sums = parts.select(F.posexplode("sums").alias("at", "part")).groupBy("at").agg(F.sum("part").alias("sum")).orderBy("at").collect()
+    weights = _weights(np.array([r["sum"] for r in sums]).reshape(-1, GATES)) if sums else _starting_weights()
 
     scores = packs.mapInArrow(
         lambda rows: _scored(rows, coder.value, shared.value, weights, total, distinct),
