@@ -3,13 +3,14 @@
 The loader's cleaning step is, in this order: turn list cells into text,
 count and remove repeated rows, then replace null text with ``""``.  Each
 step is a plain DataFrame transformation; ``clean_table`` chains them.
-Repeated rows are removed with a hash aggregate (map-side combine, then one
-shuffle on the row hash), so hot values spread over many tasks.
+Rows that may be equal are brought together first and compared then, so that
+a task holds the rows of one shuffle partition, however large its input file is.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -61,6 +62,18 @@ def _known_columns(df: DataFrame, **chosen: Sequence[str] | None) -> None:
         raise ValueError(f"unknown columns: {', '.join(unknown)}")
 
 
+def bring_together(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` shuffled so that rows equal on ``columns`` are in one partition.
+
+    Grouping by these columns then needs no other shuffle.  Without this, each
+    task that reads a file first groups or sorts all of the file's rows in
+    memory, which saves little where most rows differ.  Columns whose equal
+    values may have different hashes leave ``df`` as it is.
+    """
+    types = " ".join(df.schema[c].dataType.simpleString() for c in columns)
+    return df if re.search("float|double|map|variant|collate", types) else df.repartition(*columns)
+
+
 def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per group of rows equal on ``subset`` (default: all columns).
 
@@ -69,7 +82,8 @@ def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     when the choice matters.
     """
     _known_columns(df, subset=subset)
-    return df.dropDuplicates(list(subset or df.columns))
+    columns = list(subset or df.columns)
+    return bring_together(df, columns).dropDuplicates(columns)
 
 
 def dedup_keep_first(df: DataFrame, subset: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
