@@ -7,6 +7,7 @@ from tidemark.sources.landed import CHANGES_SCHEMA
 
 STEPS = {
     "dedup_rows": cleaning.dedup_rows,
+    "duplicate_count": lambda ch: cleaning.duplicate_count(ch.drop("pos")),
 }
 
 

@@ -111,8 +111,9 @@ def duplicate_count(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     distinct count, which would skip them).
     """
     _known_columns(df, subset=subset)
+    columns = list(subset or df.columns)
     return (
-        df.groupBy(*(subset or df.columns)).count()
+        bring_together(df, columns).groupBy(*columns).count()
         .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("duplicates"))
     )
 
