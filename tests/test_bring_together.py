@@ -2,12 +2,13 @@
 
 import pytest
 
-from tidemark.operators import cleaning
+from tidemark.operators import activity, cleaning
 from tidemark.sources.landed import CHANGES_SCHEMA
 
 STEPS = {
     "dedup_rows": cleaning.dedup_rows,
     "duplicate_count": lambda ch: cleaning.duplicate_count(ch.drop("pos")),
+    "rcid_conflicts": activity.rcid_conflicts,
 }
 
 

@@ -20,7 +20,7 @@ from tidemark.functions.times import (
     parse_change_time,
     plus_minutes,
 )
-from tidemark.operators.cleaning import ARRIVAL_ORDER, dedup_keep_first
+from tidemark.operators.cleaning import ARRIVAL_ORDER, bring_together, dedup_keep_first
 from tidemark.operators.ordering import number_rows
 from tidemark.operators.ranking import top_k_with_ties
 
@@ -108,7 +108,8 @@ def boundary_duplicates(changes: DataFrame) -> DataFrame:
 
 def rcid_conflicts(changes: DataFrame) -> DataFrame:
     """Change ids whose records (arrival columns aside) disagree between fetches."""
-    versions = changes.select(*RECORD_COLUMNS).dropDuplicates()
+    # the rows of a change are in one partition, for both groupings
+    versions = bring_together(changes.select(*RECORD_COLUMNS), ["rcid"]).dropDuplicates()
     return (
         versions.groupBy("rcid")
         .agg(F.count(F.lit(1)).alias("versions"))
