@@ -9,6 +9,7 @@ STEPS = {
     "dedup_rows": cleaning.dedup_rows,
     "duplicate_count": lambda ch: cleaning.duplicate_count(ch.drop("pos")),
     "rcid_conflicts": activity.rcid_conflicts,
+    "dedup_keep_first": lambda ch: cleaning.dedup_keep_first(ch, ["rcid"]),
 }
 
 

@@ -89,19 +89,18 @@ def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
 def dedup_keep_first(df: DataFrame, subset: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Keep the first row of each ``subset`` key by ``order_by`` ascending.
 
-    Planned as a windowed ``row_number`` per key; Spark prunes each
-    partition to its first rows before the shuffle (``WindowGroupLimit``).
+    Planned as a windowed ``row_number`` per key.
     """
     _known_columns(df, subset=subset, order_by=order_by)
     w = Window.partitionBy(*subset).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    return bring_together(df, subset).withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def dedup_keep_last(df: DataFrame, subset: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Keep the last row of each ``subset`` key by ``order_by``."""
     _known_columns(df, subset=subset, order_by=order_by)
     w = Window.partitionBy(*subset).orderBy(*[F.col(c).desc_nulls_first() for c in order_by])
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    return bring_together(df, subset).withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def duplicate_count(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
