@@ -3,6 +3,7 @@
 import pytest
 
 from tidemark.operators import activity, cleaning
+from tidemark.plans import pipeline
 from tidemark.sources.landed import CHANGES_SCHEMA
 
 STEPS = {
@@ -10,6 +11,7 @@ STEPS = {
     "duplicate_count": lambda ch: cleaning.duplicate_count(ch.drop("pos")),
     "rcid_conflicts": activity.rcid_conflicts,
     "dedup_keep_first": lambda ch: cleaning.dedup_keep_first(ch, ["rcid"]),
+    "cleaned_change_records": pipeline.cleaned_change_records,
 }
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import has_key
-from tidemark.operators.cleaning import ARRIVAL_ORDER, clean_table, dedup_keep_last, fill_nulls, stringify_arrays
+from tidemark.operators.cleaning import ARRIVAL_ORDER, clean_table, dedup_keep_last, dedup_rows, fill_nulls, stringify_arrays
 from tidemark.operators.ranges import split_spans
 from tidemark.operators.pages import latest_records
 from tidemark.sinks.buckets import BucketedTable
@@ -93,7 +93,7 @@ def bad_feed_responses(staged: DataFrame) -> DataFrame:
 
 def clean_changes(rows: DataFrame) -> DataFrame:
     """Rows equal in every column kept once, then null text filled with ``""``."""
-    return fill_nulls(stringify_arrays(rows).dropDuplicates())
+    return fill_nulls(dedup_rows(stringify_arrays(rows)))
 
 
 def page_lookup_records(staged_lookup: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
@@ -251,7 +251,7 @@ def cleaned_change_records(changes: DataFrame) -> DataFrame:
     every remaining column are kept once, then null text is filled.
     """
     records = stringify_arrays(changes.select(*CHANGE_RECORD_COLUMNS))
-    return fill_nulls(records.dropDuplicates())
+    return fill_nulls(dedup_rows(records))
 
 
 def load_changes(changes: DataFrame, table: VersionedTable | str, log_duplicates: bool = True) -> DataFrame:
