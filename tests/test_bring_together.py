@@ -1,5 +1,7 @@
 """Rows are compared after the one shuffle that brings equal ones together, not in the tasks that read them."""
 
+import logging
+
 import pytest
 
 from tidemark.operators import activity, cleaning
@@ -27,3 +29,11 @@ def test_nothing_is_held_before_the_shuffle(spark, capsys, name):
 def test_zeros_and_nans_are_equal_and_counted_once(spark):
     rows = spark.createDataFrame([(0.0,), (-0.0,), (float("nan"),), (float("nan"),), (None,), (None,)], "x double")
     assert cleaning.dedup_rows(rows.repartition(4)).count() == 3
+
+
+def test_load_counts_duplicates_from_what_it_stored(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(cleaning, "duplicate_count", None)
+    rows = spark.createDataFrame([(1, None), (1, None), (1, ""), (2, "a"), (2, "a"), (2, "a")], "id int, text string")
+    with caplog.at_level(logging.INFO):
+        assert pipeline.load_table(rows, str(tmp_path / "t"), label="made-up rows").count() == 3
+    assert "made-up rows: 3 duplicate rows" in caplog.text

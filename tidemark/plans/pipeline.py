@@ -281,10 +281,13 @@ def load_table(
 
     The loader's cleaning chain (lists to JSON text, repeated rows removed,
     null text filled) followed by one replacing write; the frame's own
-    schema is the table's, so empty input gives an empty table.
+    schema is the table's, so empty input gives an empty table.  The duplicate
+    count is logged after the write, as input rows minus stored rows.
     """
-    cleaned = clean_table(df, subset=subset, order_by=order_by, log_duplicates=log_duplicates, label=label)
-    return write_replace(cleaned, path)
+    stored = write_replace(clean_table(df, subset=subset, order_by=order_by), path)
+    if log_duplicates:
+        log.info("%s: %d duplicate rows", label, df.count() - stored.count())
+    return stored
 
 
 def append_in_batches(batch_one: DataFrame, batch_two: DataFrame, path: str) -> DataFrame:
