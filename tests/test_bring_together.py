@@ -6,6 +6,7 @@ import pytest
 
 from tidemark.operators import activity, cleaning
 from tidemark.plans import pipeline
+from tidemark.sinks.buckets import PLACE
 from tidemark.sources.landed import CHANGES_SCHEMA
 
 STEPS = {
@@ -14,6 +15,7 @@ STEPS = {
     "rcid_conflicts": activity.rcid_conflicts,
     "dedup_keep_first": lambda ch: cleaning.dedup_keep_first(ch, ["rcid"]),
     "cleaned_change_records": pipeline.cleaned_change_records,
+    "last_in_place": lambda ch: pipeline.last_in_place(ch.selectExpr("*", f"rcid % 8 as {PLACE[0]}", f"rcid % 3 as {PLACE[1]}"), "rcid"),
 }
 
 

@@ -96,11 +96,16 @@ def dedup_keep_first(df: DataFrame, subset: Sequence[str], order_by: Sequence[st
     return bring_together(df, subset).withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def dedup_keep_last(df: DataFrame, subset: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """Keep the last row of each ``subset`` key by ``order_by``."""
+def dedup_keep_last(
+    df: DataFrame, subset: Sequence[str], order_by: Sequence[str] = ARRIVAL_ORDER, together: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the last row of each ``subset`` key by ``order_by``.
+
+    ``together`` names those columns of ``subset`` by which rows are shuffled, by default all.
+    """
     _known_columns(df, subset=subset, order_by=order_by)
     w = Window.partitionBy(*subset).orderBy(*[F.col(c).desc_nulls_first() for c in order_by])
-    return bring_together(df, subset).withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    return bring_together(df, together or subset).withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def duplicate_count(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from tidemark.functions.json import has_key
 from tidemark.operators.cleaning import ARRIVAL_ORDER, clean_table, dedup_keep_last, dedup_rows, fill_nulls, stringify_arrays
 from tidemark.operators.ranges import split_spans
 from tidemark.operators.pages import latest_records
-from tidemark.sinks.buckets import BucketedTable
+from tidemark.sinks.buckets import PLACE, BucketedTable
 from tidemark.sinks.tables import VersionedTable, write_append, write_replace
 from tidemark.sources.feed import RANGE_KEY, loaded_changes, pick_attempts
 from tidemark.sources.responses import (
@@ -301,6 +301,11 @@ def keep_last_arrival(df: DataFrame, key: str = "rcid") -> DataFrame:
     return dedup_keep_last(df, [key], ARRIVAL_ORDER)
 
 
+def last_in_place(df: DataFrame, key: str) -> DataFrame:
+    """The last-arrived row of each ``key``, shuffled once, to where a bucketed table stores it."""
+    return dedup_keep_last(df, [*PLACE, key], ARRIVAL_ORDER, together=PLACE)
+
+
 def merge_by_key(spark: SparkSession, batches: list[DataFrame], root: str, key: str = "rcid") -> DataFrame:
     """Upsert batches in turn into a table keyed by ``key``; the last arrival wins.
 
@@ -309,7 +314,7 @@ def merge_by_key(spark: SparkSession, batches: list[DataFrame], root: str, key:
     """
     table = BucketedTable(spark, root, key)
     for batch in batches:
-        table.merge(batch, lambda df: keep_last_arrival(df, key))
+        table.merge(batch, lambda df: last_in_place(df, key), in_place=True)
     return table.current()
 
 

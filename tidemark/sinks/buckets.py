@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 from tidemark.sinks.tables import list_versions, subfolders
 
 BUCKET = "hash_bucket"
+# The bucket of a row and its part of the bucket, both found from its key.
+PLACE = (BUCKET, "hash_part")
+PARTS = 16
 
 
 class BucketedTable:
@@ -47,12 +50,16 @@ class BucketedTable:
         """All rows as of the last merge; None before the first."""
         return None if self._schema is None else self._read(self._writes)
 
-    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame], version: int | None = None) -> DataFrame:
+    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame], version: int | None = None, in_place: bool = False) -> DataFrame:
         """Store ``resolve(stored rows ∪ batch)`` for the buckets that hold the batch's keys.
 
         ``resolve`` must treat each key by itself, and ``batch`` give the same rows
         each time it is read.  With a ``version``, such as a stream's batch
         number, a merge that is already stored is not repeated.
+
+        With ``in_place``, rows come to ``resolve`` with the columns ``PLACE``, and
+        it must keep these and leave the rows shuffled by them.  They are then
+        stored as they lie, without another shuffle.
         """
         if version is not None and version <= self.version:
             return self.current()
@@ -61,10 +68,16 @@ class BucketedTable:
         touched = {r[0] for r in batch.select(self._bucket()).distinct().collect()}
         if self._schema is not None:
             batch = self._read(self._writes.keys() & touched).unionByName(batch.select(*self._schema.names))
-        rows = resolve(batch)
+        if in_place:
+            part = F.pmod(F.xxhash64(F.col(self.key).cast("string"), F.lit(PLACE[1])), F.lit(PARTS))
+            placed = resolve(batch.withColumns({BUCKET: self._bucket(), PLACE[1]: part})).drop(PLACE[1])
+            rows = placed.drop(BUCKET)
+        else:
+            rows = resolve(batch)
+            # the rows of a bucket meet in few tasks, so each has few files; large ones are split
+            placed = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
         written = f"{self.root}/data/write={version}"
-        # the rows of a bucket meet in few tasks, so each has few files; large ones are split
-        rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(written)
+        placed.write.mode("overwrite").partitionBy(BUCKET).parquet(written)
         found = {int(name.partition("=")[2]) for name in subfolders(self.spark, written) if name.startswith(f"{BUCKET}=")}
         writes = {k: w for k, w in self._writes.items() if k not in touched} | dict.fromkeys(found, version)
         about = [(self.buckets, rows.schema.json(), writes)]
