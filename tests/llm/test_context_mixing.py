@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -91,3 +92,16 @@ def test_every_branch_leads_to_a_leaf():
     assert sum(2.0**-classes) == pytest.approx(1) and sum(2.0**-letters) <= 1
     paths = {tuple(zip(coder.node[a : a + n].tolist(), coder.bit[a : a + n].tolist())) for a, n in zip(coder.start, coder.length)}
     assert len(paths) == len(coder.length)
+
+
+def test_repeated_symbols_are_coded_once_with_all_their_counts(monkeypatch):
+    monkeypatch.setattr(context_mixing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    # made-up documents that say the same
+    texts = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "learned": [True] * 3, "text": ["one two three"] * 3})
+    (row,) = context_mixing._tokenized([texts])
+    known = pa.array([[]], pa.list_(pa.struct([("at", pa.int64()), ("n", pa.int64())])))
+    row = pa.RecordBatch.from_arrays([*row.columns[:-1], known], [*row.schema.names[:-1], "known"])
+    words = pa.table({"word": pa.array([b"one", b"two", b"three", b"\n"], pa.binary()), "n": [3] * 4})
+    coder = context_mixing.Coder(np.arange(context_mixing.CLASSES), words)
+    times = np.concatenate([n for *_, n in context_mixing.Pack(row, coder).learned_bits()])
+    assert len(times) and set(times.tolist()) == {3}

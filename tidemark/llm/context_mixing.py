@@ -39,8 +39,12 @@ from tidemark.session import fresh_dir
 CLASSES, SLOTS = 16381, 1 << 20
 #: The leaf that announces a spelled word; the leaves after it are the letters.
 ESCAPE = CLASSES
-#: Text bytes of a pack, symbols coded at once, and symbols after which a document's weights are refined.
-PACK_BYTES, AT_ONCE, BLOCK = 2 << 20, 1 << 15, 64
+#: Text bytes of a pack, and words after which a document's weights are refined.
+PACK_BYTES, BLOCK = 2 << 20, 64
+#: Symbols among which repeated ones are found when texts are learned and scored, and different symbols coded at once.
+LEARNED_AT_ONCE, SCORED_AT_ONCE, CODED_AT_ONCE = 1 << 18, 1 << 16, 1 << 14
+#: A symbol as a number: its leaf in the lowest bits, above them the words before it, or the letters with a mark.
+LEAF_BITS, LEAF, IN_WORD = 15, (1 << 15) - 1, 1 << 44
 #: Packs in one stored file; the reader holds all rows of a small file at once.
 PACKS_A_FILE = 8
 #: Words whose counts every task holds.
@@ -136,6 +140,30 @@ class Coder:
         self.length = np.array([len(p) for p in paths])
         self.start = np.cumsum(self.length) - self.length
         self.node, self.bit = (np.array(x) for x in zip(*(step for p in paths for step in p), strict=True))
+        self.spread = self.node.astype(np.uint64) * _FACTOR * _FACTOR
+
+    def bits(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each symbol's number of bits, and each bit's slots in the four tables, and value."""
+        leaf, both = symbols & LEAF, symbols >> LEAF_BITS
+        in_word = both >= IN_WORD
+        contexts = [
+            np.where(in_word, both >> 18 & 0x3FFFF | 1 << 42, both >> 20 & 0xFFFFF),
+            np.where(in_word, both >> 9 & 0x7FFFFFF | 1 << 43, both & 0xFFFFF | 1 << 20),
+            np.where(in_word, both, both | 1 << 41),
+        ]
+        length = self.length[leaf]
+        ends = np.cumsum(length)
+        step = np.arange(length.sum()) + np.repeat(self.start[leaf] - ends + length, length)
+        spread = self.spread[step]
+        slots = np.empty((CONTEXTS + 1, len(step)), np.int64)
+        slots[0] = self.node[step]
+        for k, c in enumerate(contexts, 1):
+            # a product for each symbol and one for each node make the hash of both
+            hashed = np.repeat(mixed(c.astype(np.uint64)) * _FACTOR, length)
+            hashed += spread
+            hashed >>= _SHIFT
+            np.add(hashed.view(np.int64), k * SLOTS, out=slots[k])
+        return length, slots, self.bit[step]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,12 +196,12 @@ class Pack:
         self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.place = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
 
-    def parts(self, docs: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """The bits of the chosen documents, in parts that end where a block of words does.
+    def parts(self, docs: np.ndarray, least: int, at_once: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The symbols of the chosen documents, in parts that end where a block of words does.
 
-        Gives each bit's document, block, slots in the four tables, and value,
-        and the words coded by their class.  Words with fewer than ``least``
-        counts are spelled.
+        Gives each word's document, block, place in the list, whether it is coded
+        by its class, and number of symbols; and the symbols.  Words with fewer
+        than ``least`` counts are spelled.
         """
         chosen = docs[self.doc]
         tokens, doc, place = self.tokens[chosen], self.doc[chosen], self.place[chosen]
@@ -186,72 +214,89 @@ class Pack:
         cuts = np.append(np.flatnonzero(place % BLOCK == 0), len(tokens))
         at = 0
         while at < len(tokens):
-            fits = cuts[np.searchsorted(sums[cuts], sums[at] + AT_ONCE, side="right") - 1]
+            fits = cuts[np.searchsorted(sums[cuts], sums[at] + at_once, side="right") - 1]
             end = fits if fits > at else cuts[np.searchsorted(cuts, at, side="right")]
             # the same block of all documents together
             part = at + np.argsort(place[at:end] // BLOCK, kind="stable")
-            yield doc[part], place[part] // BLOCK, tokens[part], known[part], *self._bits(
+            yield doc[part], place[part] // BLOCK, tokens[part], known[part], symbols[part], self._symbols(
                 tokens[part], one[part], two[part], known[part], symbols[part]
             )
             at = end
 
-    def _bits(self, tokens, one, two, known, symbols) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each bit's word, slots and value."""
+    def _symbols(self, tokens, one, two, known, symbols) -> np.ndarray:
+        """Each symbol's leaf and what came before it, as one number."""
         word = np.repeat(np.arange(len(tokens)), symbols)
         nth = np.arange(len(word)) - np.repeat(np.cumsum(symbols) - symbols, symbols)
-        leaf = np.where(known, self.classes[tokens], ESCAPE)[word]
-        contexts = [one[word], two[word] + (1 << 20), one[word] << 20 | two[word] | 1 << 41]
+        found = ((one << 20 | two) << LEAF_BITS | np.where(known, self.classes[tokens], ESCAPE))[word]
         inside = np.flatnonzero(nth)
         if len(inside):
             nth = nth[inside] - 1
             spelled = tokens[word[inside]]
             letter = self.first_letter[spelled] + nth
             at_end = nth == self.spelled[spelled] - 1
-            leaf[inside] = np.where(at_end, 32, self.letters[np.where(at_end, 0, letter)]).astype(np.int64) + ESCAPE + 1
+            leaf = np.where(at_end, 32, self.letters[np.where(at_end, 0, letter)]).astype(np.int64) + ESCAPE + 1
             last = [np.where(nth >= k, self.letters[letter - k].astype(np.int64), 256) for k in (1, 2, 3, 4)]
-            contexts[0][inside] = last[0] << 9 | last[1] | 1 << 42
-            contexts[1][inside] = last[0] << 18 | last[1] << 9 | last[2] | 1 << 43
-            contexts[2][inside] = last[0] << 27 | last[1] << 18 | last[2] << 9 | last[3] | 1 << 44
-        length = self.coder.length[leaf]
-        symbol = np.repeat(np.arange(len(leaf)), length)
-        step = np.arange(len(symbol)) + np.repeat(self.coder.start[leaf] - np.cumsum(length) + length, length)
-        node = self.coder.node[step]
-        spread = node.astype(np.uint64) * _FACTOR
-        slots = [node] + [
-            k * SLOTS + ((mixed(c.astype(np.uint64))[symbol] + spread) * _FACTOR >> _SHIFT).astype(np.int64)
-            for k, c in enumerate(contexts, 1)
-        ]
-        return word[symbol], np.array(slots), self.coder.bit[step]
+            found[inside] = (last[0] << 27 | last[1] << 18 | last[2] << 9 | last[3] | IN_WORD) << LEAF_BITS | leaf
+        return found
+
+    def learned_bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Slots and values of the bits in the training texts, and how often each occurs.
+
+        A symbol that comes again after the same ones is coded once.
+        """
+        # a word that occurs once was unknown when it came
+        for *_, symbols in self.parts(self.learned, 2, LEARNED_AT_ONCE):
+            distinct, times = np.unique(symbols, return_counts=True)
+            for at in range(0, len(distinct), CODED_AT_ONCE):
+                length, slots, bit = self.coder.bits(distinct[at : at + CODED_AT_ONCE])
+                yield slots, bit, np.repeat(times[at : at + CODED_AT_ONCE], length)
 
 
-def _evidence(table: np.ndarray, slots: np.ndarray, bit: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """What each table says for a 1, in log odds: the first alone, the others beyond it; and the gates.
+class Evidence:
+    """What the counts of each table say for a 1, in log odds.
 
-    With ``bit``, the counts are taken without the bit itself.
+    With ``unseen``, a bit's own count is left out.
     """
-    # both counts of a slot are fetched as one number
-    seen = table.view(np.int64)[:, 0][slots].view(np.float32).reshape(*slots.shape, 2)
-    if bit is not None:
-        seen[:, np.arange(len(bit)), bit] -= 1
-    zeros, ones = np.ascontiguousarray(seen[..., 0]), np.ascontiguousarray(seen[..., 1])
-    alone = np.log((ones[0] + 0.4) / (zeros[0] + 0.4))
-    lean = np.float32(PRIOR) / (1 + np.exp(-alone))
-    more = np.log((ones[1:] + lean) / (zeros[1:] + PRIOR - lean)) - alone
-    total = zeros[1:] + ones[1:]
-    level = (total > 0).astype(np.int8) + (total > 3) + (total > 31)
-    return np.concatenate([alone[None], more]), level[0].astype(np.int64) * 16 + level[1] * 4 + level[2]
+
+    def __init__(self, table: np.ndarray, coder: Coder, unseen: bool = False):
+        # both counts of a slot are fetched as one number
+        self.table, self.unseen = table.view(np.int64)[:, 0], int(unseen)
+        # for each node and each value that the bit may have
+        own = np.eye(2, dtype=np.float32) * unseen
+        seen = (table[: coder.node.max() + 1, None] - own).clip(0)
+        self.alone = np.log((seen[..., 1] + np.float32(0.4)) / (seen[..., 0] + np.float32(0.4)))
+        ones = np.float32(PRIOR) / (1 + np.exp(-self.alone))
+        # what is added to the counts of zeros and ones
+        self.more = np.stack([np.float32(PRIOR) - ones - own[:, 0], ones - own[:, 1]])
+
+    def of(self, slots: np.ndarray, bit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log odds, the first without context, the others beyond it; and the gates."""
+        x, gate = np.empty(slots.shape, np.float32), np.zeros(slots.shape[1], np.uint8)
+        branch = slots[0] * 2 + bit
+        x[0] = self.alone.ravel()[branch]
+        more_zeros, more_ones = (m.ravel()[branch] for m in self.more)
+        for k in range(1, CONTEXTS + 1):
+            zeros, ones = np.ascontiguousarray(self.table[slots[k]].view(np.float32).reshape(-1, 2).T)
+            gate *= LEVELS
+            total = zeros + ones
+            for least in (0, 3, 31):
+                gate += total > least + self.unseen
+            ones += more_ones
+            zeros += more_zeros
+            ones /= zeros
+            np.subtract(np.log(ones, out=ones), x[0], out=x[k])
+        return x, gate
 
 
 def _counted(batches: Iterator[pa.RecordBatch], coder: Coder) -> Iterator[pa.RecordBatch]:
     """How often the training texts took either branch after each context, in ranges of slots."""
-    # adding a number of the table's own type is many times faster than adding a plain 1
-    table, once = np.zeros((CONTEXTS + 1) * SLOTS * 2, np.int32), np.int32(1)
+    # adding numbers of the table's own type is many times faster than adding others
+    table = np.zeros((CONTEXTS + 1) * SLOTS * 2, np.int32)
     for row in _rows(batches):
-        pack = Pack(row, coder)
-        # a word that occurs once was unknown when it came
-        for *_, slots, bit in pack.parts(pack.learned, least=2):
+        for slots, bit, times in Pack(row, coder).learned_bits():
+            times = times.astype(np.int32)
             for branches in slots * 2 + bit:
-                np.add.at(table, branches, once)
+                np.add.at(table, branches, times)
     for k, part in enumerate(table.reshape(-1, RANGE * 2)):
         if part.any():
             yield _slot_range(k, part.astype(np.int64))
@@ -273,16 +318,23 @@ def _added(group: pa.Table) -> pa.Table:
 
 def _fitted(batches: Iterator[pa.RecordBatch], coder: Coder, table: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Sums for one Newton step of each gate's weights: the gradient and the upper half of the curvature."""
-    start = _starting_weights()
-    pairs = [(i, j) for i in range(CONTEXTS + 1) for j in range(i, CONTEXTS + 1)]
-    sums = np.zeros((CONTEXTS + 1 + len(pairs), GATES))
+    start, evidence = _starting_weights()[0].astype(np.float32), Evidence(table, coder, unseen=True)
+    k = CONTEXTS + 1
+    gradient, curvature = np.zeros((GATES, k)), np.zeros((GATES, k, k))
     for row in _rows(batches):
-        pack = Pack(row, coder)
-        for *_, slots, bit in pack.parts(pack.learned, least=2):
-            x, gate = _evidence(table, slots, bit)
-            p = 1 / (1 + np.exp(-np.einsum("km,mk->m", x, start[gate])))
-            terms = [(bit - p) * v for v in x] + [p * (1 - p) * x[i] * x[j] for i, j in pairs]
-            sums += [np.bincount(gate, t, GATES) for t in terms]
+        for slots, bit, times in Pack(row, coder).learned_bits():
+            x, gate = evidence.of(slots, bit)
+            # bits of one gate together
+            order = np.argsort(gate, kind="stable")
+            x, bit, times = x[:, order], bit[order].astype(np.float32), times[order].astype(np.float32)
+            p = 1 / (1 + np.exp(-(start @ x)))
+            miss, weighted = (bit - p) * times, x * (p * (1 - p) * times)
+            ends = np.cumsum(np.bincount(gate, minlength=GATES))
+            for g, (a, b) in enumerate(zip(np.append(0, ends[:-1]), ends, strict=True)):
+                gradient[g] += x[:, a:b] @ miss[a:b]
+                curvature[g] += weighted[:, a:b] @ x[:, a:b].T
+    upper = np.triu_indices(k)
+    sums = np.concatenate([gradient.T, curvature[:, upper[0], upper[1]].T])
     yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.ravel()])})
 
 
@@ -302,16 +354,24 @@ def _weights(sums: np.ndarray) -> np.ndarray:
 def _scored(
     batches: Iterator[pa.RecordBatch], coder: Coder, table: np.ndarray, weights: np.ndarray, total: int, distinct: int
 ) -> Iterator[pa.RecordBatch]:
+    evidence, weights = Evidence(table, coder), weights.astype(np.float32)
     for row in _rows(batches):
         pack = Pack(row, coder)
         counts, n_docs = pack.counts[pack.tokens], len(pack.sizes)
         starts = np.cumsum(pack.sizes) - pack.sizes
         base = np.add.reduceat(np.log10((counts + 1) / (total + distinct + 1)), starts)
         score, refined = np.zeros(n_docs), np.zeros((CONTEXTS + 1, n_docs), np.float32)
-        for doc, block, tokens, known, word, slots, bit in pack.parts(np.ones(n_docs, bool), least=1):
+        for doc, block, tokens, known, n_symbols, symbols in pack.parts(np.ones(n_docs, bool), 1, SCORED_AT_ONCE):
             share = (pack.counts[tokens] + 1) / coder.totals[pack.classes[tokens]].clip(1)
             score += np.bincount(doc[known], np.log(share[known]), n_docs)
-            score += _mixed(*_evidence(table, slots), weights, bit, doc[word], block[word], refined)
+            # repeated symbols have the same evidence, and differ by the refined weights only
+            alike, at = np.unique(symbols, return_inverse=True)
+            length, signed = _signed(alike, coder, evidence, weights)
+            first, length = (np.cumsum(length) - length)[at], length[at]
+            ends = np.cumsum(length)
+            signed = signed.take(np.arange(ends[-1]) + np.repeat(first - ends + length, length), axis=1)
+            bits = np.add.reduceat(length, np.cumsum(n_symbols) - n_symbols)
+            score += _mixed(signed[:-1], signed[-1], doc, block, bits, refined)
         yield pa.RecordBatch.from_pydict(
             {
                 **{name: row[column].flatten() for name, column in (("id", "ids"), ("learned", "learned"), ("n_bytes", "n_bytes"))},
@@ -323,23 +383,39 @@ def _scored(
         )
 
 
-def _mixed(x, gate, weights, bit, doc, block, refined) -> np.ndarray:
-    """Each document's log probability of its bits; ``refined`` holds what it has added to the weights so far."""
-    fixed = sum(w[gate] * v for w, v in zip(weights.T.astype(np.float32), x, strict=True))
-    # bits come ordered by block, so that the same block of all documents is refined at once
-    ends = np.cumsum(np.bincount(block - block[0]))
-    sign, losses = (1 - 2 * bit).astype(np.float32), np.empty(len(bit), np.float32)
-    for a, b in zip(np.append(0, ends[:-1]), ends, strict=True):
-        part, here = x[:, a:b], doc[a:b]
-        first = np.flatnonzero(np.diff(here, prepend=-1))
-        length = np.diff(np.append(first, b - a))
-        z = fixed[a:b] + sum(np.repeat(w[here[first]], length) * v for w, v in zip(refined, part, strict=True))
-        # how far off each bit was: the odds against it, signed
-        against = np.exp(np.minimum(sign[a:b] * z, 60))
-        losses[a:b] = np.log1p(against)
-        miss = -sign[a:b] * against / (1 + against)
-        refined[:, here[first]] += np.float32(RATE) * np.add.reduceat(part * miss, first, axis=1) / length
-    return -np.bincount(doc, losses, refined.shape[1])
+def _signed(symbols: np.ndarray, coder: Coder, evidence: Evidence, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol's number of bits; and the evidence for what each bit is, the last row its sum by the fitted weights."""
+    lengths, found = [], []
+    for at in range(0, len(symbols), CODED_AT_ONCE):
+        length, slots, bit = coder.bits(symbols[at : at + CODED_AT_ONCE])
+        x, gate = evidence.of(slots, bit)
+        x = np.concatenate([x, sum(w[gate] * v for w, v in zip(weights.T, x, strict=True))[None]])
+        x *= (2 * bit - 1).astype(np.float32)
+        lengths.append(length)
+        found.append(x)
+    return np.concatenate(lengths), np.concatenate(found, axis=1)
+
+
+def _mixed(x, fixed, doc, block, bits, refined) -> np.ndarray:
+    """Each document's log probability of its bits; ``refined`` holds what it has added to the weights so far.
+
+    ``x`` is the evidence for what each bit is, ``fixed`` its sum by the fitted weights.
+    """
+    # words come ordered by block, so that the same block of all documents is refined at once
+    runs = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+    docs, lengths = doc[runs], np.add.reduceat(bits, runs)
+    starts, losses = np.cumsum(lengths) - lengths, np.empty(len(runs))
+    cuts = np.append(np.flatnonzero(np.diff(block[runs], prepend=-1)), len(runs))
+    for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+        here, length, first = docs[i:j], lengths[i:j], starts[i:j] - starts[i]
+        a, b = starts[i], starts[j - 1] + lengths[j - 1]
+        part = x[:, a:b]
+        z = fixed[a:b] + sum(np.repeat(w[here], length) * v for w, v in zip(refined, part, strict=True))
+        odds = 1 + np.exp(np.minimum(-z, 60))
+        losses[i:j] = np.add.reduceat(np.log(odds), first, dtype=np.float64)
+        miss = 1 - 1 / odds
+        refined[:, here] += np.float32(RATE) * np.add.reduceat(part * miss, first, axis=1) / length
+    return -np.bincount(docs, losses, refined.shape[1])
 
 
 def score_documents(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
