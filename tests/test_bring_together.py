@@ -39,3 +39,13 @@ def test_load_counts_duplicates_from_what_it_stored(spark, tmp_path, caplog, mon
     with caplog.at_level(logging.INFO):
         assert pipeline.load_table(rows, str(tmp_path / "t"), label="made-up rows").count() == 3
     assert "made-up rows: 3 duplicate rows" in caplog.text
+
+
+@pytest.mark.parametrize("name", ["dedup_keep_first", "cleaned_change_records"])
+def test_larger_tables_get_more_partitions_not_larger_ones(spark, monkeypatch, name):
+    monkeypatch.setattr(cleaning, "ROWS_TOGETHER", 10)
+    # made-up changes that differ in their id only
+    one = spark.createDataFrame([(None,) * 21], CHANGES_SCHEMA).drop("rcid")
+    rows = one.crossJoin(spark.range(1000).withColumnRenamed("id", "rcid"))
+    found = STEPS[name](rows)
+    assert found.rdd.getNumPartitions() == 100 and found.count() == 1000

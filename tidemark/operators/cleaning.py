@@ -10,6 +10,7 @@ a task holds the rows of one shuffle partition, however large its input file is.
 from __future__ import annotations
 
 import logging
+import math
 import re
 from collections.abc import Sequence
 
@@ -21,6 +22,9 @@ from tidemark.functions.json import json_text
 
 log = logging.getLogger(__name__)
 
+# Rows that a partition gets on average, at most, where equal rows are brought together.
+ROWS_TOGETHER = 1 << 18
+
 # Arrival position of a change row: the scan range, the feed page, the index.
 ARRIVAL_ORDER = ("range_start", "page_no", "pos")
 
@@ -69,9 +73,18 @@ def bring_together(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     task that reads a file first groups or sorts all of the file's rows in
     memory, which saves little where most rows differ.  Columns whose equal
     values may have different hashes leave ``df`` as it is.
+
+    The rows are counted first, which for a stored table reads its metadata only.
+    Where the session's number of shuffle partitions would give each of them more
+    than ``ROWS_TOGETHER``, there are more partitions, so that a task needs no more
+    memory when the table grows.
     """
     types = " ".join(df.schema[c].dataType.simpleString() for c in columns)
-    return df if re.search("float|double|map|variant|collate", types) else df.repartition(*columns)
+    if re.search("float|double|map|variant|collate", types):
+        return df
+    needed = 0 if df.isStreaming else math.ceil(df.count() / ROWS_TOGETHER)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(needed, *columns) if needed > usual else df.repartition(*columns)
 
 
 def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
