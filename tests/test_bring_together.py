@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from tidemark.operators import activity, cleaning
+from tidemark.operators import activity, cleaning, quality
 from tidemark.plans import pipeline
 from tidemark.sinks.buckets import PLACE
 from tidemark.sources.landed import CHANGES_SCHEMA
@@ -49,3 +49,13 @@ def test_larger_tables_get_more_partitions_not_larger_ones(spark, monkeypatch, n
     rows = one.crossJoin(spark.range(1000).withColumnRenamed("id", "rcid"))
     found = STEPS[name](rows)
     assert found.rdd.getNumPartitions() == 100 and found.count() == 1000
+
+
+def test_checks_of_larger_tables_count_no_more_values_in_a_task(spark, monkeypatch, capsys):
+    monkeypatch.setattr(cleaning, "ROWS_TOGETHER", 10)
+    # made-up keys: one repeated, two missing
+    keys = spark.range(1000).selectExpr("nullif(nullif(if(id = 5, 6, id), 1), 2) as key")
+    found = quality.check_counts(keys, "made-up", "key")
+    found.explain()
+    assert "hashpartitioning(key#" in (plan := capsys.readouterr().out) and ", 100)" in plan
+    assert {r.check: r.failures for r in found.collect()} == {"unique": 1, "not_null": 2}

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.cleaning import bring_together
+
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Non-null values of ``column`` occurring in more than one row, with ``n``."""
@@ -28,10 +30,10 @@ def check_counts(df: DataFrame, table_name: str, column: str) -> DataFrame:
     """Failure counts of the unique and not-null checks on ``column``, in one pass.
 
     ``unique`` counts distinct non-null values occurring more than once;
-    ``not_null`` counts null rows.  The per-value counts are aggregated
-    map-side, and the final step sees one row per value.
+    ``not_null`` counts null rows.  Equal values are brought together first, in
+    more partitions for a larger table, so that a task counts a bounded number of them.
     """
-    per_value = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    per_value = bring_together(df.select(column), [column]).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
     totals = per_value.agg(
         F.count(F.when(F.col(column).isNotNull() & (F.col("n") > 1), 1)).alias("unique"),
         F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).cast("long").alias("not_null"),
