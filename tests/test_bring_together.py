@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from tidemark.operators import activity, cleaning, quality
+from tidemark.operators import activity, cleaning, learn, quality
 from tidemark.plans import pipeline
 from tidemark.sinks.buckets import PLACE
 from tidemark.sources.landed import CHANGES_SCHEMA
@@ -15,6 +15,7 @@ STEPS = {
     "rcid_conflicts": activity.rcid_conflicts,
     "dedup_keep_first": lambda ch: cleaning.dedup_keep_first(ch, ["rcid"]),
     "cleaned_change_records": pipeline.cleaned_change_records,
+    "change_features": learn.change_features,
     "last_in_place": lambda ch: pipeline.last_in_place(ch.selectExpr("*", f"rcid % 8 as {PLACE[0]}", f"rcid % 3 as {PLACE[1]}"), "rcid"),
 }
 
@@ -41,7 +42,7 @@ def test_load_counts_duplicates_from_what_it_stored(spark, tmp_path, caplog, mon
     assert "made-up rows: 3 duplicate rows" in caplog.text
 
 
-@pytest.mark.parametrize("name", ["dedup_keep_first", "cleaned_change_records"])
+@pytest.mark.parametrize("name", ["dedup_keep_first", "cleaned_change_records", "change_features"])
 def test_larger_tables_get_more_partitions_not_larger_ones(spark, monkeypatch, name):
     monkeypatch.setattr(cleaning, "ROWS_TOGETHER", 10)
     # made-up changes that differ in their id only
