@@ -105,3 +105,20 @@ def test_repeated_symbols_are_coded_once_with_all_their_counts(monkeypatch):
     coder = context_mixing.Coder(np.arange(context_mixing.CLASSES), words)
     times = np.concatenate([n for *_, n in context_mixing.Pack(row, coder).learned_bits()])
     assert len(times) and set(times.tolist()) == {3}
+    # so are those of two packs
+    packs = [context_mixing.Pack(row, coder) for _ in range(2)]
+    both = np.concatenate([n for *_, n in packs[0].learned_bits(packs[1:])])
+    assert len(both) == len(times) and set(both.tolist()) == {6}
+
+
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_words_lie_between_ascii_white_space(kind):
+    # made-up texts with white space at both ends, controls and spaces beyond ASCII
+    texts = ["", " \n", " One\ttwo  ONE ", "\x1ca\x0bb\x0c", "\x85É\xa0é\r\n", "\u2003x"]
+    distinct, tokens, sizes = context_mixing._split(pa.array(texts, kind))
+    expected = [[(w or "\n").encode() for w in words(t)] for t in texts[:3]]
+    assert [distinct[k].as_py() for k in tokens[:6]] == sum(expected, [])
+    assert [distinct[k].as_py() for k in tokens[6:]] == [
+        w for t in texts[3:] for w in (*t.encode().lower().split(), b"\n")
+    ]
+    assert sizes.tolist() == [len(t.encode().split()) + 1 for t in texts] and len(set(distinct.to_pylist())) == len(distinct)

@@ -23,10 +23,12 @@ joined with those of its other words, so that no task needs the vocabulary.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +42,15 @@ CLASSES, SLOTS = 16381, 1 << 20
 #: The leaf that announces a spelled word; the leaves after it are the letters.
 ESCAPE = CLASSES
 #: Text bytes of a pack, and words after which a document's weights are refined.
-PACK_BYTES, BLOCK = 2 << 20, 64
-#: Symbols among which repeated ones are found when texts are learned and scored, and different symbols coded at once.
+PACK_BYTES, BLOCK = 4 << 20, 64
+#: Symbols made at once when texts are learned and scored, and different symbols coded at once.
 LEARNED_AT_ONCE, SCORED_AT_ONCE, CODED_AT_ONCE = 1 << 18, 1 << 16, 1 << 14
+#: Symbols of a task's training texts among which repeated ones are found.
+COMPARED_AT_ONCE = 1 << 21
 #: A symbol as a number: its leaf in the lowest bits, above them the words before it, or the letters with a mark.
 LEAF_BITS, LEAF, IN_WORD = 15, (1 << 15) - 1, 1 << 44
 #: Packs in one stored file; the reader holds all rows of a small file at once.
-PACKS_A_FILE = 8
+PACKS_A_FILE = 4
 #: Words whose counts every task holds.
 FREQUENT = 1 << 18
 #: How strongly a context's prediction leans on the one without context, and the step of refinement.
@@ -58,7 +62,6 @@ END = b"\n"
 COMMON = b" etaonirshldcumfpgwybvkxjqz'-.,"
 
 _BYTE = np.random.default_rng(23).integers(1, 2**63, 256, np.uint64)
-_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _FACTOR, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - SLOTS.bit_length() + 1)
 #: Slots that one row of counts holds, and rows of one slot range that a task adds up at most.
 RANGE, ROWS_ADDED = 1 << 12, 1000
@@ -70,27 +73,35 @@ def _heap_path(value: int, bits: int, root: int) -> list[tuple[int, int]]:
     return [(root - 1 + (marked >> k + 1), value >> k & 1) for k in range(bits - 1, -1, -1)]
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of the texts, each text's words as places in that list, and their numbers; the end counts as a word."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    # a space after the last word leaves one empty word behind it, which stands for the end
+    texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, "", " "))
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    words = pc.if_else(pc.equal(coded.dictionary, ""), END.decode(), coded.dictionary)
+    return words.cast(pa.binary()), coded.indices.to_numpy(), pc.list_value_length(split).to_numpy().astype(np.int64)
+
+
 def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packs of documents: their distinct words, and each text as places in that list."""
     pack = TaskContext.get().partitionId() << 32
     for batch in batches:
         for part in slices(batch, "text", PACK_BYTES, 64):
-            texts = [(t or "").encode().translate(_LOWER) for t in part["text"].to_pylist()]
-            words = [w for t in texts for w in (*t.split(), END)]
-            distinct = {w: k for k, w in enumerate(dict.fromkeys(words))}
-            tokens = np.fromiter(map(distinct.__getitem__, words), np.int32, len(words))
-            sizes = np.diff(np.append(-1, np.flatnonzero(tokens == distinct[END])))
-            learned = np.array(part["learned"].to_pylist(), bool)
-            counts = np.bincount(tokens[np.repeat(learned, sizes)], minlength=len(distinct))
+            texts = part["text"].fill_null("")
+            words, tokens, sizes = _split(texts)
+            learned = part["learned"].to_numpy(zero_copy_only=False)
+            counts = np.bincount(tokens[np.repeat(learned, sizes)], minlength=len(words))
             yield pa.RecordBatch.from_pydict(
                 {
                     "pack": pa.array([pack]),
                     "ids": pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part["id"]),
                     "learned": pa.array([learned]),
                     "sizes": pa.array([sizes]),
-                    "n_bytes": pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
+                    "n_bytes": pa.array([pc.binary_length(texts).to_numpy().astype(np.int64)]),
                     "tokens": pa.array([pa.compress(tokens, "zstd", asbytes=True)], pa.binary()),
-                    "words": pa.array([list(distinct)], pa.list_(pa.binary())),
+                    "words": pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
                     "counts": pa.array([counts]),
                 }
             )
@@ -165,6 +176,13 @@ class Coder:
             np.add(hashed.view(np.int64), k * SLOTS, out=slots[k])
         return length, slots, self.bit[step]
 
+    def distinct_bits(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Slots and values of the different symbols' bits, and how often each symbol occurs."""
+        distinct, times = np.unique(symbols, return_counts=True)
+        for at in range(0, len(distinct), CODED_AT_ONCE):
+            length, slots, bit = self.bits(distinct[at : at + CODED_AT_ONCE])
+            yield slots, bit, np.repeat(times[at : at + CODED_AT_ONCE], length)
+
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -239,17 +257,22 @@ class Pack:
             found[inside] = (last[0] << 27 | last[1] << 18 | last[2] << 9 | last[3] | IN_WORD) << LEAF_BITS | leaf
         return found
 
-    def learned_bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Slots and values of the bits in the training texts, and how often each occurs.
+    def learned_bits(self, more: Iterable[Pack] = ()) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Slots and values of the bits in the training texts of this pack and ``more``, and how often each occurs.
 
-        A symbol that comes again after the same ones is coded once.
+        A symbol that comes again after the same ones is coded once, also when another pack holds it.
         """
-        # a word that occurs once was unknown when it came
-        for *_, symbols in self.parts(self.learned, 2, LEARNED_AT_ONCE):
-            distinct, times = np.unique(symbols, return_counts=True)
-            for at in range(0, len(distinct), CODED_AT_ONCE):
-                length, slots, bit = self.coder.bits(distinct[at : at + CODED_AT_ONCE])
-                yield slots, bit, np.repeat(times[at : at + CODED_AT_ONCE], length)
+        waiting, n = [], 0
+        for pack in chain([self], more):
+            # a word that occurs once was unknown when it came
+            for *_, symbols in pack.parts(pack.learned, 2, LEARNED_AT_ONCE):
+                if waiting and n + len(symbols) > COMPARED_AT_ONCE:
+                    yield from self.coder.distinct_bits(np.concatenate(waiting))
+                    waiting, n = [], 0
+                waiting.append(symbols)
+                n += len(symbols)
+        if waiting:
+            yield from self.coder.distinct_bits(np.concatenate(waiting))
 
 
 class Evidence:
@@ -292,8 +315,9 @@ def _counted(batches: Iterator[pa.RecordBatch], coder: Coder) -> Iterator[pa.Rec
     """How often the training texts took either branch after each context, in ranges of slots."""
     # adding numbers of the table's own type is many times faster than adding others
     table = np.zeros((CONTEXTS + 1) * SLOTS * 2, np.int32)
-    for row in _rows(batches):
-        for slots, bit, times in Pack(row, coder).learned_bits():
+    packs = (Pack(row, coder) for row in _rows(batches))
+    for first in packs:
+        for slots, bit, times in first.learned_bits(packs):
             times = times.astype(np.int32)
             for branches in slots * 2 + bit:
                 np.add.at(table, branches, times)
@@ -321,8 +345,9 @@ def _fitted(batches: Iterator[pa.RecordBatch], coder: Coder, table: np.ndarray)
     start, evidence = _starting_weights()[0].astype(np.float32), Evidence(table, coder, unseen=True)
     k = CONTEXTS + 1
     gradient, curvature = np.zeros((GATES, k)), np.zeros((GATES, k, k))
-    for row in _rows(batches):
-        for slots, bit, times in Pack(row, coder).learned_bits():
+    packs = (Pack(row, coder) for row in _rows(batches))
+    for first in packs:
+        for slots, bit, times in first.learned_bits(packs):
             x, gate = evidence.of(slots, bit)
             # bits of one gate together
             order = np.argsort(gate, kind="stable")
