@@ -116,8 +116,10 @@ def test_hot_pages_are_spread_before_counting(spark, data_root):
 def test_keep_first_prunes_before_the_shuffle(spark, data_root):
     df = jobs.dedup_keep_first(spark, str(data_root / "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
-    partial = text.find("WindowGroupLimit") != text.rfind("WindowGroupLimit")
-    assert partial and "Partial" in text
+    # pruned once, right after the only shuffle: before it, each task would sort all rows of its file
+    assert text.count("WindowGroupLimit") == 1 and "Final" in text and "Partial" not in text
+    assert text.count("Exchange hashpartitioning(rcid") == text.count("Exchange") == 1
+    assert text.find("WindowGroupLimit") < text.find("Exchange")
 
 
 def test_null_page_ids_are_salted_in_enrichment(spark, data_root):
