@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import context_mixing
+from tidemark.session import fresh_dir
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu") for b in ("ra", "sen", "", "do", "pi")]
 random.seed(3)
@@ -111,6 +112,23 @@ def test_repeated_symbols_are_coded_once_with_all_their_counts(monkeypatch):
     assert len(both) == len(times) and set(both.tolist()) == {6}
 
 
+def test_stored_packs_take_little_room(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    # made-up documents of many different words
+    texts = [" ".join(f"w{int(random.paretovariate(0.3)) % 50_000}" for _ in range(500)) for _ in range(100)]
+    (row,) = context_mixing._tokenized([pa.RecordBatch.from_pydict({"id": [0] * 100, "learned": [True] * 100, "text": texts})])
+    tokens = context_mixing._split(pa.array(texts))[1]
+    packed = row["tokens"][0].as_py()
+    assert len(packed) < 0.9 * len(pa.compress(tokens, "zstd", asbytes=True))
+    assert (context_mixing._unpacked(packed, len(tokens), np.int32) == tokens).all()
+    # a list of words takes three times their letters in a shuffle
+    stored = []
+    monkeypatch.setattr(context_mixing, "fresh_dir", lambda *names: stored.append(fresh_dir(*names)) or stored[0])
+    context_mixing.score_documents(spark.createDataFrame([(1, "One two"), (2, None)], "doc_id int, text string"), F.lit(True))
+    counted = spark.read.parquet(f"{stored[0]}/counted")
+    assert {w for r in counted.collect() for w in r.words.split(" ")} == {"one", "two", "\n"}
+
+
 @pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
 def test_words_lie_between_ascii_white_space(kind):
     # made-up texts with white space at both ends, controls and spaces beyond ASCII

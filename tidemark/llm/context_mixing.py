@@ -84,6 +84,19 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.cast(pa.binary()), coded.indices.to_numpy(), pc.list_value_length(split).to_numpy().astype(np.int64)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers, the lowest bytes of all of them first; the high ones, mostly zero, then take next to nothing."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+    return pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int, kind: type) -> np.ndarray:
+    """The ``n`` numbers of type ``kind`` that :func:`_packed` was given, in a row."""
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
+
+
 def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Packs of documents: their distinct words, and each text as places in that list."""
     pack = TaskContext.get().partitionId() << 32
@@ -100,7 +113,7 @@ def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "learned": pa.array([learned]),
                     "sizes": pa.array([sizes]),
                     "n_bytes": pa.array([pc.binary_length(texts).to_numpy().astype(np.int64)]),
-                    "tokens": pa.array([pa.compress(tokens, "zstd", asbytes=True)], pa.binary()),
+                    "tokens": pa.array([_packed(tokens)], pa.binary()),
                     "words": pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
                     "counts": pa.array([counts]),
                 }
@@ -185,9 +198,12 @@ class Coder:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each pack, its joined words as a list again."""
     for batch in batches:
+        at = batch.schema.get_field_index("words")
         for k in range(len(batch)):
-            yield batch.slice(k, 1)
+            row = batch.slice(k, 1)
+            yield row.set_column(at, "words", pc.split_pattern(row["words"], " "))
         release_memory()
 
 
@@ -198,8 +214,7 @@ class Pack:
         self.coder, known = coder, row["known"].flatten()
         self.letters, bounds, hashes = _word_hashes(row["words"].flatten())
         self.sizes, self.learned = (row[c].flatten().to_numpy(zero_copy_only=False) for c in ("sizes", "learned"))
-        raw = pa.decompress(row["tokens"][0].as_py(), int(self.sizes.sum()) * 4, "zstd", asbytes=True)
-        self.tokens = np.frombuffer(raw, np.int32)
+        self.tokens = _unpacked(row["tokens"][0].as_py(), int(self.sizes.sum()), np.int32)
         at = np.searchsorted(coder.hashes, hashes)
         self.counts = np.where(coder.hashes[at] == hashes, coder.counts[at], 0)
         self.counts[known.field("at").to_numpy()] = known.field("n").to_numpy()
@@ -327,16 +342,16 @@ def _counted(batches: Iterator[pa.RecordBatch], coder: Coder) -> Iterator[pa.Rec
 
 
 def _slot_range(k: int, counts: np.ndarray) -> pa.RecordBatch:
-    packed = pa.compress(np.ascontiguousarray(counts), "zstd", asbytes=True)
-    return pa.RecordBatch.from_pydict({"slots": pa.array([k], pa.int64()), "counts": pa.array([packed], pa.binary())})
+    return pa.RecordBatch.from_pydict({"slots": pa.array([k], pa.int64()), "counts": pa.array([_packed(counts)], pa.binary())})
 
 
-def _unpacked(counts: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(counts, RANGE * 16, "zstd", asbytes=True), np.int64)
+def _branches(counts: bytes) -> np.ndarray:
+    """The counts of a range of slots, two for each."""
+    return _unpacked(counts, RANGE * 2, np.int64)
 
 
 def _added(group: pa.Table) -> pa.Table:
-    total = sum(_unpacked(c.as_py()) for c in group["counts"])
+    total = sum(_branches(c.as_py()) for c in group["counts"])
     return pa.Table.from_batches([_slot_range(group["slots"][0].as_py(), total)])
 
 
@@ -483,7 +498,8 @@ def score_documents(docs: DataFrame, learned: Column, id_col: str = "doc_id", te
     for r in vocabulary.groupBy(group).agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect():
         classes[r["class"]] = r["n"], r["distinct"]
     total, distinct = classes.sum(0).tolist()
-    frequent = stored(vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT), "frequent")
+    # most words occur once; leaving them out saves sorting them
+    frequent = stored(vocabulary.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT), "frequent")
     coder = spark.sparkContext.broadcast(Coder(classes.sum(1), frequent.toArrow()))
 
     # of every pack, the other words that the training texts hold; what is broadcast has FREQUENT rows at most
@@ -494,7 +510,10 @@ def score_documents(docs: DataFrame, learned: Column, id_col: str = "doc_id", te
         .groupBy("pack")
         .agg(F.collect_list(F.struct("at", "n")).alias("known"))
     )
-    packs = stored(packs.drop("counts").join(known, "pack", "left"), "counted", PACKS_A_FILE)
+    # no word holds a space; a joined text takes far less room in the shuffle than a list
+    joined = F.array_join(F.col("words").cast("array<string>"), " ").alias("words")
+    rows = packs.select("pack", "ids", "learned", "sizes", "n_bytes", "tokens", joined)
+    packs = stored(rows.join(known, "pack", "left"), "counted", PACKS_A_FILE)
 
     parts = packs.mapInArrow(lambda rows: _counted(rows, coder.value), "slots long, counts binary")
     some = parts.withColumn("some", F.floor(F.monotonically_increasing_id() / 2**33 / ROWS_ADDED))
@@ -502,7 +521,7 @@ def score_documents(docs: DataFrame, learned: Column, id_col: str = "doc_id", te
     table = np.zeros(((CONTEXTS + 1) * SLOTS, 2), np.float32)
     # tables of fixed size, whatever the number of documents
     for r in added.groupBy("slots").applyInArrow(_added, "slots long, counts binary").toLocalIterator():
-        table[r["slots"] * RANGE : (r["slots"] + 1) * RANGE] = _unpacked(r["counts"]).reshape(-1, 2)
+        table[r["slots"] * RANGE : (r["slots"] + 1) * RANGE] = _branches(r["counts"]).reshape(-1, 2)
     shared = spark.sparkContext.broadcast(table)
 
     # one sum for each gate and term, over every training text
